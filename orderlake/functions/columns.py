@@ -37,8 +37,8 @@ def month_start(ts: str | Column) -> Column:
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Seconds from ``start`` to ``end`` as a double (timestamps without zone)."""
-    return (F.unix_micros(F.to_timestamp(col_(end))) - F.unix_micros(F.to_timestamp(col_(start)))) / F.lit(1e6)
+    """Seconds from ``start`` to ``end`` as a double, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", col_(start), col_(end)) / F.lit(1e6)
 
 
 def canonical_status(status: str | Column) -> Column:
@@ -46,16 +46,21 @@ def canonical_status(status: str | Column) -> Column:
 
     Surrounding white space is removed and case is ignored.
     """
-    key = F.lower(F.trim(col_(status)))
+    key = F.lower(strip_space(status))
     expr = F.lit("Unknown")
     for name in reversed(ORDER_STATUSES):
         expr = F.when(key == F.lit(name.lower()), F.lit(name)).otherwise(expr)
     return expr
 
 
+def strip_space(text: str | Column) -> Column:
+    """Text without surrounding white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col_(text), r"^\s+|\s+$", "")
+
+
 def email_key(email: str | Column) -> Column:
     """Email with surrounding white space removed and lower-cased."""
-    return F.lower(F.trim(col_(email)))
+    return F.lower(strip_space(email))
 
 
 def count_rows() -> Column:
