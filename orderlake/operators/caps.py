@@ -36,11 +36,9 @@ def with_scan_position(df: DataFrame, row_index: bool = True) -> DataFrame:
 
 
 def _supports_row_index(df: DataFrame) -> bool:
-    try:
-        df.select("_metadata.row_index").schema
-        return True
-    except Exception:
-        return False
+    """Whether the scan's file metadata carries a row index (Parquet does, CSV not)."""
+    metadata = df.select("_metadata").schema.fields[0].dataType
+    return "row_index" in metadata.fieldNames()
 
 
 def first_rows(df: DataFrame, n: int | None) -> DataFrame:

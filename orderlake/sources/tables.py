@@ -94,3 +94,13 @@ def table_set_counts(spark: SparkSession, root: str,
 def load_table_set_at(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the report inputs under the production report caps."""
     return table_set_counts(spark, root, REPORT_INPUT_CAPS)
+
+
+# ---- reference SQL (DuckDB; LIMIT without ORDER BY keeps stored order) ---------------
+
+LOAD_TABLE_SET_SQL = """
+SELECT 'order_items' AS table_name, COUNT(*) AS row_count FROM (SELECT * FROM order_items LIMIT 50000)
+UNION ALL SELECT 'inventory_items', COUNT(*) FROM (SELECT * FROM inventory_items LIMIT 20000)
+UNION ALL SELECT 'products', COUNT(*) FROM products
+UNION ALL SELECT 'distribution_centers', COUNT(*) FROM distribution_centers
+"""
