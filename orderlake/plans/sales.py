@@ -22,11 +22,11 @@ RETURNED = "Returned"
 
 def kept_revenue(status: str = "status", price: str = "sale_price"):
     """Exact revenue of items not returned; NULL when there is none."""
-    return exact_money_sum(F.when(F.col(status) != RETURNED, F.col(price)))
+    return exact_money_sum(F.when(~F.col(status).eqNullSafe(RETURNED), F.col(price)))
 
 
 def not_cancelled(df: DataFrame) -> DataFrame:
-    return df.where(F.col("status").isNull() | (F.col("status") != CANCELLED))
+    return df.where(~F.col("status").eqNullSafe(CANCELLED))
 
 
 def catalog_attributes(products: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def return_rate_by_category(order_items: DataFrame, products: DataFrame) -> Data
 
 def gross_margin_by_product(order_items: DataFrame, inventory_items: DataFrame) -> DataFrame:
     items = (current_order_items(order_items)
-             .where(~F.col("status").isin(CANCELLED, RETURNED) & F.col("sale_price").isNotNull()))
+             .where(~F.col("status").eqNullSafe(CANCELLED) & ~F.col("status").eqNullSafe(RETURNED)
+                    & F.col("sale_price").isNotNull()))
     unit_cost = (inventory_items.where(F.col("cost").isNotNull())
                  .groupBy(F.col("id").alias("stock_id")).agg(F.first("cost").alias("unit_cost")))
     costed = items.join(unit_cost, F.col("inventory_item_id") == F.col("stock_id"))
@@ -217,7 +218,7 @@ cat AS (SELECT id, MIN(category) AS category, MIN(department) AS department,
                MAX(retail_price) AS retail_price FROM products GROUP BY id)
 """
 
-_KEPT = ("CAST(SUM(CASE WHEN status <> 'Returned' THEN CAST(sale_price AS DECIMAL(18,2)) END) "
+_KEPT = ("CAST(SUM(CASE WHEN status IS DISTINCT FROM 'Returned' THEN CAST(sale_price AS DECIMAL(18,2)) END) "
          "AS DOUBLE)")
 
 REVENUE_BY_CENTER_MONTH_SQL = f"""
@@ -227,7 +228,7 @@ inv AS (SELECT id, ANY_VALUE(product_distribution_center_id) AS center_id
 SELECT inv.center_id, CAST(date_trunc('month', cur.created_at) AS DATE) AS month,
        COUNT(*) AS units, {_KEPT} AS revenue
 FROM cur LEFT JOIN inv ON cur.inventory_item_id = inv.id
-WHERE cur.status <> 'Cancelled'
+WHERE cur.status IS DISTINCT FROM 'Cancelled'
 GROUP BY 1, 2
 """
 
@@ -236,7 +237,7 @@ WITH {_CURRENT}, {_CATALOG}
 SELECT cat.category, cat.department, CAST(date_trunc('month', cur.created_at) AS DATE) AS month,
        COUNT(*) AS units, {_KEPT} AS revenue
 FROM cur LEFT JOIN cat ON cur.product_id = cat.id
-WHERE cur.status <> 'Cancelled'
+WHERE cur.status IS DISTINCT FROM 'Cancelled'
 GROUP BY 1, 2, 3
 """
 
@@ -257,7 +258,7 @@ s AS (SELECT cur.product_id, COUNT(*) AS units,
              SUM(CAST(cur.sale_price AS DECIMAL(18,2))) AS revenue,
              SUM(CAST(inv.cost AS DECIMAL(18,2))) AS cost
       FROM cur JOIN inv ON cur.inventory_item_id = inv.id
-      WHERE cur.status NOT IN ('Cancelled', 'Returned') AND cur.sale_price IS NOT NULL
+      WHERE cur.status IS DISTINCT FROM 'Cancelled' AND cur.status IS DISTINCT FROM 'Returned' AND cur.sale_price IS NOT NULL
       GROUP BY 1)
 SELECT product_id, units, CAST(revenue AS DOUBLE) AS revenue, CAST(cost AS DOUBLE) AS cost,
        CAST(revenue - cost AS DOUBLE) AS margin,
@@ -273,7 +274,7 @@ sh AS (SELECT id, ANY_VALUE(country) AS country, ANY_VALUE(traffic_source) AS tr
 SELECT sh.country, sh.traffic_source, COUNT(DISTINCT cur.user_id) AS buyers,
        COUNT(DISTINCT cur.order_id) AS orders, COUNT(*) AS items, {_KEPT} AS spend
 FROM cur LEFT JOIN sh ON cur.user_id = sh.id
-WHERE cur.status <> 'Cancelled'
+WHERE cur.status IS DISTINCT FROM 'Cancelled'
 GROUP BY 1, 2
 """
 
@@ -281,7 +282,7 @@ SHOPPER_ORDER_TOTALS_SQL = f"""
 WITH {_CURRENT}
 SELECT user_id, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS items, {_KEPT} AS spend,
        MIN(created_at) AS first_purchase, MAX(created_at) AS last_purchase
-FROM cur WHERE status <> 'Cancelled'
+FROM cur WHERE status IS DISTINCT FROM 'Cancelled'
 GROUP BY 1
 """
 
@@ -309,7 +310,7 @@ FROM sizes GROUP BY 1
 COHORT_RETENTION_SQL = f"""
 WITH {_CURRENT},
 act AS (SELECT DISTINCT user_id, CAST(date_trunc('month', created_at) AS DATE) AS month
-        FROM cur WHERE status <> 'Cancelled' AND user_id IS NOT NULL),
+        FROM cur WHERE status IS DISTINCT FROM 'Cancelled' AND user_id IS NOT NULL),
 coh AS (SELECT user_id, MIN(month) AS cohort_month FROM act GROUP BY 1),
 j AS (SELECT coh.cohort_month,
              CAST(date_diff('month', coh.cohort_month, act.month) AS INTEGER) AS months_since,
