@@ -1,12 +1,12 @@
-"""Caps: keep the first n rows of an input in stored order.
+"""Stored order: row positions within files, and caps on the first n rows.
 
 ``DataFrame.limit`` promises no particular rows once a scan is split across tasks.
 Here "first" means files in path order, and rows in file order within a file. Each row
 gets its position from file metadata: the file path, the start of the split it was
 read from, and its index inside that split. One small aggregate counts the rows per
-split and turns the counts into starting offsets; every row is then kept or dropped
-locally. No global sort and no single-task shuffle of the data is needed, so a cap on
-a 100 TB input costs one extra metadata pass, not a sort.
+split and turns the counts into starting offsets; every row is then kept or dropped,
+or numbered, locally. No global sort and no single-task shuffle of the data is needed,
+so a cap on a 100 TB input costs one extra metadata pass, not a sort.
 """
 
 from __future__ import annotations
@@ -18,27 +18,46 @@ _FILE = "_cap_file"
 _BLOCK = "_cap_block"
 _SEQ = "_cap_seq"
 
-# Splits below this many are broadcast to the scan as a lookup table. Only splits that
-# start before the cap are kept, so the table holds at most min(splits, n) rows.
+# Split tables below this many rows are broadcast to the scan as a lookup table. For a
+# cap, only splits that start before the cap are kept, so the table holds at most
+# min(splits, n) rows.
 BROADCAST_SPLIT_LIMIT = 200_000
 
 
-def with_scan_position(df: DataFrame, row_index: bool = True) -> DataFrame:
+def _supports_row_index(df: DataFrame) -> bool:
+    """Whether the scan's file metadata carries a row index (Parquet does, CSV not)."""
+    metadata = df.select("_metadata").schema.fields[0].dataType
+    return "row_index" in metadata.fieldNames()
+
+
+def with_scan_position(df: DataFrame) -> DataFrame:
     """Add the file, split start and in-split sequence of every row of a file scan.
 
-    ``row_index`` uses Parquet's exact row index; other formats fall back to
-    ``monotonically_increasing_id``, which grows with the row order within a task.
+    Parquet gives an exact row index; other formats fall back to
+    ``monotonically_increasing_id``, which grows with the row order within a task, and
+    one split is always read by one task from start to end.
     """
-    seq = F.col("_metadata.row_index") if row_index else F.monotonically_increasing_id()
+    seq = F.col("_metadata.row_index") if _supports_row_index(df) else F.monotonically_increasing_id()
     return (df.withColumn(_FILE, F.col("_metadata.file_path"))
               .withColumn(_BLOCK, F.col("_metadata.file_block_start"))
               .withColumn(_SEQ, seq))
 
 
-def _supports_row_index(df: DataFrame) -> bool:
-    """Whether the scan's file metadata carries a row index (Parquet does, CSV not)."""
-    metadata = df.select("_metadata").schema.fields[0].dataType
-    return "row_index" in metadata.fieldNames()
+def _split_offsets(positioned: DataFrame) -> DataFrame:
+    """One row per split: its first sequence number, rows before it in its file, and rows
+    before it overall (files in path order)."""
+    splits = (positioned.groupBy(_FILE, _BLOCK)
+              .agg(F.count(F.lit(1)).alias("_rows"), F.min(_SEQ).alias("_first")))
+    in_file = Window.partitionBy(_FILE).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    overall = Window.orderBy(_FILE, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return (splits
+            .withColumn("_file_start", F.coalesce(F.sum("_rows").over(in_file), F.lit(0)))
+            .withColumn("_start", F.coalesce(F.sum("_rows").over(overall), F.lit(0))))
+
+
+def _lookup(offsets: DataFrame) -> DataFrame:
+    count = offsets.count()
+    return F.broadcast(offsets) if count <= BROADCAST_SPLIT_LIMIT else offsets
 
 
 def first_rows(df: DataFrame, n: int | None) -> DataFrame:
@@ -52,15 +71,23 @@ def first_rows(df: DataFrame, n: int | None) -> DataFrame:
     if n <= 0:
         return df.limit(0)
     columns = df.columns
-    positioned = with_scan_position(df, row_index=_supports_row_index(df))
-    splits = (positioned.groupBy(_FILE, _BLOCK)
-              .agg(F.count(F.lit(1)).alias("_rows"), F.min(_SEQ).alias("_first")))
-    before = Window.orderBy(_FILE, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (splits.withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-               .where(F.col("_start") < n)
+    positioned = with_scan_position(df)
+    offsets = (_split_offsets(positioned).where(F.col("_start") < n)
                .select(_FILE, _BLOCK, "_start", "_first"))
-    split_count = offsets.count()
-    lookup = F.broadcast(offsets) if split_count <= BROADCAST_SPLIT_LIMIT else offsets
-    kept = (positioned.join(lookup, [_FILE, _BLOCK])
+    kept = (positioned.join(_lookup(offsets), [_FILE, _BLOCK])
             .where(F.col("_start") + F.col(_SEQ) - F.col("_first") < n))
     return kept.select(*columns)
+
+
+def with_file_positions(df: DataFrame, file_col: str = "file_path",
+                        position_col: str = "position") -> DataFrame:
+    """Add each row's file and its 0-based position within that file (row order).
+
+    For text files the position of a line is its line number minus one.
+    """
+    columns = df.columns
+    positioned = with_scan_position(df)
+    offsets = _split_offsets(positioned).select(_FILE, _BLOCK, "_file_start", "_first")
+    numbered = positioned.join(_lookup(offsets), [_FILE, _BLOCK])
+    return numbered.select(*columns, F.col(_FILE).alias(file_col),
+                           (F.col("_file_start") + F.col(_SEQ) - F.col("_first")).alias(position_col))
