@@ -1,0 +1,54 @@
+"""Heavy hitters in one pass with bounded error (Misra-Gries summaries).
+
+Each task keeps at most ``k`` counters while it streams through its rows in Arrow
+batches: a batch's exact value counts are added to the counters, and when more than
+``k`` remain, the (k+1)-th largest count is subtracted from all and non-positive ones
+are dropped. Such summaries are mergeable: per-task counters are summed by key in one
+small aggregate, and every estimate undercounts the true count by at most N / (k + 1),
+where N is the number of rows. Memory per task is O(k) whatever the number of keys.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+
+def _summaries(key: str, k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            counts = batch[key].dropna().astype("int64").value_counts()
+            counters = counters.add(counts, fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters - cut
+                counters = counters[counters > 0]
+        out = pd.DataFrame({key: counters.index.astype("int64"), "count": counters.values.astype("int64"),
+                            "is_total": False})
+        total = pd.DataFrame({key: [None], "count": [rows], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True).astype({key: "Int64"})
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, key: str, support: float, k: int = 2000) -> DataFrame:
+    """Keys whose estimated count reaches ``support`` of all rows, with the estimate.
+
+    An estimate is at most N / (k + 1) below the true count and never above it, so with
+    k >= 2 / support every key at or above ``support`` * N is reported.
+    """
+    schema = StructType([StructField(key, LongType(), True), StructField("count", LongType(), False),
+                         StructField("is_total", BooleanType(), False)])
+    partial = df.select(F.col(key).cast("long").alias(key)).mapInPandas(_summaries(key, k), schema)
+    merged = partial.groupBy(key, "is_total").agg(F.sum("count").alias("count"))
+    # The merged table holds at most k rows per task plus one total per task.
+    total = F.sum(F.when(F.col("is_total"), F.col("count"))).over(Window.partitionBy())
+    with_total = merged.withColumn("rows", total)
+    return (with_total.where(~F.col("is_total") & (F.col("count") >= F.lit(support) * F.col("rows")))
+            .select(key, F.col("count").cast("double").alias("estimate"), "rows"))
