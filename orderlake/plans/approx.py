@@ -38,7 +38,8 @@ def daily_active_shoppers(order_items: DataFrame) -> DataFrame:
 
 
 def sale_price_quantiles(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    items = current_order_items(order_items).where(F.col("sale_price").isNotNull())
+    items = current_order_items(order_items, ["sale_price", "product_id"]).where(
+        F.col("sale_price").isNotNull())
     named = items.join(catalog_attributes(products).select("catalog_id", "category"),
                        F.col("product_id") == F.col("catalog_id"), "left")
     q = named.groupBy("category").agg(

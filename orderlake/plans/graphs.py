@@ -23,7 +23,7 @@ from orderlake.sources.tables import read_table
 
 
 def copurchase_components(spark: SparkSession, order_items: DataFrame) -> DataFrame:
-    items = (not_cancelled(current_order_items(order_items))
+    items = (not_cancelled(current_order_items(order_items, ["status", "order_id", "product_id"]))
              .where(F.col("product_id").isNotNull()).select("order_id", "product_id"))
     labels = connected_components(spark, star_edges(items, "order_id", "product_id"))
     return component_sizes(labels).select(

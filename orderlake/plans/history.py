@@ -19,8 +19,15 @@ ORDER_ITEM_COLUMNS = ("id", "order_id", "user_id", "product_id", "inventory_item
                       "exported_at")
 
 
-def current_order_items(order_items: DataFrame) -> DataFrame:
-    """The latest export of every order-item id, all columns unchanged."""
+def current_order_items(order_items: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The latest export of every order-item id, all columns unchanged.
+
+    ``columns`` names the columns a caller needs besides ``id``; the scan then reads
+    only those, since the pick of the latest row cannot prune columns by itself.
+    """
+    if columns is not None:
+        keep = ["id", "exported_at"] + [c for c in columns if c not in ("id", "exported_at")]
+        order_items = order_items.select(*keep)
     return latest_per_key(order_items, "id", "exported_at")
 
 

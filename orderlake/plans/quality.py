@@ -94,7 +94,7 @@ def referential_integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
 def orphan_order_items(order_items: DataFrame, inventory_items: DataFrame,
                        products: DataFrame) -> DataFrame:
     """Current items that cannot be traced to a known stock unit and catalog product."""
-    items = current_order_items(order_items).select(
+    items = current_order_items(order_items, ["order_id", "inventory_item_id"]).select(
         F.col("id").alias("order_item_id"), "order_id", "inventory_item_id")
     stock = inventory_items.groupBy(F.col("id").alias("stock_id")).agg(
         F.first("product_id", ignorenulls=True).alias("product_id"))
@@ -111,7 +111,7 @@ def orphan_order_items(order_items: DataFrame, inventory_items: DataFrame,
 
 
 def sale_price_anomalies(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    items = current_order_items(order_items)
+    items = current_order_items(order_items, ["order_id", "product_id", "sale_price"])
     list_price = products.groupBy(F.col("id").alias("catalog_id")).agg(
         F.max("retail_price").alias("retail_price"))
     priced = items.join(list_price, F.col("product_id") == F.col("catalog_id"), "left")

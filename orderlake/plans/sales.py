@@ -43,7 +43,8 @@ def stock_centers(inventory_items: DataFrame) -> DataFrame:
 
 
 def revenue_by_center_month(order_items: DataFrame, inventory_items: DataFrame) -> DataFrame:
-    items = not_cancelled(current_order_items(order_items))
+    items = not_cancelled(current_order_items(
+        order_items, ["status", "inventory_item_id", "created_at", "sale_price"]))
     located = items.join(stock_centers(inventory_items),
                          F.col("inventory_item_id") == F.col("stock_id"), "left")
     return (located.groupBy("center_id", month_start("created_at").alias("month"))
@@ -51,7 +52,8 @@ def revenue_by_center_month(order_items: DataFrame, inventory_items: DataFrame)
 
 
 def category_sales_by_month(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    items = not_cancelled(current_order_items(order_items))
+    items = not_cancelled(current_order_items(
+        order_items, ["status", "product_id", "created_at", "sale_price"]))
     named = items.join(catalog_attributes(products),
                        F.col("product_id") == F.col("catalog_id"), "left")
     return (named.groupBy("category", "department", month_start("created_at").alias("month"))
@@ -59,7 +61,8 @@ def category_sales_by_month(order_items: DataFrame, products: DataFrame) -> Data
 
 
 def return_rate_by_category(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    items = current_order_items(order_items).where(F.col("status").isin("Complete", RETURNED))
+    items = current_order_items(order_items, ["status", "product_id"]).where(
+        F.col("status").isin("Complete", RETURNED))
     named = items.join(catalog_attributes(products),
                        F.col("product_id") == F.col("catalog_id"), "left")
     out = named.groupBy("category", "department").agg(
@@ -69,7 +72,7 @@ def return_rate_by_category(order_items: DataFrame, products: DataFrame) -> Data
 
 
 def gross_margin_by_product(order_items: DataFrame, inventory_items: DataFrame) -> DataFrame:
-    items = (current_order_items(order_items)
+    items = (current_order_items(order_items, ["status", "sale_price", "inventory_item_id", "product_id"])
              .where(~F.col("status").eqNullSafe(CANCELLED) & ~F.col("status").eqNullSafe(RETURNED)
                     & F.col("sale_price").isNotNull()))
     unit_cost = (inventory_items.where(F.col("cost").isNotNull())
@@ -89,7 +92,7 @@ def gross_margin_by_product(order_items: DataFrame, inventory_items: DataFrame)
 
 
 def shopper_country_sales(order_items: DataFrame, shoppers: DataFrame) -> DataFrame:
-    items = not_cancelled(current_order_items(order_items))
+    items = not_cancelled(current_order_items(order_items, ["status", "user_id", "order_id", "sale_price"]))
     people = shoppers.groupBy(F.col("id").alias("shopper_id")).agg(
         F.first("country").alias("country"), F.first("traffic_source").alias("traffic_source"))
     placed = items.join(people, F.col("user_id") == F.col("shopper_id"), "left")
@@ -101,7 +104,8 @@ def shopper_country_sales(order_items: DataFrame, shoppers: DataFrame) -> DataFr
 
 
 def shopper_order_totals(order_items: DataFrame) -> DataFrame:
-    items = not_cancelled(current_order_items(order_items))
+    items = not_cancelled(current_order_items(
+        order_items, ["status", "user_id", "order_id", "sale_price", "created_at"]))
     return items.groupBy("user_id").agg(
         F.countDistinct("order_id").alias("orders"),
         count_rows().alias("items"),
@@ -112,7 +116,7 @@ def shopper_order_totals(order_items: DataFrame) -> DataFrame:
 
 def order_status_funnel(order_items: DataFrame) -> DataFrame:
     """Monthly current items per status, one column per status plus ``other``."""
-    items = current_order_items(order_items)
+    items = current_order_items(order_items, ["status", "created_at"])
     statuses = ["Processing", "Shipped", "Complete", "Cancelled", "Returned"]
     counts = [F.sum(F.when(F.col("status") == s, 1).otherwise(0)).cast("long").alias(s.lower())
               for s in statuses]
@@ -123,7 +127,7 @@ def order_status_funnel(order_items: DataFrame) -> DataFrame:
 
 
 def basket_size_distribution(order_items: DataFrame) -> DataFrame:
-    items = current_order_items(order_items)
+    items = current_order_items(order_items, ["order_id"])
     sizes = items.groupBy("order_id").agg(count_rows().cast("int").alias("items_per_order"))
     dist = sizes.groupBy("items_per_order").agg(count_rows().alias("orders"))
     # One row per basket size: the total over this tiny table is a single small window.
@@ -133,7 +137,8 @@ def basket_size_distribution(order_items: DataFrame) -> DataFrame:
 
 def cohort_retention(order_items: DataFrame) -> DataFrame:
     """Active shoppers per (first-purchase month, months since), with the cohort size."""
-    items = not_cancelled(current_order_items(order_items)).where(F.col("user_id").isNotNull())
+    items = not_cancelled(current_order_items(order_items, ["status", "user_id", "created_at"])).where(
+        F.col("user_id").isNotNull())
     active = items.select("user_id", month_start("created_at").alias("month")).distinct()
     # At most one row per shopper and month, so a shopper's window stays small however
     # many items they buy.
@@ -149,7 +154,8 @@ def cohort_retention(order_items: DataFrame) -> DataFrame:
 
 
 def fulfillment_lead_times(order_items: DataFrame) -> DataFrame:
-    items = current_order_items(order_items).where(F.col("shipped_at").isNotNull())
+    items = current_order_items(order_items, ["created_at", "shipped_at"]).where(
+        F.col("shipped_at").isNotNull())
     hours = items.select(month_start("created_at").alias("month"),
                          (seconds_between("created_at", "shipped_at") / 3600.0).alias("hours"))
     mean = hours.groupBy(F.col("month").alias("mean_month")).agg(F.avg("hours").alias("mean_hours"))
