@@ -25,6 +25,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# With a declared schema, a quoted empty field ("") is read as this mark and turned back
+# into empty text, so it stays apart from an unquoted empty field, which is NULL.
+EMPTY_MARK = "\u0000"
+
 LISTING_SCHEMA = StructType([
     StructField("path", StringType(), False),
     StructField("name", StringType(), False),
@@ -101,7 +105,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     if multi_line:
         reader = reader.option("multiLine", "true")
     if schema is not None:
-        raw = reader.option("inferSchema", "false").csv(path)
+        raw = reader.option("inferSchema", "false").option("emptyValue", EMPTY_MARK).csv(path)
         return conform(raw, schema)
     return reader.option("inferSchema", "true" if infer else "false").csv(path)
 
@@ -119,6 +123,10 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
         c = F.col(f"`{f.name}`")
+        if f.dataType.typeName() == "string":
+            cols.append(F.when(c == EMPTY_MARK, F.lit("")).otherwise(c).alias(f.name))
+            continue
+        c = F.when(c != EMPTY_MARK, c)
         if f.dataType.typeName() in ("integer", "long", "short", "byte"):
             cols.append(c.try_cast("double").cast(f.dataType).alias(f.name))
         else:
