@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import count_rows, exact_money_sum
 from orderlake.operators.joins import left_join
+from orderlake.operators.topk import top_k_per_group
 from orderlake.sinks.targets import Target
 from orderlake.sources.tables import REPORT_INPUT_CAPS, load_table_set
 
@@ -122,20 +123,19 @@ def most_sold_order() -> list:
 def top_products(report: DataFrame, k: int = 5) -> DataFrame:
     """The k best-selling rows with ranks 1..k. A distributed top-k, then a k-row rank."""
     top = report.orderBy(*most_sold_order()).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*most_sold_order())))
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*most_sold_order())).cast("int"))
     return ranked.select("rank", "product_id", "product_name", "distribution_center",
                          "total_quantity_sold")
 
 
 def top_products_per_center(report: DataFrame, k: int = 3) -> DataFrame:
     """The k best-selling products within each center name (NULL is one center)."""
-    order = Window.partitionBy("distribution_center").orderBy(
-        F.col("total_quantity_sold").desc(), F.col("product_id").asc_nulls_first(),
-        F.col("product_name").asc_nulls_first())
-    return (report.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= k)
-            .select("distribution_center", "rank", "product_id", "product_name",
-                    "total_quantity_sold"))
+    order = [F.col("total_quantity_sold").desc(), F.col("product_id").asc_nulls_first(),
+             F.col("product_name").asc_nulls_first()]
+    ranked = top_k_per_group(report, ["distribution_center"], order, k,
+                             salt_on=["product_id", "product_name"])
+    return ranked.select("distribution_center", F.col("rank").cast("int"), "product_id",
+                         "product_name", "total_quantity_sold")
 
 
 def first_orders(summary: DataFrame, n: int = 5) -> DataFrame:

@@ -107,3 +107,21 @@ def test_center_stock_levels_brute_force(spark):
                        if cc == c and cr <= instant and (so is None or so > instant))
             assert got[(c, t - dt.timedelta(days=1))] == want
     assert len(got) == 3 * 48
+
+
+def test_top_k_per_group_with_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from orderlake.operators.topk import top_k_per_group
+
+    rnd = random.Random(9)
+    rows = [("hot", i, rnd.randint(0, 50)) for i in range(3000)]
+    rows += [(g, i, rnd.randint(0, 50)) for g in ("a", "b", None) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, id long, v long")
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = {(r.g, r.rank): (r.id, r.v) for r in top_k_per_group(df, ["g"], order, 3, ["id"], salt_buckets=8).collect()}
+    for g in ("hot", "a", "b", None):
+        best = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:3]
+        for rank, r in enumerate(best, 1):
+            assert got[(g, rank)] == (r[1], r[2])
+    assert len(got) == 12
