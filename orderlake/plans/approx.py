@@ -32,9 +32,16 @@ def distinct_buyers_per_product(order_items: DataFrame) -> DataFrame:
 
 
 def daily_active_shoppers(order_items: DataFrame) -> DataFrame:
-    return order_items.groupBy(F.to_date("created_at").alias("day")).agg(
-        F.countDistinct("id").alias("items"),
+    """Exact distinct items and estimated distinct buyers per creation day.
+
+    The two run as separate aggregates joined on the day: in one aggregate the exact
+    distinct count would key the sketch buffers by (day, item) instead of by day.
+    """
+    by_day = order_items.select(F.to_date("created_at").alias("day"), "id", "user_id")
+    items = by_day.select("day", "id").distinct().groupBy("day").agg(count_rows().alias("items"))
+    buyers = by_day.groupBy(F.col("day").alias("buyer_day")).agg(
         F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("shoppers_estimate"))
+    return items.join(buyers, F.col("day") == F.col("buyer_day")).select("day", "items", "shoppers_estimate")
 
 
 def sale_price_quantiles(order_items: DataFrame, products: DataFrame) -> DataFrame:

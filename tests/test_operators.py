@@ -56,8 +56,8 @@ def test_latest_per_key_keeps_greatest_version(spark):
     assert got == [(1, 3, "c"), (2, 5, None), (3, 1, "z")]
 
 
-@pytest.mark.parametrize("accuracy", [50, 1000, 100_000])
-def test_exact_percentiles_match_sorting(spark, accuracy):
+@pytest.mark.parametrize("limit,grid,accuracy", [(1_000_000, 200, 10_000), (100, 10, 200), (40, 20, 1000)])
+def test_exact_percentiles_match_sorting(spark, limit, grid, accuracy):
     rnd = random.Random(7)
     rows = []
     for g in ["a", "b", None]:
@@ -66,7 +66,8 @@ def test_exact_percentiles_match_sorting(spark, accuracy):
     rows += [("c", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", qs, accuracy=accuracy).collect()}
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", qs, limit=limit, grid=grid,
+                                             accuracy=accuracy).collect()}
     assert set(got) == {"a", "b", None}
     for g in ["a", "b", None]:
         vals = sorted(v for k, v in rows if k == g and v is not None)
@@ -75,6 +76,16 @@ def test_exact_percentiles_match_sorting(spark, accuracy):
         assert got[g].n == len(vals)
 
 
+def test_exact_percentiles_with_a_flood_of_equal_values(spark):
+    rows = [("g", 5.0)] * 900 + [("g", float(i)) for i in range(100)] + [("h", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p99": 0.99},
+                                             limit=50, grid=10, accuracy=200).collect()}
+    vals = sorted(v for g, v in rows if g == "g")
+    assert got["g"].p50 == vals[499] and got["g"].p99 == vals[989]
+    assert got["h"].p50 == 1.0
+
+
 def test_left_join_routes_null_keys_around(spark):
     left = spark.createDataFrame([(1, 10), (2, None), (3, 11)], "a long, k long")
     right = spark.createDataFrame([(10, "x"), (10, "y")], "rk long, name string")
