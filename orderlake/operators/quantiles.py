@@ -97,7 +97,8 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: dict
     scalar_cols = ["n"] + [f"_{p}_{name}" for name in names for p in ("k", "lo", "slo", "hi", "shi", "below", "cnt")]
 
     for _ in range(MAX_ROUNDS):
-        widest = state.agg(F.max(F.greatest(*[_open_count(n) for n in names]))).first()[0]
+        opens = [_open_count(n) for n in names]
+        widest = state.agg(F.max(opens[0] if len(opens) == 1 else F.greatest(*opens))).first()[0]
         if widest is None or widest <= limit:
             break
         # 1. New bounds from each wide range's sketch.
