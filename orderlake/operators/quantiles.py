@@ -82,7 +82,7 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: dict
     data = df.select(*[F.col(g).alias(k) for g, k in zip(groups, keys)],
                      F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
-    # Round 0: the whole group is the range.
+    # First pass: the whole group is the range.
     first = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
                                     F.percentile_approx("_v", points, accuracy).alias("_pts"))
     state_cols = []

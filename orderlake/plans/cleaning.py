@@ -79,7 +79,7 @@ def shopper_email_duplicates_at(spark: SparkSession, root: str) -> DataFrame:
     return shopper_email_duplicates(read_table(spark, root, "shoppers"))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------
+# ---- expected-result SQL (DuckDB) ----------------------------------------------------------
 
 _STATUS = """CASE lower(trim(status))
     WHEN 'processing' THEN 'Processing' WHEN 'shipped' THEN 'Shipped'

@@ -76,7 +76,7 @@ def late_arrival_report_at(spark: SparkSession, root: str) -> DataFrame:
     return late_arrivals(read_table(spark, root, "order_items"))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------
+# ---- expected-result SQL (DuckDB) ----------------------------------------------------------
 
 CURRENT_ORDER_ITEMS_SQL = """
 SELECT * EXCLUDE (rn) FROM (

@@ -286,7 +286,7 @@ def table_overwrite_publish_at(spark: SparkSession, root: str) -> DataFrame:
     return target.read(spark, "PRODUCTS")
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------
+# ---- expected-result SQL (DuckDB) ----------------------------------------------------------
 
 ROW_CAP_SQL = "SELECT * FROM inventory_items LIMIT 20000"
 

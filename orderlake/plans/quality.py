@@ -165,7 +165,7 @@ def name_collisions_at(spark: SparkSession, root: str) -> DataFrame:
                            read_table(spark, root, "distribution_centers"))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------
+# ---- expected-result SQL (DuckDB) ----------------------------------------------------------
 
 def _key_sql(table: str, key: str) -> str:
     return f"""

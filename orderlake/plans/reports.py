@@ -232,7 +232,7 @@ def publish_order_summary(spark: SparkSession, root: str, target: Target,
     return summary
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) -----------
+# ---- expected-result SQL (DuckDB, tables registered as views under their names) -----------
 
 MOST_SOLD_PRODUCTS_SQL = """
 SELECT p.id AS product_id, p.name AS product_name, dc.name AS distribution_center,

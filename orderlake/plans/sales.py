@@ -211,7 +211,7 @@ def fulfillment_lead_times_at(spark: SparkSession, root: str) -> DataFrame:
     return fulfillment_lead_times(read_table(spark, root, "order_items"))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------
+# ---- expected-result SQL (DuckDB) ----------------------------------------------------------
 
 _CURRENT = """
 cur AS (SELECT * EXCLUDE (rn) FROM (

@@ -104,7 +104,7 @@ def center_stock_levels_at(spark: SparkSession, root: str) -> DataFrame:
     return center_stock_levels(read_table(spark, root, "inventory_items"))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------
+# ---- expected-result SQL (DuckDB) ----------------------------------------------------------
 
 SELL_THROUGH_BY_PRODUCT_SQL = """
 WITH u AS (SELECT DISTINCT id, product_id, sold_at FROM inventory_items)

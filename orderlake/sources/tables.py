@@ -96,7 +96,7 @@ def load_table_set_at(spark: SparkSession, root: str) -> DataFrame:
     return table_set_counts(spark, root, REPORT_INPUT_CAPS)
 
 
-# ---- reference SQL (DuckDB; LIMIT without ORDER BY keeps stored order) ---------------
+# ---- expected-result SQL (DuckDB; LIMIT without ORDER BY keeps stored order) ---------------
 
 LOAD_TABLE_SET_SQL = """
 SELECT 'order_items' AS table_name, COUNT(*) AS row_count FROM (SELECT * FROM order_items LIMIT 50000)

@@ -174,7 +174,7 @@ def hourly_units(stream: DataFrame, inventory_items: DataFrame, allowance: str =
 
     An hour closes when the watermark (latest creation time seen minus ``allowance``)
     passes its end; it is then emitted once, and rows arriving for it later are dropped.
-    With the de-duplication in front, Spark judges a row late by the watermark of the
+    With the de-duplication in front, Spark treats a row as late by the watermark of the
     previous micro-batch, so a row is dropped once it is older than the allowance by
     the time two further batches have moved the watermark.
     """

@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches DuckDB over the same tables.
+"""Every query with expected-result SQL matches DuckDB over the same tables.
 
 Runs at sf0.01 and on the small table copy with NULLs, repeated rows and repeated keys.
 """
@@ -54,7 +54,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, scale, query, sql):
+def test_query_matches_expected_sql(spark, scale, query, sql):
     root = data_dir(scale)
     got = query(spark, root).collect()
     want = duck(root).execute(sql).fetchall()

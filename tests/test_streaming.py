@@ -96,7 +96,7 @@ def test_daily_units_count_each_item_once(spark):
 
 # Made-up exports for the lateness allowance: item 9, created on day 11, arrives after
 # items created on days 20 and 21; a last item on day 60 closes all earlier hours.
-# Chained stateful operators judge lateness by the watermark of the batch before, so
+# Chained stateful operators measure lateness by the watermark of the batch before, so
 # the late item comes two batches after the one that moves the watermark past it.
 LATE_BATCHES = BATCHES[:2] + [[item(5, 4, 999, t(20, 3), t(20, 4))],
                               [item(7, 7, 100, t(21, 3), t(21, 4))],
