@@ -20,6 +20,7 @@ Two sink patterns are used:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +41,17 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str =
     return reader.load(folder)
 
 
+def keyed_dimension(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """A static table hash-partitioned by its join key and kept on the executors.
+
+    Every micro-batch joins to it; because its partitioning is known, only the
+    batch's rows are shuffled to meet it, instead of the whole table once per batch.
+    Lost blocks are recomputed from the source.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def start_batch_aggregate(stream: DataFrame, aggregate, sink: str, checkpoint: str,
                           trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Run ``aggregate`` (a function of one micro-batch DataFrame) on every micro-batch
@@ -72,8 +84,9 @@ def start_most_sold_stream(stream: DataFrame, inventory_items: DataFrame, produc
     """Per micro-batch most-sold counts. Counting is additive over disjoint sets of
     order-item rows, so summing the batch reports gives the report over the whole
     stream, late rows included."""
+    stock = keyed_dimension(inventory_items.select("id", "product_id", "product_distribution_center_id"), "id")
     return start_batch_aggregate(
-        stream, lambda batch: most_sold_products(batch, inventory_items, products, centers),
+        stream, lambda batch: most_sold_products(batch, stock, products, centers),
         sink, checkpoint, trigger)
 
 
@@ -88,14 +101,18 @@ def read_most_sold(spark: SparkSession, sink: str) -> DataFrame:
 
 # ---- order summary -------------------------------------------------------------------
 
-def order_summary_partial(batch: DataFrame, inventory_items: DataFrame, products: DataFrame) -> DataFrame:
+def known_stock(inventory_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock units whose product is in the catalog, with the catalog rows per product."""
+    stock = inventory_items.select(F.col("id").alias("stock_id"), "product_id")
+    return stock.join(catalog_multiplicity(products), F.col("product_id") == F.col("catalog_id"))
+
+
+def order_summary_partial(batch: DataFrame, known: DataFrame) -> DataFrame:
     """Per (order, product) partial sums of one batch's matched rows.
 
     The distinct-product count is not additive across batches, so partials keep the
     product in the key; the merge counts products once per order.
     """
-    stock = inventory_items.select(F.col("id").alias("stock_id"), "product_id")
-    known = stock.join(catalog_multiplicity(products), F.col("product_id") == F.col("catalog_id"))
     items = batch.select("order_id", "inventory_item_id", "sale_price", "created_at")
     joined = items.join(known, F.col("inventory_item_id") == F.col("stock_id"))
     return joined.groupBy("order_id", "product_id").agg(
@@ -107,9 +124,9 @@ def order_summary_partial(batch: DataFrame, inventory_items: DataFrame, products
 
 def start_order_summary_stream(stream: DataFrame, inventory_items: DataFrame, products: DataFrame,
                                sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    return start_batch_aggregate(
-        stream, lambda batch: order_summary_partial(batch, inventory_items, products),
-        sink, checkpoint, trigger)
+    known = keyed_dimension(known_stock(inventory_items, products), "stock_id")
+    return start_batch_aggregate(stream, lambda batch: order_summary_partial(batch, known),
+                                 sink, checkpoint, trigger)
 
 
 def merge_order_summary(partials: DataFrame) -> DataFrame:
@@ -148,11 +165,17 @@ def with_event_time(stream: DataFrame, column: str = "created_at") -> DataFrame:
     return stream.withColumn("event_time", F.col(column).cast("timestamp"))
 
 
+def stock_centers_by_id(inventory_items: DataFrame) -> DataFrame:
+    """One row per stock unit with its center, partitioned by unit and kept on executors."""
+    centers = inventory_items.groupBy(F.col("id").alias("stock_id")).agg(
+        F.first("product_distribution_center_id", ignorenulls=True).alias("center_id"))
+    return keyed_dimension(centers, "stock_id")
+
+
 def start_daily_units_stream(stream: DataFrame, inventory_items: DataFrame, sink: str,
                              checkpoint: str, lateness: str = "31 days",
                              trigger: dict | None = None) -> StreamingQuery:
-    centers = inventory_items.groupBy(F.col("id").alias("stock_id")).agg(
-        F.first("product_distribution_center_id", ignorenulls=True).alias("center_id"))
+    centers = stock_centers_by_id(inventory_items)
     arrivals = first_arrivals(stream.select("id", "inventory_item_id", "created_at"), lateness)
 
     def daily(batch: DataFrame) -> DataFrame:
@@ -178,8 +201,7 @@ def hourly_units(stream: DataFrame, inventory_items: DataFrame, allowance: str =
     previous micro-batch, so a row is dropped once it is older than the allowance by
     the time two further batches have moved the watermark.
     """
-    centers = inventory_items.groupBy(F.col("id").alias("stock_id")).agg(
-        F.first("product_distribution_center_id", ignorenulls=True).alias("center_id"))
+    centers = stock_centers_by_id(inventory_items)
     arrivals = first_arrivals(stream.select("id", "inventory_item_id", "created_at"), allowance)
     located = arrivals.join(centers, F.col("inventory_item_id") == F.col("stock_id"), "left")
     return (located.groupBy(F.window("event_time", "1 hour").alias("hour"), "center_id")
