@@ -125,6 +125,24 @@ def sale_price_anomalies(order_items: DataFrame, products: DataFrame) -> DataFra
                     "retail_price", "anomaly"))
 
 
+def order_header_item_reconcile(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Orders whose header item count disagrees with their items, or that lack a header
+    or items. Item count: distinct item ids of the order, all statuses and exports."""
+    headers = shop_orders.groupBy(F.col("order_id").alias("header_order_id")).agg(
+        F.first("num_of_item").alias("header_items"))
+    items = order_items.groupBy(F.col("order_id").alias("item_order_id")).agg(
+        F.countDistinct("id").alias("item_count"))
+    both = headers.join(items, F.col("header_order_id") == F.col("item_order_id"), "full_outer")
+    issue = (F.when(F.col("header_order_id").isNull(), "no_header")
+             .when(F.col("item_order_id").isNull(), "no_items")
+             .when(~F.col("header_items").eqNullSafe(F.col("item_count")), "count_mismatch"))
+    return (both.withColumn("issue", issue).where(F.col("issue").isNotNull())
+            .select(F.coalesce("header_order_id", "item_order_id").alias("order_id"),
+                    F.col("header_items").cast("int").alias("header_items"),
+                    F.coalesce(F.col("item_count"), F.lit(0)).cast("long").alias("item_count"),
+                    "issue"))
+
+
 def shared_names(df: DataFrame, entity: str) -> DataFrame:
     """Names carried by two or more distinct ids, with the ids in ascending order."""
     pairs = df.select("id", "name").where(F.col("name").isNotNull() & F.col("id").isNotNull()).distinct()
@@ -160,6 +178,11 @@ def sale_price_anomalies_at(spark: SparkSession, root: str) -> DataFrame:
                                 read_table(spark, root, "products"))
 
 
+def order_header_item_reconcile_at(spark: SparkSession, root: str) -> DataFrame:
+    return order_header_item_reconcile(read_table(spark, root, "shop_orders"),
+                                       read_table(spark, root, "order_items"))
+
+
 def name_collisions_at(spark: SparkSession, root: str) -> DataFrame:
     return name_collisions(read_table(spark, root, "products"),
                            read_table(spark, root, "distribution_centers"))
@@ -240,3 +263,15 @@ SELECT 'center' AS entity, name, LIST(DISTINCT CAST(id AS BIGINT) ORDER BY CAST(
        CAST(COUNT(DISTINCT id) AS INTEGER) AS id_count
 FROM distribution_centers WHERE name IS NOT NULL GROUP BY name HAVING COUNT(DISTINCT id) >= 2
 """
+
+ORDER_HEADER_ITEM_RECONCILE_SQL = """
+WITH h AS (SELECT order_id, ANY_VALUE(num_of_item) AS header_items FROM shop_orders GROUP BY 1),
+i AS (SELECT order_id, COUNT(DISTINCT id) AS item_count FROM order_items GROUP BY 1),
+j AS (SELECT COALESCE(h.order_id, i.order_id) AS order_id, h.header_items,
+             COALESCE(i.item_count, 0) AS item_count,
+             CASE WHEN h.order_id IS NULL THEN 'no_header'
+                  WHEN i.order_id IS NULL THEN 'no_items'
+                  WHEN h.header_items IS DISTINCT FROM i.item_count THEN 'count_mismatch' END AS issue
+      FROM h FULL OUTER JOIN i ON h.order_id = i.order_id)
+SELECT * FROM j WHERE issue IS NOT NULL
+"""

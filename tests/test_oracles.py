@@ -40,6 +40,7 @@ CASES = [
     (quality.orphan_order_items_at, quality.ORPHAN_ORDER_ITEMS_SQL),
     (quality.sale_price_anomalies_at, quality.SALE_PRICE_ANOMALIES_SQL),
     (quality.name_collisions_at, quality.NAME_COLLISIONS_SQL),
+    (quality.order_header_item_reconcile_at, quality.ORDER_HEADER_ITEM_RECONCILE_SQL),
     (cleaning.shop_orders_clean_at, cleaning.SHOP_ORDERS_CLEAN_SQL),
     (cleaning.shoppers_clean_at, cleaning.SHOPPERS_CLEAN_SQL),
     (cleaning.order_status_counts_at, cleaning.ORDER_STATUS_COUNTS_SQL),
