@@ -46,3 +46,48 @@ def test_forecast_weeks_follow_the_history(spark):
     assert per_series.where((F.col("n") != 4) | (F.col("w") != 4)).count() == 0
     assert fc.where(F.col("forecast_units") < 0).count() == 0
     assert fc.select(F.dayofweek("week_start")).distinct().count() == 1
+
+
+def test_recommendations_match_a_plain_python_ranking(spark):
+    from helpers import duck
+    from orderlake.plans import recommend
+
+    root = data_dir("sf0.01")
+    con = duck(root)
+    bought = con.execute("""
+        WITH cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id
+                     ORDER BY exported_at DESC) AS rn FROM order_items) WHERE rn = 1)
+        SELECT DISTINCT user_id, product_id FROM cur
+        WHERE status IS DISTINCT FROM 'Cancelled' AND user_id IS NOT NULL AND product_id IS NOT NULL
+    """).fetchall()
+    attrs = {i: f"{c or '?'} / {d or '?'}" for i, c, d in con.execute(
+        "SELECT id, MIN(category), MIN(department) FROM products GROUP BY id").fetchall()}
+    owned, per_taste = {}, {}
+    for u, p in bought:
+        owned.setdefault(u, set()).add(p)
+        key = (u, attrs.get(p, "?"))
+        per_taste[key] = per_taste.get(key, 0) + 1
+    taste = {}
+    for (u, t), n in per_taste.items():
+        if u not in taste or (-n, t) < (-taste[u][1], taste[u][0]):
+            taste[u] = (t, n)
+    counts = {}
+    for u, p in bought:
+        for group in (taste[u][0], "*"):
+            counts.setdefault(group, {}).setdefault(p, 0)
+            counts[group][p] += 1
+    ranked = {g: [p for p, _ in sorted(c.items(), key=lambda x: (-x[1], x[0]))] for g, c in counts.items()}
+    want = {}
+    for u in owned:
+        picks = []
+        for group in (taste[u][0], "*"):
+            for p in ranked[group]:
+                if p not in owned[u] and p not in picks and len(picks) < 10:
+                    picks.append(p)
+        want[u] = picks
+    got = {}
+    for r in recommend.product_recommendations_at(spark, root).collect():
+        got.setdefault(r.shopper_id, {})[r.rank] = r.product_id
+    assert set(got) == set(want)
+    for u, picks in want.items():
+        assert [got[u][i + 1] for i in range(len(picks))] == picks
