@@ -6,16 +6,19 @@ resumes where it left off and no input file is counted twice.
 
 Two sink patterns are used:
 
-* **Partial aggregates, merged on read** (most-sold, order summary, daily units): each
+* **Partial aggregates, merged on read** (most-sold, order summary, first exports): each
   micro-batch aggregates its own rows and writes the result to ``<sink>/batch_id=N``,
   replacing that folder. A batch replayed after a failure has the same id and the same
   input files, so it overwrites its earlier attempt: the sink is exactly-once without
   any state proportional to the data. Readers merge the partials with one aggregate;
   ``compact_partials`` folds many small batches into one when needed.
-* **Spark's own stateful operators**, for time-based semantics: ``dropDuplicates``
+* **Spark's own stateful operators**, for lateness-bounded semantics: ``dropDuplicates``
   with a watermark remembers the item ids already counted, and windowed aggregation
   closes each hour once the watermark passes it and drops rows that arrive later.
   Their state lives in the checkpoint and is evicted as the watermark advances.
+
+Jobs whose answer must not depend on arrival order (every item counted once, however
+late) use the first pattern, since a watermark drops rows that arrive out of order.
 """
 
 from __future__ import annotations
@@ -149,11 +152,12 @@ def read_order_summary(spark: SparkSession, sink: str) -> DataFrame:
 # ---- daily units per center, each item counted once ----------------------------------
 
 def first_arrivals(stream: DataFrame, lateness: str = "31 days") -> DataFrame:
-    """Each order item once, on its first arrival.
+    """Each order item once, on its first arrival, for streams in export order.
 
     Seen item ids are kept in the stream's state until the watermark (latest creation
-    time seen minus ``lateness``) passes their creation time; first exports arrive at
-    most 30 days after creation, so none is lost, and later re-exports are dropped.
+    time seen minus ``lateness``) passes their creation time; later re-exports are
+    dropped. Exports arriving out of order by more than ``lateness`` are dropped too,
+    which is what the lateness-bounded jobs want.
     """
     return (with_event_time(stream).withWatermark("event_time", lateness)
             .dropDuplicates(["id", "event_time"]))
@@ -165,29 +169,43 @@ def with_event_time(stream: DataFrame, column: str = "created_at") -> DataFrame:
     return stream.withColumn("event_time", F.col(column).cast("timestamp"))
 
 
+def first_exports(rows: DataFrame) -> DataFrame:
+    """Per item id: its earliest export with that export's stock unit and creation time.
+
+    Applied to each micro-batch and again to the union of the batches' results, it
+    gives every item's first export whatever order the exports arrive in.
+    """
+    return rows.groupBy("id").agg(
+        F.min("exported_at").alias("exported_at"),
+        F.min_by("inventory_item_id", "exported_at").alias("inventory_item_id"),
+        F.min_by("created_at", "exported_at").alias("created_at"))
+
+
 def stock_centers_by_id(inventory_items: DataFrame) -> DataFrame:
-    """One row per stock unit with its center, partitioned by unit and kept on executors."""
-    centers = inventory_items.groupBy(F.col("id").alias("stock_id")).agg(
+    """One row per stock unit with its center."""
+    return inventory_items.groupBy(F.col("id").alias("stock_id")).agg(
         F.first("product_distribution_center_id", ignorenulls=True).alias("center_id"))
-    return keyed_dimension(centers, "stock_id")
 
 
-def start_daily_units_stream(stream: DataFrame, inventory_items: DataFrame, sink: str,
-                             checkpoint: str, lateness: str = "31 days",
+def start_daily_units_stream(stream: DataFrame, sink: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
-    centers = stock_centers_by_id(inventory_items)
-    arrivals = first_arrivals(stream.select("id", "inventory_item_id", "created_at"), lateness)
+    """Remember every item's first export, across micro-batches and restarts.
 
-    def daily(batch: DataFrame) -> DataFrame:
-        located = batch.join(centers, F.col("inventory_item_id") == F.col("stock_id"), "left")
-        return (located.groupBy("center_id", F.to_date("created_at").alias("day"))
-                .agg(F.count(F.lit(1)).alias("units")))
-    return start_batch_aggregate(arrivals, daily, sink, checkpoint, trigger)
+    Each batch stores its items' earliest exports (one row per item of the batch);
+    ``read_daily_units`` merges them, so an item counts once, in its creation day and
+    at the center of its first export's stock unit, however late or out of order its
+    exports arrive.
+    """
+    rows = stream.select("id", "inventory_item_id", "created_at", "exported_at")
+    return start_batch_aggregate(rows, first_exports, sink, checkpoint, trigger)
 
 
-def read_daily_units(spark: SparkSession, sink: str) -> DataFrame:
-    return (read_partials(spark, sink).groupBy("center_id", "day")
-            .agg(F.sum("units").cast("long").alias("units")))
+def read_daily_units(spark: SparkSession, sink: str, inventory_items: DataFrame) -> DataFrame:
+    items = first_exports(read_partials(spark, sink))
+    located = items.join(stock_centers_by_id(inventory_items),
+                         F.col("inventory_item_id") == F.col("stock_id"), "left")
+    return (located.groupBy("center_id", F.to_date("created_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("units")))
 
 
 # ---- hourly units with a lateness allowance ------------------------------------------
@@ -201,7 +219,7 @@ def hourly_units(stream: DataFrame, inventory_items: DataFrame, allowance: str =
     previous micro-batch, so a row is dropped once it is older than the allowance by
     the time two further batches have moved the watermark.
     """
-    centers = stock_centers_by_id(inventory_items)
+    centers = keyed_dimension(stock_centers_by_id(inventory_items), "stock_id")
     arrivals = first_arrivals(stream.select("id", "inventory_item_id", "created_at"), allowance)
     located = arrivals.join(centers, F.col("inventory_item_id") == F.col("stock_id"), "left")
     return (located.groupBy(F.window("event_time", "1 hour").alias("hour"), "center_id")

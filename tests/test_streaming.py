@@ -88,8 +88,8 @@ def test_report_streams_equal_batch_reports(spark):
 def test_daily_units_count_each_item_once(spark):
     base, stream = setup(spark)
     inventory, _, _ = dims(spark)
-    run(jobs.start_daily_units_stream(stream, inventory, f"{base}/d", f"{base}/d_ck", trigger={"availableNow": True}))
-    got = {(r.center_id, r.day): r.units for r in jobs.read_daily_units(spark, f"{base}/d").collect()}
+    run(jobs.start_daily_units_stream(stream, f"{base}/d", f"{base}/d_ck", trigger={"availableNow": True}))
+    got = {(r.center_id, r.day): r.units for r in jobs.read_daily_units(spark, f"{base}/d", inventory).collect()}
     assert got == {(None, dt.date(2024, 1, 21)): 1, (1, dt.date(2024, 1, 1)): 1, (1, dt.date(2024, 1, 6)): 1,
                    (2, dt.date(2024, 1, 1)): 1, (2, dt.date(2024, 1, 2)): 1, (2, dt.date(2024, 1, 12)): 1}
 
@@ -104,6 +104,15 @@ LATE_BATCHES = BATCHES[:2] + [[item(5, 4, 999, t(20, 3), t(20, 4))],
                               [item(6, 6, 100, t(60, 0), t(60, 1))]]
 
 
+def test_daily_units_do_not_depend_on_arrival_order(spark):
+    shuffled = [BATCHES[2], BATCHES[1], BATCHES[0]]
+    base, stream = setup(spark, shuffled)
+    inventory, _, _ = dims(spark)
+    run(jobs.start_daily_units_stream(stream, f"{base}/d", f"{base}/d_ck", trigger={"availableNow": True}))
+    got = {(r.center_id, r.day): r.units for r in jobs.read_daily_units(spark, f"{base}/d", inventory).collect()}
+    assert sum(got.values()) == 6 and got[(2, dt.date(2024, 1, 12))] == 1
+
+
 def test_hourly_units_drop_rows_after_their_hour_closed(spark):
     inventory, _, _ = dims(spark)
     for allowance, late_kept in (("2 days", False), ("30 days", True)):
