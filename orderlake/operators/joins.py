@@ -2,9 +2,12 @@
 
 Equi-joins are left to Catalyst: adaptive execution broadcasts a side that turns out
 small at runtime (its size is measured, with sort-merge join beyond the threshold) and
-splits skewed partitions. One case it does not cover is a left join whose key is often
-NULL: every NULL key hashes to the same shuffle partition although none can match.
-``left_join`` sends those rows around the join.
+splits skewed partitions. One case deserves care in a left join: a key that is often
+NULL. Every NULL key hashes to the same shuffle partition although none can match, so
+one task would receive them all. ``left_join`` adds a second join column that is 0 for
+real keys and a spread of non-zero salts for NULL keys: real keys join as usual, NULL
+keys still match nothing, and their rows are spread over many partitions, in a single
+pass over the input.
 """
 
 from __future__ import annotations
@@ -12,19 +15,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+NULL_KEY_SALTS = 1024
 
-def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """``left LEFT JOIN right ON left_key = right_key``; NULL-keyed rows skip the shuffle.
+
+def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+              salts: int = NULL_KEY_SALTS) -> DataFrame:
+    """``left LEFT JOIN right ON left_key = right_key``, NULL keys spread over partitions.
 
     The output has the columns of ``left`` followed by those of ``right``; both sides
     must have distinct column names.
     """
-    matched = left.where(F.col(left_key).isNotNull()).join(
-        right, F.col(left_key) == F.col(right_key), "left")
-    unmatched = left.where(F.col(left_key).isNull()).select(
-        *left.columns,
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
-    return matched.unionByName(unmatched)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)) + 1
+    salted = left.withColumn("_null_salt", F.when(F.col(left_key).isNull(), spread).otherwise(F.lit(0)))
+    anchored = right.withColumn("_null_salt_r", F.lit(0).cast("long"))
+    joined = salted.join(anchored, (F.col(left_key) == F.col(right_key)) &
+                         (F.col("_null_salt") == F.col("_null_salt_r")), "left")
+    return joined.drop("_null_salt", "_null_salt_r")
 
 
 def prefixed(df: DataFrame, prefix: str, columns: dict[str, str] | None = None) -> DataFrame:
