@@ -143,28 +143,47 @@ class RefreshStopped(RuntimeError):
 class RefreshProgress:
     """Finished steps of a refresh, kept as one small record per step in a shared folder.
 
-    A rerun skips the steps already recorded; every step replaces its table, so a step
-    interrupted midway is simply run again.
+    Records carry the fingerprint of the delivery they were made for (file names, sizes
+    and modification times), so a rerun over the same delivery skips the steps already
+    recorded while a new delivery starts from the beginning. Every step replaces its
+    table, so a step interrupted midway is simply run again.
     """
 
     SCHEMA = StructType([StructField("step", StringType(), False),
-                         StructField("status", StringType(), False)])
+                         StructField("status", StringType(), False),
+                         StructField("delivery", StringType(), True)])
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.delivery: str | None = None
 
     def finished(self) -> set[str]:
         if not path_exists(self.spark, self.folder):
             return set()
-        done = self.spark.read.schema(self.SCHEMA).json(self.folder).where(F.col("status") == "done")
+        done = (self.spark.read.schema(self.SCHEMA).json(self.folder)
+                .where((F.col("status") == "done") & F.col("delivery").eqNullSafe(self.delivery)))
         return {r.step for r in done.select("step").distinct().collect()}
 
     def record(self, step: str, status: str) -> None:
-        row = self.spark.createDataFrame([(step, status)], self.SCHEMA)
+        row = self.spark.createDataFrame([(step, status, self.delivery)], self.SCHEMA)
         row.coalesce(1).write.mode("overwrite").json(f"{self.folder}/step={step}")
 
 
+def delivery_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and modification times of the delivered files, hashed."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in sorted(paths):
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        parts.append(f"{path.getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()
+
+
 def refresh_warehouse(spark: SparkSession, folder: str, target: Target, prefix: str = "cleaned_",
                       progress: RefreshProgress | None = None,
                       stop_after: str | None = None, show: bool = False) -> DataFrame:
@@ -175,6 +194,9 @@ def refresh_warehouse(spark: SparkSession, folder: str, target: Target, prefix:
     are recorded and skipped on a rerun; ``stop_after`` ends the run after that step.
     """
     delivered = {f.name: f.path for f in list_files(spark, folder, prefix)}
+    if progress:
+        progress.delivery = delivery_fingerprint(
+            spark, [delivered[name] for name, _ in BASE_TABLE_FILES if name in delivered])
     done = progress.finished() if progress else set()
     results: list[LoadResult] = []
 

@@ -133,3 +133,9 @@ def test_refresh_stop_and_resume_matches_one_clean_run(spark):
     assert got == want
     summary = resumed.read(spark, "ORDER_SUMMARY").first()
     assert (summary.order_id, summary.total_items, summary.total_amount) == (1, 2, 14.75)
+    # A new delivery into the same folder is refreshed from the start.
+    write(os.path.join(folder, "cleaned_products.csv"), "id,name\n10,Cap\n11,Sock\n12,Hat\n")
+    status = {r.table_name: r.status for r in
+              loads.refresh_warehouse(spark, folder, resumed, progress=progress).collect()}
+    assert set(status.values()) == {"loaded"}
+    assert resumed.read(spark, "PRODUCTS").count() == 3
