@@ -32,9 +32,3 @@ def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                          (F.col("_null_salt") == F.col("_null_salt_r")), "left")
     return joined.drop("_null_salt", "_null_salt_r")
 
-
-def prefixed(df: DataFrame, prefix: str, columns: dict[str, str] | None = None) -> DataFrame:
-    """Select and rename columns: ``columns`` maps source name to output name."""
-    if columns is None:
-        columns = {c: f"{prefix}{c}" for c in df.columns}
-    return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])

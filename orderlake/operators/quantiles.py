@@ -22,7 +22,6 @@ wrong value.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -174,7 +173,3 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: dict
                  F.raise_error(F.lit(f"percentile {name} fell outside its range")))
           .otherwise(value_of[name]).alias(name) for name in names])
 
-
-def ceil_position(q: float, n: int) -> int:
-    """The 1-based position ceil(q * n) used for a percentile of n values."""
-    return max(1, math.ceil(q * n))

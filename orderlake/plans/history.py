@@ -14,11 +14,6 @@ from orderlake.functions.columns import count_rows, seconds_between
 from orderlake.operators.history import drop_exact_repeats, latest_per_key
 from orderlake.sources.tables import read_table
 
-ORDER_ITEM_COLUMNS = ("id", "order_id", "user_id", "product_id", "inventory_item_id", "status",
-                      "created_at", "shipped_at", "delivered_at", "returned_at", "sale_price",
-                      "exported_at")
-
-
 def current_order_items(order_items: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The latest export of every order-item id, all columns unchanged.
 

@@ -38,11 +38,6 @@ STATUS_SCHEMA = StructType([
     StructField("rows_loaded", LongType(), True),
 ])
 
-COUNT_SCHEMA = StructType([
-    StructField("table_name", StringType(), False),
-    StructField("row_count", LongType(), False),
-])
-
 # The base tables of the warehouse and the delivered files they load from.
 BASE_TABLE_FILES = (
     ("cleaned_distribution_centers.csv", "DISTRIBUTION_CENTERS"),

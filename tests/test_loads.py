@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from helpers import same_rows
@@ -139,3 +138,37 @@ def test_refresh_stop_and_resume_matches_one_clean_run(spark):
               loads.refresh_warehouse(spark, folder, resumed, progress=progress).collect()}
     assert set(status.values()) == {"loaded"}
     assert resumed.read(spark, "PRODUCTS").count() == 3
+
+
+def test_publish_reports_and_clean_tables(spark):
+    from helpers import data_dir
+    from orderlake.plans import cleaning, reports
+    from orderlake.sources.tables import MissingInputError, read_table
+
+    root = data_dir("sf0.01")
+    target = FolderTarget(os.path.join(scratch(), "wh"))
+    report = reports.publish_most_sold_products(spark, root, target)
+    summary = reports.publish_order_summary(spark, root, target, caps={"order_items": 1000,
+                                                                       "inventory_items": None,
+                                                                       "products": None})
+    cleaning.publish_clean_orders(read_table(spark, root, "shop_orders"), target)
+    cleaning.publish_clean_shoppers(read_table(spark, root, "shoppers"), target)
+    for name, df in (("MOST_SOLD_PRODUCTS", report), ("ORDER_SUMMARY", summary)):
+        ok, msg = same_rows(target.read(spark, name).collect(), df.collect())
+        assert ok, msg
+    assert target.read(spark, "ORDER_SUMMARY").agg({"total_items": "sum"}).first()[0] <= 1000
+    assert target.read(spark, "ORDERS").count() == read_table(spark, root, "shop_orders").select("order_id").distinct().count()
+    assert target.read(spark, "USERS").count() == read_table(spark, root, "shoppers").select("id").distinct().count()
+    with pytest.raises(MissingInputError, match="order_items"):
+        reports.publish_most_sold_products(spark, os.path.join(scratch(), "empty"), target)
+
+
+def test_compacted_partials_read_the_same(spark):
+    from orderlake.streaming import jobs
+
+    base = scratch()
+    for batch_id, rows in enumerate([[(1, "a", "X", 2)], [(1, "a", "X", 3), (2, "b", None, 1)]]):
+        spark.createDataFrame(rows, REPORT_SCHEMA).write.parquet(f"{base}/sink/batch_id={batch_id}")
+    jobs.compact_partials(spark, f"{base}/sink", f"{base}/compact", jobs.merge_most_sold)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/compact").collect())
+    assert got == [(1, "a", "X", 5), (2, "b", None, 1)]
