@@ -111,13 +111,18 @@ class JdbcTarget(Target):
         options.update(self.properties)
         return options
 
+    def write_options(self, table: str, max_lengths: dict[str, int] | None = None) -> dict[str, str]:
+        """Options handed to Spark's JDBC writer for ``table``."""
+        options = self._options(table)
+        if max_lengths:
+            options["createTableColumnTypes"] = ", ".join(
+                f"{name} VARCHAR({limit})" for name, limit in max_lengths.items())
+        return options
+
     def write(self, df: DataFrame, table: str, mode: str = "overwrite",
               max_lengths: dict[str, int] | None = None) -> None:
-        writer = _check_lengths(df, max_lengths).write.format("jdbc").options(**self._options(table))
-        if max_lengths:
-            writer = writer.option("createTableColumnTypes", ", ".join(
-                f"{name} VARCHAR({limit})" for name, limit in max_lengths.items()))
-        writer.mode(mode).save()
+        (_check_lengths(df, max_lengths).write.format("jdbc")
+         .options(**self.write_options(table, max_lengths)).mode(mode).save())
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.format("jdbc").options(**self._options(table)).load()

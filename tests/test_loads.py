@@ -172,3 +172,19 @@ def test_compacted_partials_read_the_same(spark):
     jobs.compact_partials(spark, f"{base}/sink", f"{base}/compact", jobs.merge_most_sold)
     got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/compact").collect())
     assert got == [(1, "a", "X", 5), (2, "b", None, 1)]
+
+
+def test_jdbc_target_writer_options():
+    from orderlake.sinks.targets import JdbcTarget
+
+    # Made-up connection settings for the test; no database is contacted.
+    target = JdbcTarget(url="jdbc:db2://db.example:50000/SHOP", schema="RETAIL",
+                        properties={"user": "loader", "password": "not-a-real-secret",
+                                    "driver": "com.ibm.db2.jcc.DB2Driver", "sslConnection": "true"},
+                        batch_size=200, num_partitions=16)
+    options = target.write_options("DISTRIBUTION_CENTERS", loads.CENTERS_MAX_LENGTHS)
+    assert options["dbtable"] == "RETAIL.DISTRIBUTION_CENTERS"
+    assert options["batchsize"] == "200" and options["numPartitions"] == "16"
+    assert options["createTableColumnTypes"] == "name VARCHAR(100)"
+    assert options["sslConnection"] == "true" and options["url"].startswith("jdbc:db2://")
+    assert "createTableColumnTypes" not in JdbcTarget(url="jdbc:x").write_options("T")
