@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-class PublishError(RuntimeError):
-    """A table could not be written."""
-
-
 def _check_lengths(df: DataFrame, max_lengths: dict[str, int] | None) -> DataFrame:
     """Fail the write when a string is longer than its declared length.
 
@@ -91,7 +87,9 @@ class JdbcTarget(Target):
     ``properties`` carries user, password, driver and driver-specific options such as
     ``sslConnection``; they come from the caller, never from this package.
     ``batch_size`` rows go in one insert batch and ``num_partitions`` caps the number of
-    concurrent connections, so a large table does not open one per task.
+    concurrent connections, so a large table does not open one per task. With
+    ``truncate_on_overwrite`` a replaced table keeps its definition (declared column
+    types, grants) and only loses its rows.
     """
 
     url: str
@@ -99,6 +97,7 @@ class JdbcTarget(Target):
     properties: dict[str, str] = field(default_factory=dict)
     batch_size: int = 1000
     num_partitions: int | None = None
+    truncate_on_overwrite: bool = False
 
     def qualified(self, table: str) -> str:
         return f"{self.schema}.{table}" if self.schema else table
@@ -108,6 +107,8 @@ class JdbcTarget(Target):
                    "batchsize": str(self.batch_size)}
         if self.num_partitions:
             options["numPartitions"] = str(self.num_partitions)
+        if self.truncate_on_overwrite:
+            options["truncate"] = "true"
         options.update(self.properties)
         return options
 
