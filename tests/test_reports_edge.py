@@ -92,3 +92,23 @@ def test_top_products_tie_break_is_fixed(spark):
 def test_first_orders_sorted_ascending(spark):
     summary = spark.createDataFrame([(i,) for i in [9, 3, 7, 1, 5, 2, 8]], "order_id bigint")
     assert [r.order_id for r in reports.first_orders(summary, 5).collect()] == [1, 2, 3, 5, 7]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_laws_on_tables(spark, scale):
+    from pyspark.sql import functions as F
+
+    from helpers import data_dir
+
+    root = data_dir(scale)
+    most = reports.most_sold_products_at(spark, root)
+    enriched = reports.enrich_order_items_at(spark, root)
+    assert most.agg(F.sum("total_quantity_sold")).first()[0] == enriched.count()
+    summary = reports.order_summary_at(spark, root)
+    matched = reports.matched_order_items_at(spark, root)
+    per_order = matched.groupBy("order_id").count()
+    joined = summary.join(per_order, "order_id", "full_outer")
+    assert joined.where(F.col("total_items").isNull() | F.col("count").isNull()
+                        | (F.col("total_items") != F.col("count"))).count() == 0
+    preview = [r.order_id for r in reports.table_preview_at(spark, root).collect()]
+    assert preview == sorted(r.order_id for r in summary.orderBy("order_id").limit(5).collect())
