@@ -34,10 +34,16 @@ def distinct_order_items(order_items: DataFrame) -> DataFrame:
 def sample_order_items(order_items: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A repeatable Bernoulli sample: each stored row is kept with probability ``fraction``.
 
-    The same seed over the same files gives the same rows; sampling runs inside the
-    scan tasks with no shuffle.
+    Each row's draw is a hash of the seed and the row's place in its file, so the same
+    seed over the same files gives the same rows however the files are split into
+    tasks, and exact repeats are drawn independently. Sampling runs inside the scan
+    tasks with no shuffle. Sources without row positions use Spark's own sampler.
     """
-    return order_items.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if "row_index" not in order_items.select("_metadata").schema.fields[0].dataType.fieldNames():
+        return order_items.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    unit = F.pmod(draw, F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return order_items.where(unit < F.lit(fraction))
 
 
 def late_arrivals(order_items: DataFrame, late_after_hours: float = 48.0) -> DataFrame:

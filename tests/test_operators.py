@@ -136,3 +136,22 @@ def test_top_k_per_group_with_a_hot_group(spark):
         for rank, r in enumerate(best, 1):
             assert got[(g, rank)] == (r[1], r[2])
     assert len(got) == 12
+
+
+def test_sample_is_repeatable_and_sized(spark):
+    from helpers import data_dir
+    from orderlake.plans.history import sample_order_items
+    from orderlake.sources.tables import read_table
+
+    items = read_table(spark, data_dir("sf0.01"), "order_items")
+    n = items.count()
+    first = sorted(tuple(r) for r in sample_order_items(items, 0.01, seed=3).collect())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        again = sorted(tuple(r) for r in sample_order_items(
+            read_table(spark, data_dir("sf0.01"), "order_items"), 0.01, seed=3).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    other = sorted(tuple(r) for r in sample_order_items(items, 0.01, seed=4).collect())
+    assert first == again and first != other
+    assert abs(len(first) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
