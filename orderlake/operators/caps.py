@@ -18,9 +18,9 @@ _FILE = "_cap_file"
 _BLOCK = "_cap_block"
 _SEQ = "_cap_seq"
 
-# Split tables below this many rows are broadcast to the scan as a lookup table. For a
-# cap, only splits that start before the cap are kept, so the table holds at most
-# min(splits, n) rows.
+# Split tables of at most this many rows are broadcast to the scan as a lookup table.
+# The bound is known before running anything: a scan has at most (partitions + files)
+# splits, and a cap keeps only splits that start before it, at most n of them.
 BROADCAST_SPLIT_LIMIT = 200_000
 
 
@@ -55,9 +55,17 @@ def _split_offsets(positioned: DataFrame) -> DataFrame:
             .withColumn("_start", F.coalesce(F.sum("_rows").over(overall), F.lit(0))))
 
 
-def _lookup(offsets: DataFrame) -> DataFrame:
-    count = offsets.count()
-    return F.broadcast(offsets) if count <= BROADCAST_SPLIT_LIMIT else offsets
+def _split_bound(df: DataFrame) -> int:
+    """An upper bound on the splits of a file scan, known from planning alone.
+
+    A file is cut into full-size pieces and one last piece; a full-size piece fills a
+    scan partition alone, so there are at most (partitions + files) pieces.
+    """
+    return df.rdd.getNumPartitions() + len(df.inputFiles())
+
+
+def _lookup(offsets: DataFrame, bound: int) -> DataFrame:
+    return F.broadcast(offsets) if bound <= BROADCAST_SPLIT_LIMIT else offsets
 
 
 def first_rows(df: DataFrame, n: int | None) -> DataFrame:
@@ -74,7 +82,7 @@ def first_rows(df: DataFrame, n: int | None) -> DataFrame:
     positioned = with_scan_position(df)
     offsets = (_split_offsets(positioned).where(F.col("_start") < n)
                .select(_FILE, _BLOCK, "_start", "_first"))
-    kept = (positioned.join(_lookup(offsets), [_FILE, _BLOCK])
+    kept = (positioned.join(_lookup(offsets, min(n, _split_bound(df))), [_FILE, _BLOCK])
             .where(F.col("_start") + F.col(_SEQ) - F.col("_first") < n))
     return kept.select(*columns)
 
@@ -88,6 +96,6 @@ def with_file_positions(df: DataFrame, file_col: str = "file_path",
     columns = df.columns
     positioned = with_scan_position(df)
     offsets = _split_offsets(positioned).select(_FILE, _BLOCK, "_file_start", "_first")
-    numbered = positioned.join(_lookup(offsets), [_FILE, _BLOCK])
+    numbered = positioned.join(_lookup(offsets, _split_bound(df)), [_FILE, _BLOCK])
     return numbered.select(*columns, F.col(_FILE).alias(file_col),
                            (F.col("_file_start") + F.col(_SEQ) - F.col("_first")).alias(position_col))
