@@ -3,16 +3,17 @@
 The value at position k = ceil(q * n) of a group's ascending values is found by
 narrowing a value range that must contain it:
 
-1. A quantile sketch of the range (``percentile_approx`` on a grid of ranks, rank
-   error at most 1/accuracy of the values sketched) gives new bounds lo and hi just
-   below and just above the target rank.
+1. While a range holds more than ``limit`` values, a quantile sketch of it
+   (``percentile_approx`` on a grid of ranks, rank error at most 1/accuracy of the
+   values sketched) gives new bounds lo and hi just below and just above the target
+   rank. Groups that start small never need a sketch.
 2. One counting pass gives, per group, the values below and at each bound. A bound
    becomes strict (values equal to it are left out) when the target rank lies beyond
    the block of values equal to it, so a flood of equal values never stalls the
    narrowing. Ranges holding one value are settled: that value is the answer.
-3. Rounds repeat while some range holds more than ``limit`` values; each shrinks a
-   range about a hundredfold. Then only the values inside each range are ranked with
-   a window, and the answer is the one at rank k - (values below the range).
+3. Each round shrinks a range about a hundredfold. Then only the values inside each
+   range are ranked with a window, and the answer is the one at rank
+   k - (values below the range).
 
 Every pass is a partial aggregate, so a group holding a third of all rows never lands
 in one task whole; the final window sees at most ``limit`` rows per group and
@@ -81,17 +82,15 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: dict
     data = df.select(*[F.col(g).alias(k) for g, k in zip(groups, keys)],
                      F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
-    # First pass: the whole group is the range.
-    first = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                    F.percentile_approx("_v", points, accuracy).alias("_pts"))
+    # First pass: the whole group is the range; only counts are needed to start.
+    first = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     state_cols = []
     for name, q in qs.items():
         state_cols += [
             F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("n"))).cast("long").alias(f"_k_{name}"),
             F.lit(None).cast("double").alias(f"_lo_{name}"), F.lit(False).alias(f"_slo_{name}"),
             F.lit(None).cast("double").alias(f"_hi_{name}"), F.lit(False).alias(f"_shi_{name}"),
-            F.lit(0).cast("long").alias(f"_below_{name}"), F.col("n").alias(f"_cnt_{name}"),
-            F.col("_pts").alias(f"_pts_{name}")]
+            F.lit(0).cast("long").alias(f"_below_{name}"), F.col("n").alias(f"_cnt_{name}")]
     state = first.select(*keys, "n", *state_cols).checkpoint()
     scalar_cols = ["n"] + [f"_{p}_{name}" for name in names for p in ("k", "lo", "slo", "hi", "shi", "below", "cnt")]
 
@@ -100,7 +99,14 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: dict
         widest = state.agg(F.max(opens[0] if len(opens) == 1 else F.greatest(*opens))).first()[0]
         if widest is None or widest <= limit:
             break
-        # 1. New bounds from each wide range's sketch.
+        # 1. Sketch what is inside each range.
+        renamed = _renamed(state, keys, "b", *scalar_cols)
+        joined = data.join(renamed, _on(data, renamed, keys, "b"))
+        sketches = joined.groupBy(*[F.col(k).alias(f"s{k}") for k in keys]).agg(*[
+            F.percentile_approx(F.when(_in_range(name), F.col("_v")), points, accuracy).alias(f"_pts_{name}")
+            for name in names])
+        sketched = state.join(sketches, _on(state, sketches, keys, "s"))
+        # 2. New bounds for each wide range, read off its sketch around the target rank.
         bound_cols = []
         for name in names:
             cnt, below, k, pts = _c("cnt", name), _c("below", name), _c("k", name), _c("pts", name)
@@ -112,8 +118,8 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: dict
                 _c("k", name).alias(f"_k_{name}"),
                 F.when(wide, F.element_at(pts, lo_idx + 1)).otherwise(_c("lo", name)).alias(f"_lo_{name}"),
                 F.when(wide, F.element_at(pts, hi_idx + 1)).otherwise(_c("hi", name)).alias(f"_hi_{name}")]
-        bounds = _renamed(state, keys, "b", "n", *bound_cols)
-        # 2. Count values below and at each bound; make bounds strict past tie blocks.
+        bounds = sketched.select(*[F.col(k).alias(f"b{k}") for k in keys], "n", *bound_cols)
+        # 3. Count values below and at each bound; make bounds strict past tie blocks.
         joined = data.join(bounds, _on(data, bounds, keys, "b"))
         counts = []
         for name in names:
@@ -136,15 +142,7 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: dict
                         strict_lo.alias(f"_slo_{name}"), _c("hi", name).alias(f"_hi_{name}"),
                         strict_hi.alias(f"_shi_{name}"), below.alias(f"_below_{name}"),
                         (upto - below).alias(f"_cnt_{name}")]
-        ranges = counted.select(*keys, "n", *decided).checkpoint()
-        # 3. Sketch what is left inside each range, for the next round.
-        renamed = _renamed(ranges, keys, "b", *scalar_cols)
-        joined = data.join(renamed, _on(data, renamed, keys, "b"))
-        sketches = joined.groupBy(*[F.col(k).alias(f"s{k}") for k in keys]).agg(*[
-            F.percentile_approx(F.when(_in_range(name), F.col("_v")), points, accuracy).alias(f"_pts_{name}")
-            for name in names])
-        state = (ranges.join(sketches, _on(ranges, sketches, keys, "s"))
-                 .select(*keys, *scalar_cols, *[f"_pts_{name}" for name in names]).checkpoint())
+        state = counted.select(*keys, "n", *decided).checkpoint()
     else:
         raise RuntimeError("percentile ranges did not narrow")
 
