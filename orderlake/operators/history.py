@@ -16,15 +16,14 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str) -> Dat
     """One row per key: the row with the greatest ``version``.
 
     Rows equal in key and version must be equal in every column, as exports are. The
-    aggregate is a ``max_by`` over a struct, which Spark computes partially on the map
-    side, so a key holding a third of the rows still reduces to one row per task before
-    the shuffle; a window sort would put such a key into one task whole.
+    aggregate is the greatest struct led by the version, which Spark computes partially
+    on the map side, so a key holding a third of the rows still reduces to one row per
+    task before the shuffle; a window sort would put such a key into one task whole.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*others), F.col(version)).alias("_latest")))
-    return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others]).select(*df.columns)
+    others = [c for c in df.columns if c not in keys and c != version]
+    picked = df.groupBy(*keys).agg(F.max(F.struct(version, *others)).alias("_latest"))
+    return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [version] + others]).select(*df.columns)
 
 
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
