@@ -18,6 +18,7 @@ joins and the one hot product cannot skew them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -212,10 +213,7 @@ def publish_most_sold_products(spark: SparkSession, root: str, target: Target,
     t = load_table_set(spark, root, caps)
     report = most_sold_products(t["order_items"], t["inventory_items"], t["products"],
                                 t["distribution_centers"])
-    if show:
-        preview(report, MOST_SOLD_TABLE, top_products(report, 5))
-    target.write(report, MOST_SOLD_TABLE, "overwrite")
-    return report
+    return _show_and_publish(report, target, MOST_SOLD_TABLE, lambda r: top_products(r, 5), show)
 
 
 def publish_order_summary(spark: SparkSession, root: str, target: Target,
@@ -226,10 +224,22 @@ def publish_order_summary(spark: SparkSession, root: str, target: Target,
     caps = caps if caps is not None else dict.fromkeys(ORDER_SUMMARY_INPUTS)
     t = load_table_set(spark, root, caps)
     summary = order_summary(t["order_items"], t["inventory_items"], t["products"])
-    if show:
-        preview(summary, ORDER_SUMMARY_TABLE, first_orders(summary, 5))
-    target.write(summary, ORDER_SUMMARY_TABLE, "overwrite")
-    return summary
+    return _show_and_publish(summary, target, ORDER_SUMMARY_TABLE, lambda r: first_orders(r, 5), show)
+
+
+def _show_and_publish(report: DataFrame, target: Target, table: str, head, show: bool) -> DataFrame:
+    """Preview, then replace the table. With a preview the report is kept on the
+    executors (spilling to disk) so it is computed once, not once per action."""
+    if not show:
+        target.write(report, table, "overwrite")
+        return report
+    kept = report.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        preview(kept, table, head(kept))
+        target.write(kept, table, "overwrite")
+    finally:
+        kept.unpersist()
+    return report
 
 
 # ---- expected-result SQL (DuckDB, tables registered as views under their names) -----------
