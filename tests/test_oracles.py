@@ -6,7 +6,7 @@ Runs at sf0.01 and on the small table copy with NULLs, repeated rows and repeate
 import pytest
 
 from helpers import data_dir, duck, same_rows
-from orderlake.plans import cleaning, history, loads, quality, reports, sales, stock
+from orderlake.plans import cleaning, delivered, history, loads, quality, reports, sales, stock
 from orderlake.sources import tables
 
 CASES = [
@@ -45,6 +45,8 @@ CASES = [
     (cleaning.shoppers_clean_at, cleaning.SHOPPERS_CLEAN_SQL),
     (cleaning.order_status_counts_at, cleaning.ORDER_STATUS_COUNTS_SQL),
     (cleaning.shopper_email_duplicates_at, cleaning.SHOPPER_EMAIL_DUPLICATES_SQL),
+    (delivered.delivered_file_profile_at, delivered.DELIVERED_FILE_PROFILE_SQL),
+    (delivered.csv_header_conformance_at, delivered.CSV_HEADER_CONFORMANCE_SQL),
     (tables.load_table_set_at, tables.LOAD_TABLE_SET_SQL),
     (loads.row_cap_at, loads.ROW_CAP_SQL),
     (loads.folder_ingest_at, loads.FOLDER_INGEST_SQL),
