@@ -90,6 +90,68 @@ def center_stock_levels(inventory_items: DataFrame, first: dt.date = dt.date(202
                         month_end.alias("month_end"), "units_in_stock")
 
 
+# Age bands of stock units, in whole days since the unit arrived: (label, first day, end).
+AGE_BANDS = (("0-30", 0, 31), ("31-90", 31, 91), ("91-180", 91, 181), ("181+", 181, None))
+
+
+def _first_instant_at_or_after(ts, first: dt.date):
+    """Index of the first month-start instant (midnight) at or after ``ts``."""
+    day = F.to_date(ts)
+    whole = (ts.cast("timestamp_ntz") == day.cast("timestamp_ntz")) & (F.dayofmonth(day) == 1)
+    month_index = (F.year(day) - first.year) * 12 + (F.month(day) - first.month)
+    return F.when(whole, month_index).otherwise(month_index + 1)
+
+
+def stock_aging_by_center(inventory_items: DataFrame, first: dt.date = dt.date(2022, 2, 1),
+                          last: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Units in stock per center and age band at midnight starting each month.
+
+    A unit in stock at instant t (created_at <= t, sold_at NULL or later) is in band b
+    when created_at + first day of b <= t < created_at + end day of b. Each unit adds +1
+    at the first instant its band begins and -1 at the first instant it ends (band end
+    or sale); running sums over the instants give the counts, with no unit-by-month
+    pairing. Rows exist for every center, month end and band, 0 included.
+    """
+    n = len(month_starts(first, last))
+    units = distinct_by_key(
+        inventory_items.select("id", F.col("product_distribution_center_id").alias("center_id"),
+                               "created_at", "sold_at"), "id")
+    created, sold = F.col("created_at"), F.col("sold_at")
+    spans = []
+    for label, lo, hi in AGE_BANDS:
+        start = created + F.expr(f"INTERVAL {lo} DAYS")
+        band_end = created + F.expr(f"INTERVAL {hi} DAYS") if hi is not None else F.lit(None)
+        end = F.when(sold.isNull(), band_end).when(band_end.isNull(), sold).otherwise(F.least(sold, band_end))
+        spans.append(F.struct(F.lit(label).alias("band"), start.alias("start"), end.alias("end")))
+    spans_col = F.explode(F.array(*spans)).alias("s")
+    bands = (units.select("center_id", spans_col)
+             .select("center_id", F.col("s.band").alias("band"), F.col("s.start").alias("start"),
+                     F.col("s.end").alias("end"))
+             .where(F.col("end").isNull() | (F.col("end") > F.col("start"))))
+    events = bands.select("center_id", "band", F.explode(F.array(
+        F.struct(_first_instant_at_or_after(F.col("start"), first).alias("slot"), F.lit(1).alias("delta")),
+        F.struct(_first_instant_at_or_after(F.col("end"), first).alias("slot"), F.lit(-1).alias("delta"))))
+        .alias("e"))
+    changes = (events.where(F.col("e.slot").isNotNull() & (F.col("e.slot") < n))
+               .select("center_id", "band", F.greatest(F.col("e.slot"), F.lit(0)).alias("slot"),
+                       F.col("e.delta").alias("delta"))
+               .groupBy("center_id", "band", "slot").agg(F.sum("delta").alias("delta")))
+    labels = F.array(*[F.lit(label) for label, _, _ in AGE_BANDS])
+    grid = (units.select("center_id").distinct()
+            .select("center_id", F.explode(labels).alias("band"))
+            .select("center_id", "band", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("slot")))
+    running = Window.partitionBy("center_id", "band").orderBy("slot").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    level = (grid.join(changes, [grid["center_id"].eqNullSafe(changes["center_id"]),
+                                 grid["band"] == changes["band"], grid["slot"] == changes["slot"]], "left")
+             .select(grid["center_id"], grid["band"], grid["slot"],
+                     F.coalesce(changes["delta"], F.lit(0)).alias("delta"))
+             .withColumn("units", F.sum("delta").over(running).cast("long")))
+    month_end = F.date_sub(F.add_months(F.lit(first), F.col("slot")), 1)
+    return level.select(F.col("center_id").cast("int").alias("center_id"), month_end.alias("month_end"),
+                        F.col("band").alias("age_band"), "units")
+
+
 # ---- jobs over a table folder --------------------------------------------------------
 
 def sell_through_by_product_at(spark: SparkSession, root: str) -> DataFrame:
@@ -104,6 +166,10 @@ def center_stock_levels_at(spark: SparkSession, root: str) -> DataFrame:
     return center_stock_levels(read_table(spark, root, "inventory_items"))
 
 
+def stock_aging_by_center_at(spark: SparkSession, root: str) -> DataFrame:
+    return stock_aging_by_center(read_table(spark, root, "inventory_items"))
+
+
 # ---- expected-result SQL (DuckDB) ----------------------------------------------------------
 
 SELL_THROUGH_BY_PRODUCT_SQL = """
@@ -136,3 +202,20 @@ SELECT c.center_id, CAST(t.instant - INTERVAL 1 DAY AS DATE) AS month_end,
          AS units_in_stock
 FROM c, t
 """
+
+STOCK_AGING_BY_CENTER_SQL = """
+WITH u AS (SELECT DISTINCT id, product_distribution_center_id AS center_id, created_at, sold_at
+           FROM inventory_items),
+t AS (SELECT CAST(m AS TIMESTAMP) AS instant
+      FROM generate_series(DATE '2022-02-01', DATE '2026-01-01', INTERVAL 1 MONTH) g(m)),
+b AS (SELECT * FROM (VALUES ('0-30', 0, 31), ('31-90', 31, 91), ('91-180', 91, 181), ('181+', 181, NULL))
+      v(age_band, lo, hi)),
+c AS (SELECT DISTINCT center_id FROM u),
+grid AS (SELECT c.center_id, t.instant, b.age_band, b.lo, b.hi FROM c, t, b)
+SELECT g.center_id, CAST(g.instant - INTERVAL 1 DAY AS DATE) AS month_end, g.age_band,
+       (SELECT COUNT(*) FROM u WHERE u.center_id IS NOT DISTINCT FROM g.center_id
+          AND u.created_at <= g.instant AND (u.sold_at IS NULL OR u.sold_at > g.instant)
+          AND u.created_at + to_days(g.lo) <= g.instant
+          AND (g.hi IS NULL OR g.instant < u.created_at + to_days(g.hi))) AS units
+FROM grid g
+"""

@@ -155,3 +155,24 @@ def test_sample_is_repeatable_and_sized(spark):
     other = sorted(tuple(r) for r in sample_order_items(items, 0.01, seed=4).collect())
     assert first == again and first != other
     assert abs(len(first) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
+
+
+def test_stock_aging_band_edges(spark):
+    from orderlake.plans.stock import AGE_BANDS, stock_aging_by_center
+
+    instant = dt.datetime(2023, 3, 1)
+    day = dt.timedelta(days=1)
+    # Made-up stock units sitting exactly on band edges at the 2023-03-01 instant.
+    units = [(1, 1, instant - 31 * day, None), (2, 1, instant - 31 * day + dt.timedelta(seconds=1), None),
+             (3, 1, instant - 181 * day, None), (4, 1, instant - 5 * day, instant),
+             (5, 1, instant, None), (6, 2, instant - 90 * day, instant + day)]
+    df = spark.createDataFrame(units, "id long, product_distribution_center_id int, "
+                                      "created_at timestamp_ntz, sold_at timestamp_ntz")
+    got = {(r.center_id, r.age_band): r.units for r in stock_aging_by_center(df).collect()
+           if r.month_end == dt.date(2023, 2, 28)}
+    for center in (1, 2):
+        for label, lo, hi in AGE_BANDS:
+            want = sum(1 for _, c, cr, so in units
+                       if c == center and cr <= instant and (so is None or so > instant)
+                       and cr + lo * day <= instant and (hi is None or instant < cr + hi * day))
+            assert got[(center, label)] == want, (center, label)

@@ -35,6 +35,7 @@ CASES = [
     (stock.sell_through_by_product_at, stock.SELL_THROUGH_BY_PRODUCT_SQL),
     (stock.days_in_stock_by_center_at, stock.DAYS_IN_STOCK_BY_CENTER_SQL),
     (stock.center_stock_levels_at, stock.CENTER_STOCK_LEVELS_SQL),
+    (stock.stock_aging_by_center_at, stock.STOCK_AGING_BY_CENTER_SQL),
     (quality.duplicate_key_report_at, quality.DUPLICATE_KEY_REPORT_SQL),
     (quality.referential_integrity_report_at, quality.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (quality.orphan_order_items_at, quality.ORPHAN_ORDER_ITEMS_SQL),
