@@ -49,6 +49,7 @@ CASES = [
     (delivered.delivered_file_profile_at, delivered.DELIVERED_FILE_PROFILE_SQL),
     (delivered.csv_header_conformance_at, delivered.CSV_HEADER_CONFORMANCE_SQL),
     (delivered.csv_scan_typed_at, delivered.CSV_SCAN_TYPED_SQL),
+    (delivered.csv_scan_inferred_at, delivered.CSV_SCAN_INFERRED_SQL),
     (delivered.order_item_lines_quarantine_at, delivered.ORDER_ITEM_LINES_QUARANTINE_SQL),
     (tables.load_table_set_at, tables.LOAD_TABLE_SET_SQL),
     (loads.row_cap_at, loads.ROW_CAP_SQL),
