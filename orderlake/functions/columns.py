@@ -36,9 +36,18 @@ def month_start(ts: str | Column) -> Column:
     return F.trunc(F.to_date(col_(ts)), "month")
 
 
+def wall_seconds(ts: str | Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a wall-clock time, with no time zone involved:
+    days since the epoch plus the clock fields, so daylight-saving shifts of the
+    session zone never enter."""
+    t = col_(ts)
+    return (F.unix_date(F.to_date(t)).cast("double") * 86400.0 + F.hour(t) * 3600.0
+            + F.minute(t) * 60.0 + F.extract(F.lit("SECOND"), t).cast("double"))
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Seconds from ``start`` to ``end`` as a double, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", col_(start), col_(end)) / F.lit(1e6)
+    """Wall-clock seconds from ``start`` to ``end`` as a double."""
+    return wall_seconds(end) - wall_seconds(start)
 
 
 def canonical_status(status: str | Column) -> Column:
