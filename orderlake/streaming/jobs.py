@@ -24,12 +24,12 @@ late) use the first pattern, since a watermark drops rows that arrive out of ord
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderlake.functions.columns import cents
+from orderlake.functions.columns import cents, wall_seconds
 from orderlake.plans.reports import catalog_multiplicity, most_sold_products
 
 PARTIAL_COLUMN = "batch_id"
@@ -164,9 +164,15 @@ def first_arrivals(stream: DataFrame, lateness: str = "31 days") -> DataFrame:
 
 
 def with_event_time(stream: DataFrame, column: str = "created_at") -> DataFrame:
-    """Watermarks need a zoned timestamp: the wall time of ``column`` read in the
-    session zone (the jobs run in UTC)."""
-    return stream.withColumn("event_time", F.col(column).cast("timestamp"))
+    """Watermarks need a zoned timestamp: the instant whose UTC wall time equals the
+    wall time of ``column``, so hours and lateness never depend on the session zone."""
+    return stream.withColumn("event_time", F.timestamp_seconds(wall_seconds(column)))
+
+
+def wall_time_of(instant) -> Column:
+    """The UTC wall time of an instant, as a timestamp without zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
 
 
 def first_exports(rows: DataFrame) -> DataFrame:
@@ -224,8 +230,8 @@ def hourly_units(stream: DataFrame, inventory_items: DataFrame, allowance: str =
     located = arrivals.join(centers, F.col("inventory_item_id") == F.col("stock_id"), "left")
     return (located.groupBy(F.window("event_time", "1 hour").alias("hour"), "center_id")
             .agg(F.count(F.lit(1)).alias("units"))
-            .select("center_id", F.col("hour.start").cast("timestamp_ntz").alias("hour_start"),
-                    F.col("hour.end").cast("timestamp_ntz").alias("hour_end"), "units"))
+            .select("center_id", wall_time_of(F.col("hour.start")).alias("hour_start"),
+                    wall_time_of(F.col("hour.end")).alias("hour_end"), "units"))
 
 
 def start_hourly_units_stream(stream: DataFrame, inventory_items: DataFrame, sink: str,

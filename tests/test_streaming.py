@@ -140,3 +140,19 @@ def test_copy_survives_a_stop_and_restart(spark):
     ok, msg = same_rows(got, all_rows(spark, batches).collect())
     assert ok, msg
     assert spark.read.parquet(f"{base}/copy").where(F.col("id") == 0).count() == 2
+
+
+def test_hourly_units_do_not_depend_on_the_session_zone(spark):
+    inventory, _, _ = dims(spark)
+    results = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            base, stream = setup(spark, LATE_BATCHES)
+            run(jobs.start_hourly_units_stream(stream, inventory, f"{base}/h", f"{base}/h_ck", "2 days",
+                                               {"availableNow": True}))
+            results.append(sorted((tuple(r) for r in spark.read.parquet(f"{base}/h").collect()), key=repr))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1]
+    assert (1, t(0, 1), t(0, 2), 1) in results[1]
