@@ -1,0 +1,144 @@
+"""Clean or not: two classifiers that see different sides of a document and teach each other.
+
+One view is the text's words, the other the document's metadata and layout (source, language,
+length, and how much of it is upper case, punctuation, digits, and line breaks). Both are logistic
+regressions on the labelled documents. In every round each view labels the unlabelled documents it
+is sure of, and the other one learns from those labels too. At the end a small logistic regression
+on labelled documents that neither view learned from weighs and calibrates the two scores, and every
+document of the table is scored.
+
+Only learning uses a bounded number of documents (``MAX_LABELLED``, ``MAX_UNLABELLED``); they are
+chosen by a hash of doc_id and their features are written once to the shared working folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlake.session import work_folder
+from orderlake.sources.tables import read_table
+
+MAX_LABELLED = 30_000
+MAX_UNLABELLED = 15_000
+ROUNDS = 2
+SURE = 0.98
+WORD_FEATURES = 1 << 17
+CLEAN_FROM = 0.5
+
+
+def _share(text: Column, pattern: str) -> Column:
+    """Share of the text's characters that match."""
+    return 1 - F.length(F.regexp_replace(text, pattern, "")) / F.greatest(F.length(text), F.lit(1))
+
+
+def with_views(documents: DataFrame) -> DataFrame:
+    """``documents`` with the feature vectors ``_words`` and ``_page``. NULL texts count as empty and
+    other NULLs as a value of their own."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    known = set(documents.columns)
+    name = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_{c}") if c in known else F.lit("").alias(f"_{c}")
+            for c in ("source", "lang")]
+    lines = F.size(F.split(text, "\n"))
+    prepared = documents.select(
+        "*", *name, F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+").alias("_tokens"),
+        F.log1p(F.length(text)).alias("_length"), F.log1p(F.length(text) / lines).alias("_line_length"),
+        (10 * _share(text, r"\p{Lu}+")).alias("_upper"), (10 * _share(text, r"[^\p{L}\p{M}\p{N}\s.,;:']+")).alias("_marks"),
+        (10 * _share(text, r"\p{N}+")).alias("_digits"))
+    page = ["_source", "_lang", "_length", "_line_length", "_upper", "_marks", "_digits"]
+    hashed = FeatureHasher(numFeatures=1 << 12, inputCols=page, outputCol="_page").transform(prepared)
+    words = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="_tokens", outputCol="_words").transform(hashed)
+    return words.drop("_tokens", *page)
+
+
+def _classifier(features: str, penalty: float) -> LogisticRegression:
+    return LogisticRegression(featuresCol=features, labelCol="label", regParam=penalty, maxIter=40, standardization=False,
+                              rawPredictionCol=f"{features}_raw", probabilityCol=f"{features}_p", predictionCol=f"{features}_y")
+
+
+def _odds(frame: DataFrame, models: dict[str, LogisticRegressionModel]) -> DataFrame:
+    """``frame`` with each view's log-odds of being clean in place of its features."""
+    for features, model in models.items():
+        frame = model.transform(frame).withColumn(f"{features}_odds", vector_to_array(f"{features}_raw")[1]).drop(
+            features, f"{features}_raw", f"{features}_p", f"{features}_y")
+    return frame
+
+
+class QualityModel:
+    """Both views' classifiers and the regression that joins them."""
+
+    def __init__(self, views: dict[str, LogisticRegressionModel], joint: LogisticRegressionModel):
+        self.views, self.joint = views, joint
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """``documents`` with ``clean_score``, the probability of being clean."""
+        weights, start = self.joint.coefficients.toArray(), float(self.joint.intercept)
+        odds = F.lit(start)
+        for view, weight in zip(self.views, weights):
+            odds = odds + float(weight) * F.col(f"{view}_odds")
+        scored = _odds(with_views(documents), self.views)
+        return scored.withColumn("clean_score", 1 / (1 + F.exp(-odds))).drop(*(f"{v}_odds" for v in self.views))
+
+
+def train_quality(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS, sure: float = SURE,
+                  max_labelled: int = MAX_LABELLED, max_unlabelled: int = MAX_UNLABELLED) -> QualityModel | None:
+    """Learn from ``labels`` (doc_id, quality, toxic): clean means quality 1 and not toxic.
+
+    Rows without a quality or a doc_id teach nothing, a NULL toxic counts as not toxic, and of several
+    labels for a document the worst holds. Returns None if the labels do not show both kinds.
+    """
+    spark = documents.sparkSession
+    label = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)).cast("double")
+    marks = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.min(label).alias("label")))
+    n_labelled, n_all = marks.count(), documents.count()
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
+    picked = marks.where(draw < max_labelled / max(n_labelled, 1))
+    share = max_unlabelled / max(n_all - n_labelled, 1)
+    plain = documents.select("doc_id", *(c for c in ("text", "source", "lang") if c in documents.columns))
+    # At most max_labelled small rows, so the texts stay where they are.
+    pool = plain.join(F.broadcast(picked.withColumn("picked", F.lit(True))), "doc_id", "left").where(
+        F.col("picked") | (draw < share))
+    folder = work_folder(spark, "quality-features")
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5))
+    with_views(pool).select("doc_id", "label", part.alias("part"), "_words", "_page").write.parquet(folder)
+    pool = spark.read.parquet(folder)
+    own = pool.where(F.col("label").isNotNull() & (F.col("part") > 0)).select("label", "_words", "_page").persist()
+    if own.select("label").distinct().count() < 2:
+        return None
+    unknown = pool.where(F.col("label").isNull()).select("_words", "_page").persist()
+    penalties = {"_words": 1e-4, "_page": 1e-4}
+    taught = {view: own for view in penalties}
+    views = {view: _classifier(view, p).fit(own) for view, p in penalties.items()}
+    for _ in range(rounds):
+        for view, other in (("_words", "_page"), ("_page", "_words")):
+            clean = vector_to_array(F.col(f"{other}_p"))[1]
+            guessed = views[other].transform(unknown).where((clean > sure) | (clean < 1 - sure))
+            taught[view] = own.unionByName(guessed.select((clean > 0.5).cast("double").alias("label"), "_words", "_page"))
+        views = {view: _classifier(view, p).fit(taught[view]) for view, p in penalties.items()}
+    apart = pool.where(F.col("label").isNotNull() & (F.col("part") == 0))
+    odds = VectorAssembler(inputCols=[f"{v}_odds" for v in views], outputCol="odds").transform(_odds(apart, views))
+    joint = LogisticRegression(featuresCol="odds", labelCol="label", regParam=1e-3).fit(odds)
+    own.unpersist()
+    unknown.unpersist()
+    return QualityModel(views, joint)
+
+
+def document_quality(documents: DataFrame, labels: DataFrame, clean_from: float = CLEAN_FROM) -> DataFrame:
+    """``documents`` with ``clean_score`` and ``clean`` (score from ``clean_from`` on).
+
+    Without labels of both kinds nothing can be told apart: every document then counts as clean, with
+    a NULL score. Other columns and repeated rows pass unchanged.
+    """
+    model = train_quality(documents, labels)
+    scored = model.score(documents) if model else documents.withColumn("clean_score", F.lit(None).cast("double"))
+    return scored.withColumn("clean", F.coalesce(F.col("clean_score") >= clean_from, F.lit(True)))
+
+
+def document_quality_at(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of the whole documents table, learned from the labels table."""
+    scored = document_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return scored.select("doc_id", "clean_score", "clean")
