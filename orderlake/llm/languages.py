@@ -131,14 +131,15 @@ def learn_filters(labelled: DataFrame, slots: int = SLOTS, hashes: int = HASHES,
     return LanguageFilters(languages, bits, hashes)
 
 
-def with_language(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """``documents`` with ``lang_pred`` and ``score``, from nothing but the text.
+def with_language(documents: DataFrame, filters: LanguageFilters, language: str = "lang_pred",
+                  score: str = "score") -> DataFrame:
+    """``documents`` with the columns ``language`` and ``score``, from nothing but the text.
 
     A NULL text or one without a letter is ``und`` with score 0; otherwise the language knowing the
     largest share of the trigrams is named, the first by name on a tie, with that share as score.
     Other columns and repeated rows pass unchanged; columns of these two names are replaced.
     """
-    kept = documents.drop("lang_pred", "score")
+    kept = documents.drop(language, score)
     at = kept.columns.index("text")
     shared = documents.sparkSession.sparkContext.broadcast((filters.languages, filters.bits, filters.hashes))
 
@@ -154,9 +155,9 @@ def with_language(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
                 scores = np.where(total > 0, found[np.arange(b - a), best], 0.0)
                 part = batch.slice(a, b - a)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(scores)],
-                                                 [*part.schema.names, "lang_pred", "score"])
+                                                 [*part.schema.names, language, score])
 
-    schema = T.StructType([*kept.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*kept.schema.fields, T.StructField(language, T.StringType()), T.StructField(score, T.DoubleType())])
     return kept.mapInArrow(decide, schema)
 
 

@@ -73,14 +73,14 @@ class QualityModel:
     def __init__(self, views: dict[str, LogisticRegressionModel], joint: LogisticRegressionModel):
         self.views, self.joint = views, joint
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """``documents`` with ``clean_score``, the probability of being clean."""
+    def score(self, documents: DataFrame, score: str = "clean_score") -> DataFrame:
+        """``documents`` with the probability of being clean as column ``score``."""
         weights, start = self.joint.coefficients.toArray(), float(self.joint.intercept)
         odds = F.lit(start)
         for view, weight in zip(self.views, weights):
             odds = odds + float(weight) * F.col(f"{view}_odds")
         scored = _odds(with_views(documents), self.views)
-        return scored.withColumn("clean_score", 1 / (1 + F.exp(-odds))).drop(*(f"{v}_odds" for v in self.views))
+        return scored.withColumn(score, 1 / (1 + F.exp(-odds))).drop(*(f"{v}_odds" for v in self.views))
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS, sure: float = SURE,
@@ -127,15 +127,16 @@ def train_quality(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS,
     return QualityModel(views, joint)
 
 
-def document_quality(documents: DataFrame, labels: DataFrame, clean_from: float = CLEAN_FROM) -> DataFrame:
-    """``documents`` with ``clean_score`` and ``clean`` (score from ``clean_from`` on).
+def document_quality(documents: DataFrame, labels: DataFrame, clean_from: float = CLEAN_FROM,
+                     score: str = "clean_score", clean: str = "clean") -> DataFrame:
+    """``documents`` with the columns ``score`` and ``clean`` (a score from ``clean_from`` on).
 
     Without labels of both kinds nothing can be told apart: every document then counts as clean, with
     a NULL score. Other columns and repeated rows pass unchanged.
     """
     model = train_quality(documents, labels)
-    scored = model.score(documents) if model else documents.withColumn("clean_score", F.lit(None).cast("double"))
-    return scored.withColumn("clean", F.coalesce(F.col("clean_score") >= clean_from, F.lit(True)))
+    scored = model.score(documents, score) if model else documents.withColumn(score, F.lit(None).cast("double"))
+    return scored.withColumn(clean, F.coalesce(F.col(score) >= clean_from, F.lit(True)))
 
 
 def document_quality_at(spark: SparkSession, root: str) -> DataFrame:
