@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.byte_bpe import decode_ids, encode_texts
 from orderlake.llm.decontamination import benchmark_overlaps
 from orderlake.llm.languages import UNKNOWN, learn_filters, with_language
-from orderlake.llm.quality import document_quality
+from orderlake.llm.text_quality import document_quality
 from orderlake.llm.similar_texts import similar_texts
 from orderlake.session import work_folder
 from orderlake.sources.tables import read_table
