@@ -4,6 +4,10 @@ A tokenizer that drops white space never forms a token across it, so a text can
 white space, however long it is, and its ids are those of its words in order. Words repeat
 far more than texts do: each worker keeps the words it has seen (a bounded number, then it
 starts afresh) and only hands new ones to the library.
+
+Most new words are plain letters, perhaps with a mark behind. Where the tokenizer reads these as
+lower-case letters and a mark, its model is asked directly, which is much faster than the whole
+library; a few sample words tell whether it does.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import pyarrow.compute as pc
 from orderlake.llm.ragged import offsets_of, take_rows
 
 MAX_KEPT_WORDS = 400_000
+MARKS = ".,;:!?"
 
 
 class WordEncoder:
@@ -35,12 +40,42 @@ class WordEncoder:
             parts.extend(ids)
         if whole[0] != parts:
             raise ValueError(f"{path} keeps white space: its texts cannot be cut there")
+        samples = ["Probe", "sample,", "WORDS!!", "a.", "unlikelyword?!"]
+        self._plain = True
+        self._plain = self._encode_new(samples) == self._encode(samples)
+        self._forget()
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
 
+    def _encode_stems(self, stems: list[str]) -> list[list[int]]:
+        """Ids of distinct stems: plain letters by the model, anything else by the whole library."""
+        model, ids = self._tokenizer.model, {}
+        for stem in stems:
+            if stem.isascii() and stem.isalpha():
+                ids[stem] = [token.id for token in model.tokenize(stem)]
+        rest = [s for s in stems if s not in ids]
+        ids.update(zip(rest, self._encode(rest)))
+        return [ids[s] for s in stems]
+
+    def _encode_new(self, words: list[str]) -> list[list[int]]:
+        """Ids of new words, put together from those of their stems and of the marks behind."""
+        if not self._plain:
+            return self._encode(words)
+        parts = []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if not stem or not stem[-1].isalpha():
+                stem = word
+            parts.append((stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem):]))
+        known = self._stems
+        new = list({part for pair in parts for part in pair}.difference(known))
+        known.update(zip(new, self._encode_stems(new)))
+        return [known[stem] + known[marks] for stem, marks in parts]
+
     def _forget(self) -> None:
         self._slots: dict[str, int] = {}
+        self._stems: dict[str, list[int]] = {}
         self._ids = np.empty(0, np.uint32)
         self._lengths = np.empty(0, np.int64)
         self._starts = np.empty(0, np.int64)
@@ -57,7 +92,7 @@ class WordEncoder:
         new = [w for w in words if w not in slots]
         if new:
             slots.update(zip(new, range(len(slots), len(slots) + len(new))))
-            ids = self._encode(new)
+            ids = self._encode_new(new)
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             flat = np.fromiter((i for row in ids for i in row), np.uint32, int(lengths.sum()))
             self._starts = np.concatenate([self._starts, len(self._ids) + offsets_of(lengths)[:-1]])
