@@ -63,8 +63,8 @@ def canonical_status(status: str | Column) -> Column:
 
 
 def strip_space(text: str | Column) -> Column:
-    """Text without surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_(text), r"^\s+|\s+$", "")
+    """Text without surrounding white space (spaces, no-break spaces, tabs, line breaks)."""
+    return F.regexp_replace(col_(text), r"(?U)^\s+|\s+$", "")
 
 
 def email_key(email: str | Column) -> Column:

@@ -8,7 +8,7 @@ most-sold report and vanish from the order summary, and centers sharing a name m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import count_rows
@@ -38,6 +38,11 @@ TABLE_LINKS = (
 )
 
 
+def _total(values: Column) -> Column:
+    """The sum as a whole number, 0 where there is nothing to add."""
+    return F.coalesce(F.sum(values), F.lit(0)).cast("long")
+
+
 def key_profile(df: DataFrame, key: str, label: str) -> DataFrame:
     """rows, distinct keys, repeated keys, exact repeats and conflicting keys of one key.
 
@@ -48,13 +53,11 @@ def key_profile(df: DataFrame, key: str, label: str) -> DataFrame:
     per_key = distinct_rows.groupBy(key).agg(
         F.sum("_copies").alias("_rows"), count_rows().alias("_versions"))
     return per_key.agg(
-        F.sum("_rows").cast("long").alias("rows"),
+        _total(F.col("_rows")).alias("rows"),
         F.count(F.col(key)).alias("distinct_keys"),
-        F.sum(F.when(F.col(key).isNotNull() & (F.col("_rows") > 1), 1).otherwise(0)).cast("long")
-        .alias("repeated_keys"),
-        (F.sum("_rows") - F.sum("_versions")).cast("long").alias("exact_repeats"),
-        F.sum(F.when(F.col(key).isNotNull() & (F.col("_versions") > 1), 1).otherwise(0)).cast("long")
-        .alias("conflicting_keys"),
+        _total(F.when(F.col(key).isNotNull() & (F.col("_rows") > 1), 1)).alias("repeated_keys"),
+        _total(F.col("_rows") - F.col("_versions")).alias("exact_repeats"),
+        _total(F.when(F.col(key).isNotNull() & (F.col("_versions") > 1), 1)).alias("conflicting_keys"),
     ).select(F.lit(label).alias("key_column"), "*")
 
 
@@ -78,7 +81,7 @@ def link_profile(child: DataFrame, child_col: str, parent: DataFrame, parent_col
         F.coalesce(F.sum(F.when(F.col("_ref").isNull(), F.col("_n"))), F.lit(0)).cast("long")
         .alias("null_refs"),
         F.coalesce(F.sum(F.when(dangling, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_refs"),
-        F.sum(F.when(dangling, 1).otherwise(0)).cast("long").alias("orphan_values"),
+        _total(F.when(dangling, 1)).alias("orphan_values"),
     ).select(F.lit(label).alias("link"), "*")
 
 

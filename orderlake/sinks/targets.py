@@ -7,8 +7,10 @@ keeps each table as Parquet in a shared folder, for lakes and for local runs.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +37,21 @@ def _check_lengths(df: DataFrame, max_lengths: dict[str, int] | None) -> DataFra
     return df.select(*checked)
 
 
+# SQLSTATE values by which databases report an unknown table: the standard's, then those of
+# PostgreSQL, Db2, Derby and SQL Server.
+NO_SUCH_TABLE = frozenset({"42S02", "42P01", "42704", "42X05", "S0002"})
+
+
+def sql_states(error: Exception) -> set[str]:
+    """SQLSTATE values of the database errors behind an error raised by Spark."""
+    cause, states = getattr(error, "java_exception", None) or getattr(error, "_origin", None), set()
+    while cause is not None:
+        with suppress(Py4JError):  # only database errors have a state
+            states.add(cause.getSQLState())
+        cause = cause.getCause()
+    return states
+
+
 class Target:
     """A place that stores named tables."""
 
@@ -53,7 +70,7 @@ class Target:
         """Create an empty table with ``schema`` unless it exists; True if created."""
         if self.exists(spark, table):
             return False
-        self.write(spark.createDataFrame([], schema), table, "overwrite", max_lengths)
+        self.write(spark.createDataFrame([], schema), table, "errorifexists", max_lengths)
         return True
 
 
@@ -129,8 +146,12 @@ class JdbcTarget(Target):
         return spark.read.format("jdbc").options(**self._options(table)).load()
 
     def exists(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table is there. Any failure but "no such table" is raised, so that a
+        timeout or a missing grant is never taken for an absent table."""
         try:
             self.read(spark, table).schema
             return True
-        except Exception:
-            return False
+        except Exception as error:
+            if sql_states(error) & NO_SUCH_TABLE:
+                return False
+            raise

@@ -101,8 +101,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by name and cast them; absent columns are NULL.
 
-    Integer columns go through double first, so "3.0" loads as 3 and "3.7" as 3
-    (truncated toward zero). A value that does not convert is NULL.
+    Whole numbers load exactly; a fraction in an integer column is cut off, so "3.0" and
+    "3.7" load as 3. A value that does not convert, or does not fit the type, is NULL.
     """
     present = set(df.columns)
     cols = []
@@ -116,7 +116,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
             continue
         c = F.when(c != EMPTY_MARK, c)
         if f.dataType.typeName() in ("integer", "long", "short", "byte"):
-            cols.append(c.try_cast("double").cast(f.dataType).alias(f.name))
+            truncated = c.try_cast("decimal(38,10)").try_cast(f.dataType)
+            cols.append(F.coalesce(c.try_cast(f.dataType), truncated).alias(f.name))
         else:
             cols.append(c.try_cast(f.dataType).alias(f.name))
     return df.select(*cols)

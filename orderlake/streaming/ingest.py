@@ -32,7 +32,9 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The lines of text files with file name and 1-based line number."""
     text = spark.read.text(paths)
     numbered = with_file_positions(text, "_path", "_pos")
-    return numbered.select(F.regexp_extract("_path", r"([^/]*)$", 1).alias("file_name"),
+    # Paths come encoded as in URLs, except that a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.regexp_extract("_path", r"([^/]*)$", 1), F.lit("+"), F.lit("%2B")))
+    return numbered.select(name.alias("file_name"),
                            (F.col("_pos") + 1).cast("int").alias("line_no"),
                            F.col("value").alias("line"))
 
