@@ -24,6 +24,7 @@ from orderlake.sources.tables import read_table
 
 MAX_LABELLED = 30_000
 MAX_UNLABELLED = 15_000
+LEARNING_TASKS = 8
 ROUNDS = 2
 SURE = 0.98
 WORD_FEATURES = 1 << 17
@@ -105,7 +106,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS,
     folder = work_folder(spark, "quality-features")
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5))
     with_views(pool).select("doc_id", "label", part.alias("part"), "_words", "_page").write.parquet(folder)
-    pool = spark.read.parquet(folder)
+    pool = spark.read.parquet(folder).coalesce(LEARNING_TASKS)  # bounded, and read in every iteration
     own = pool.where(F.col("label").isNotNull() & (F.col("part") > 0)).select("label", "_words", "_page").persist()
     if own.select("label").distinct().count() < 2:
         return None
