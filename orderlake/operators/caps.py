@@ -1,71 +1,58 @@
-"""Stored order: row positions within files, and caps on the first n rows.
+"""Stored order: caps on the first n rows, and row positions within files.
 
 ``DataFrame.limit`` promises no particular rows once a scan is split across tasks.
-Here "first" means files in path order, and rows in file order within a file. Each row
-gets its position from file metadata: the file path, the start of the split it was
-read from, and its index inside that split. One small aggregate counts the rows per
-split and turns the counts into starting offsets; every row is then kept or dropped,
-or numbered, locally. No global sort and no single-task shuffle of the data is needed,
-so a cap on a 100 TB input costs one extra metadata pass, not a sort.
+Here "first" means files in path order, and rows in file order within a file. A cap
+looks at files in that order only until they hold n rows; the scan then opens those
+files and no others, since Spark prunes files by their path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _FILE = "_cap_file"
-_BLOCK = "_cap_block"
+_SPLIT = "_cap_split"
 _SEQ = "_cap_seq"
-
-# Split tables of at most this many rows are broadcast to the scan as a lookup table.
-# The bound is known before running anything: a scan has at most (partitions + files)
-# splits, and a cap keeps only splits that start before it, at most n of them.
-BROADCAST_SPLIT_LIMIT = 200_000
+_POSITION = "_cap_position"
 
 
-def _supports_row_index(df: DataFrame) -> bool:
-    """Whether the scan's file metadata carries a row index (Parquet does, CSV not)."""
-    metadata = df.select("_metadata").schema.fields[0].dataType
-    return "row_index" in metadata.fieldNames()
+def _path() -> Column:
+    return F.col("_metadata.file_path")
 
 
-def with_scan_position(df: DataFrame) -> DataFrame:
-    """Add the file, split start and in-split sequence of every row of a file scan.
-
-    Parquet gives an exact row index; other formats fall back to
-    ``monotonically_increasing_id``, which grows with the row order within a task, and
-    one split is always read by one task from start to end.
-    """
-    seq = F.col("_metadata.row_index") if _supports_row_index(df) else F.monotonically_increasing_id()
-    return (df.withColumn(_FILE, F.col("_metadata.file_path"))
-              .withColumn(_BLOCK, F.col("_metadata.file_block_start"))
-              .withColumn(_SEQ, seq))
+def has_row_index(df: DataFrame) -> bool:
+    """Whether the scan's file metadata carries a row index (Parquet does, text does not)."""
+    return "row_index" in df.select("_metadata").schema.fields[0].dataType.fieldNames()
 
 
-def _split_offsets(positioned: DataFrame) -> DataFrame:
-    """One row per split: its first sequence number, rows before it in its file, and rows
-    before it overall (files in path order)."""
-    splits = (positioned.groupBy(_FILE, _BLOCK)
-              .agg(F.count(F.lit(1)).alias("_rows"), F.min(_SEQ).alias("_first")))
-    in_file = Window.partitionBy(_FILE).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    overall = Window.orderBy(_FILE, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    return (splits
-            .withColumn("_file_start", F.coalesce(F.sum("_rows").over(in_file), F.lit(0)))
-            .withColumn("_start", F.coalesce(F.sum("_rows").over(overall), F.lit(0))))
+def _files(df: DataFrame) -> list[str]:
+    """The scan's files in path order, spelled as in its file metadata (local ones with one slash)."""
+    return sorted(re.sub(r"^file:/+", "file:/", name) for name in df.inputFiles())
 
 
-def _split_bound(df: DataFrame) -> int:
-    """An upper bound on the splits of a file scan, known from planning alone.
+def _last_file(df: DataFrame, n: int) -> tuple[str, int] | None:
+    """The file that holds row ``n`` and how many of its rows belong to the first ``n``.
 
-    A file is cut into full-size pieces and one last piece; a full-size piece fills a
-    scan partition alone, so there are at most (partitions + files) pieces.
+    Rows are counted in runs of 1, 2, 4, ... files; for Parquet that reads footers only.
+    None if there are fewer rows.
     """
-    return df.rdd.getNumPartitions() + len(df.inputFiles())
-
-
-def _lookup(offsets: DataFrame, bound: int) -> DataFrame:
-    return F.broadcast(offsets) if bound <= BROADCAST_SPLIT_LIMIT else offsets
+    files = _files(df)
+    if len(files) == 1:
+        return files[0], n
+    start, run = 0, 1
+    while start < len(files):
+        names = files[start:start + run]
+        counted = df.where(_path().between(names[0], names[-1])).groupBy(_path().alias("name")).count()
+        rows = {r["name"]: r["count"] for r in counted.collect()}  # one number per file looked at
+        for name in names:
+            if rows.get(name, 0) >= n:
+                return name, n
+            n -= rows.get(name, 0)
+        start, run = start + run, run * 2
+    return None
 
 
 def first_rows(df: DataFrame, n: int | None) -> DataFrame:
@@ -76,26 +63,32 @@ def first_rows(df: DataFrame, n: int | None) -> DataFrame:
     """
     if n is None:
         return df
-    if n <= 0:
-        return df.limit(0)
-    columns = df.columns
-    positioned = with_scan_position(df)
-    offsets = (_split_offsets(positioned).where(F.col("_start") < n)
-               .select(_FILE, _BLOCK, "_start", "_first"))
-    kept = (positioned.join(_lookup(offsets, min(n, _split_bound(df))), [_FILE, _BLOCK])
-            .where(F.col("_start") + F.col(_SEQ) - F.col("_first") < n))
-    return kept.select(*columns)
+    last = _last_file(df, n) if n > 0 else None
+    if last is None:
+        return df if n > 0 else df.limit(0)
+    name, rows = last
+    if has_row_index(df):
+        return df.where(_path() <= name).where((_path() < name) | (F.col("_metadata.row_index") < rows))
+    cut = with_file_positions(df.where(_path() == name), _FILE, _POSITION).where(F.col(_POSITION) < rows)
+    return df.where(_path() < name).unionByName(cut.drop(_FILE, _POSITION))
 
 
 def with_file_positions(df: DataFrame, file_col: str = "file_path",
                         position_col: str = "position") -> DataFrame:
     """Add each row's file and its 0-based position within that file (row order).
 
-    For text files the position of a line is its line number minus one.
+    For text files the position of a line is its line number minus one. Text has no row
+    index, so the rows of every split are counted first. One split is read by one task
+    from start to end, where ``monotonically_increasing_id`` grows with the row order.
+    The counts are broadcast: one small row per split, under 100 MB for 100 TB of text.
     """
     columns = df.columns
-    positioned = with_scan_position(df)
-    offsets = _split_offsets(positioned).select(_FILE, _BLOCK, "_file_start", "_first")
-    numbered = positioned.join(_lookup(offsets, _split_bound(df)), [_FILE, _BLOCK])
-    return numbered.select(*columns, F.col(_FILE).alias(file_col),
-                           (F.col("_file_start") + F.col(_SEQ) - F.col("_first")).alias(position_col))
+    if has_row_index(df):
+        return df.select(*columns, _path().alias(file_col), F.col("_metadata.row_index").alias(position_col))
+    placed = (df.withColumn(_FILE, _path()).withColumn(_SPLIT, F.col("_metadata.file_block_start"))
+              .withColumn(_SEQ, F.monotonically_increasing_id()))
+    earlier = Window.partitionBy(_FILE).orderBy(_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    splits = (placed.groupBy(_FILE, _SPLIT).agg(F.count(F.lit(1)).alias("_rows"), F.min(_SEQ).alias("_first"))
+              .select(_FILE, _SPLIT, (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")))
+    return placed.join(F.broadcast(splits), [_FILE, _SPLIT]).select(
+        *columns, F.col(_FILE).alias(file_col), (F.col(_SEQ) + F.col("_shift")).alias(position_col))

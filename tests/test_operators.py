@@ -8,10 +8,11 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.operators.caps import first_rows
 from orderlake.operators.history import latest_per_key
-from orderlake.operators.joins import left_join
+from orderlake.operators.joins import inner_join, left_join
 from orderlake.operators.quantiles import exact_percentiles
 from orderlake.plans.stock import center_stock_levels, month_starts
 
@@ -176,3 +177,40 @@ def test_stock_aging_band_edges(spark):
                        if c == center and cr <= instant and (so is None or so > instant)
                        and cr + lo * day <= instant and (hi is None or instant < cr + hi * day))
             assert got[(center, label)] == want, (center, label)
+
+
+def test_first_rows_open_only_the_files_they_keep(spark, tmp_path):
+    path = str(tmp_path / "ten files")
+    spark.range(0, 1000, 1, 10).write.parquet(path)
+    df = spark.read.parquet(path)
+    for n, files in ((60, 1), (100, 1), (101, 2), (350, 4), (1000, 10), (5000, 10)):
+        kept = first_rows(df, n)
+        assert [r.id for r in kept.orderBy("id").collect()] == list(range(min(n, 1000)))
+        run = kept._jdf.queryExecution().executedPlan()
+        kept._jdf.queryExecution().toRdd().count()
+        scans = run.collectLeaves()
+        assert sum(scans.apply(i).metrics().apply("numFiles").value() for i in range(scans.size())) == files
+
+
+def test_joins_to_a_grouped_table_split_hot_and_null_keys(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        n = F.col("id")
+        left = spark.range(0, 200_000, 1, 8).select(
+            F.when(n % 2 == 0, 7).when(n % 3 == 0, None).otherwise(n % 1000).alias("k"), n.alias("v"))
+        right = spark.range(0, 5000, 1, 4).groupBy((n % 1000).alias("rk")).agg(F.max("id").alias("x"))
+        for join in (left_join, inner_join):
+            joined = join(left, right, "k", "rk").groupBy(F.spark_partition_id().alias("task"), "k").count()
+            rows = joined.collect()
+            assert sum(r["count"] for r in rows if r.k == 7) == sum(i % 2 == 0 or (i % 3 > 0 and i % 1000 == 7) for i in range(200_000))
+            assert max(r["count"] for r in rows if r.k == 7) < 50_000
+            missing = [r["count"] for r in rows if r.k is None]
+            assert len(missing) > 1 if join is left_join else not missing
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
