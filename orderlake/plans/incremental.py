@@ -8,8 +8,9 @@ overwrite, so the cost of a merge follows the size of the delivery, not of the t
 * ``upsert_current_items``: a delivery of order-item exports merged into the
   current-state table by item id; the later export wins, so merging the same or an
   older delivery again changes nothing.
-* ``update_order_summary``: the delivery is appended to the stored order items (kept
-  in buckets of order id) and only the orders it touches are recomputed.
+* ``update_order_summary``: the delivery is added to the stored order items (kept
+  in buckets of order id) under its own name, and only the orders it touches are
+  recomputed. Running the same delivery again replaces its rows and adds nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from orderlake.plans.reports import order_summary
 from orderlake.session import checkpoint_root
 
 BUCKET = "bucket"
+DELIVERY = "delivery"
 DEFAULT_BUCKETS = 64
 
 
@@ -42,11 +44,16 @@ class BucketedTable:
         df = self.spark.read.parquet(self.path)
         if buckets is not None:
             df = df.where(F.col(BUCKET).isin(buckets))
-        return df.drop(BUCKET)
+        return df.drop(BUCKET, DELIVERY)
 
-    def append(self, df: DataFrame) -> None:
-        (df.withColumn(BUCKET, self.bucket_of()).write.mode("append")
-         .partitionBy(BUCKET).parquet(self.path))
+    def store_delivery(self, df: DataFrame, delivery: str) -> None:
+        """Add a delivery's rows, or replace them if a delivery of this name is stored already.
+
+        A table filled by deliveries takes all its rows this way, the first ones too.
+        """
+        (df.withColumn(BUCKET, self.bucket_of()).withColumn(DELIVERY, F.lit(delivery))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET, DELIVERY).parquet(self.path))
 
     def replace_buckets(self, df: DataFrame) -> None:
         """Replace exactly the buckets present in ``df``; the others stay untouched.
@@ -76,9 +83,9 @@ def upsert_current_items(target: BucketedTable, delivery: DataFrame) -> None:
 
 
 def update_order_summary(summary: BucketedTable, items: BucketedTable, delivery: DataFrame,
-                         inventory_items: DataFrame, products: DataFrame) -> None:
-    """Append the delivery to the stored items and recompute only the touched orders."""
-    items.append(delivery)
+                         name: str, inventory_items: DataFrame, products: DataFrame) -> None:
+    """Store the delivery under its ``name`` and recompute only the orders it touches."""
+    items.store_delivery(delivery, name)
     touched_orders = delivery.select("order_id").distinct()
     buckets = summary.touched_buckets(touched_orders, "order_id")
     if not buckets:
