@@ -1,13 +1,14 @@
 """Approximate aggregates: distinct buyers, daily active shoppers, price quantiles and
 best sellers, each in one pass with a stated error bound.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) at 1% relative
-  standard deviation: the stated 5% bound is five standard deviations, and small
-  counts are nearly exact because the sketch switches to linear counting.
+* Distinct counts have 1% relative standard deviation: the stated 5% bound is five
+  standard deviations, and small counts are nearly exact. Per day they use
+  ``approx_count_distinct``; per product ``hll_sketch_agg``, whose sketches stay small
+  for the many products with few buyers.
 * Quantiles use Spark's quantile summaries with rank error at most n / 1000, inside
   the stated 1% of n.
-* Best sellers use mergeable Misra-Gries summaries (``operators.sketches``): at most
-  2,000 counters per task, error at most N / 2,001.
+* Best sellers use Spark's frequent-items sketch (``approx_top_k``), of fixed size however
+  many products there are.
 """
 
 from __future__ import annotations
@@ -16,19 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import count_rows
-from orderlake.operators.sketches import heavy_hitters
+from orderlake.operators.joins import left_join
 from orderlake.plans.history import current_order_items
 from orderlake.plans.sales import catalog_attributes
 from orderlake.sources.tables import read_table
 
 DISTINCT_RSD = 0.01
+SKETCH_BITS = 13  # 2^13 registers: 0.9% relative standard deviation
 QUANTILE_ACCURACY = 1000
 
 
 def distinct_buyers_per_product(order_items: DataFrame) -> DataFrame:
     return order_items.groupBy("product_id").agg(
         count_rows().alias("rows"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("buyers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS))).cast("double").alias("buyers_estimate"))
 
 
 def daily_active_shoppers(order_items: DataFrame) -> DataFrame:
@@ -47,8 +49,7 @@ def daily_active_shoppers(order_items: DataFrame) -> DataFrame:
 def sale_price_quantiles(order_items: DataFrame, products: DataFrame) -> DataFrame:
     items = current_order_items(order_items, ["sale_price", "product_id"]).where(
         F.col("sale_price").isNotNull())
-    named = items.join(catalog_attributes(products).select("catalog_id", "category"),
-                       F.col("product_id") == F.col("catalog_id"), "left")
+    named = left_join(items, catalog_attributes(products).select("catalog_id", "category"), "product_id", "catalog_id")
     q = named.groupBy("category").agg(
         count_rows().alias("prices"),
         F.percentile_approx("sale_price", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("_q"))
@@ -57,12 +58,14 @@ def sale_price_quantiles(order_items: DataFrame, products: DataFrame) -> DataFra
 
 
 def top_selling_products(order_items: DataFrame, support: float = 0.0075,
-                         counters: int = 2000) -> DataFrame:
+                         counters: int = 10_000) -> DataFrame:
     """Products selling at least about ``support`` of all order-item rows, with estimated
-    units. With 2,000 counters every product at 1% or more is reported and none below
-    0.5%; estimates are within 0.05% of the row count."""
-    hits = heavy_hitters(order_items.select("product_id"), "product_id", support, counters)
-    return hits.select("product_id", F.col("estimate").alias("units_estimate"))
+    units. With 10,000 counters every product at 1% or more is reported and none below
+    0.5%; estimates are within 0.05% of the row count. Rows without a product count as rows only."""
+    most = int(1 / support) + 2  # no more products than this can reach the support, NULL included
+    found = order_items.agg(count_rows().alias("rows"), F.expr(f"approx_top_k(product_id, {most}, {counters})").alias("top"))
+    return (found.select("rows", F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") >= support * F.col("rows")))
+            .select(F.col("item").alias("product_id"), F.col("count").cast("double").alias("units_estimate")))
 
 
 # ---- jobs over a table folder --------------------------------------------------------

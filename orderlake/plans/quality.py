@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import count_rows
+from orderlake.operators.joins import left_join
 from orderlake.plans.history import current_order_items
 from orderlake.sources.tables import read_table, read_tables
 
@@ -74,7 +75,7 @@ def link_profile(child: DataFrame, child_col: str, parent: DataFrame, parent_col
     """child rows, NULL references, dangling references and dangling values of one link."""
     refs = child.groupBy(F.col(child_col).alias("_ref")).agg(count_rows().alias("_n"))
     parents = parent.select(F.col(parent_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    checked = refs.join(parents, F.col("_ref") == F.col("_key"), "left")
+    checked = left_join(refs, parents, "_ref", "_key")
     dangling = F.col("_ref").isNotNull() & F.col("_key").isNull()
     return checked.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("child_rows"),
@@ -103,8 +104,7 @@ def orphan_order_items(order_items: DataFrame, inventory_items: DataFrame,
         F.first("product_id", ignorenulls=True).alias("product_id"))
     catalog = products.select(F.col("id").alias("catalog_id")).where(
         F.col("catalog_id").isNotNull()).distinct()
-    traced = (items.join(stock, F.col("inventory_item_id") == F.col("stock_id"), "left")
-              .join(catalog, F.col("product_id") == F.col("catalog_id"), "left"))
+    traced = left_join(left_join(items, stock, "inventory_item_id", "stock_id"), catalog, "product_id", "catalog_id")
     problem = (F.when(F.col("inventory_item_id").isNull(), "no_stock_ref")
                .when(F.col("stock_id").isNull(), "unknown_stock")
                .when(F.col("product_id").isNull(), "no_product_ref")
@@ -117,7 +117,7 @@ def sale_price_anomalies(order_items: DataFrame, products: DataFrame) -> DataFra
     items = current_order_items(order_items, ["order_id", "product_id", "sale_price"])
     list_price = products.groupBy(F.col("id").alias("catalog_id")).agg(
         F.max("retail_price").alias("retail_price"))
-    priced = items.join(list_price, F.col("product_id") == F.col("catalog_id"), "left")
+    priced = left_join(items, list_price, "product_id", "catalog_id")
     anomaly = (F.when(F.col("sale_price").isNull(), "missing")
                .when(F.col("sale_price") < 0, "negative")
                .when(F.col("sale_price") == 0, "zero")

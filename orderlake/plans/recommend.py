@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import left_join
 from orderlake.operators.topk import top_k_per_group
 from orderlake.plans.history import current_order_items
 from orderlake.plans.sales import catalog_attributes, not_cancelled
@@ -32,7 +33,7 @@ def recommend_products(order_items: DataFrame, products: DataFrame, k: int = 10)
     attrs = catalog_attributes(products).select(
         "catalog_id", F.concat_ws(" / ", F.coalesce("category", F.lit("?")),
                                   F.coalesce("department", F.lit("?"))).alias("taste"))
-    tasted = bought.join(attrs, F.col("product_id") == F.col("catalog_id"), "left").select(
+    tasted = left_join(bought, attrs, "product_id", "catalog_id").select(
         "user_id", "product_id", F.coalesce("taste", F.lit("?")).alias("taste"))
     # A shopper's taste: the group they bought most products in (ties: least name).
     per_taste = tasted.groupBy("user_id", "taste").agg(F.count(F.lit(1)).alias("n"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import count_rows, exact_money_sum
-from orderlake.operators.joins import left_join
+from orderlake.operators.joins import inner_join, left_join
 from orderlake.operators.topk import top_k_per_group
 from orderlake.sinks.targets import Target
 from orderlake.sources.tables import REPORT_INPUT_CAPS, load_table_set
@@ -66,8 +66,7 @@ def matched_order_items(order_items: DataFrame, inventory_items: DataFrame,
                         products: DataFrame) -> DataFrame:
     """Order items whose stock unit and catalog product are both known, one row per join row."""
     stock = inventory_items.select(F.col("id").alias("stock_id"), F.col("product_id"))
-    known = stock.join(catalog_multiplicity(products),
-                       F.col("product_id") == F.col("catalog_id"))
+    known = inner_join(stock, catalog_multiplicity(products), "product_id", "catalog_id")
     # Each catalog row for the product is one joined row.
     expanded = known.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("catalog_rows"))))
     items = order_items.select(
@@ -81,8 +80,7 @@ def order_summary(order_items: DataFrame, inventory_items: DataFrame,
                   products: DataFrame) -> DataFrame:
     """One row per order over its items with a known stock unit and catalog product."""
     stock = inventory_items.select(F.col("id").alias("stock_id"), F.col("product_id"))
-    known = stock.join(catalog_multiplicity(products),
-                       F.col("product_id") == F.col("catalog_id"))
+    known = inner_join(stock, catalog_multiplicity(products), "product_id", "catalog_id")
     items = order_items.select("order_id", "inventory_item_id", "sale_price", "created_at")
     joined = items.join(known, F.col("inventory_item_id") == F.col("stock_id"))
     return joined.groupBy("order_id").agg(

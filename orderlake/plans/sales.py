@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import (
     cents, count_rows, exact_money_sum, month_start, seconds_between)
+from orderlake.operators.joins import left_join
 from orderlake.operators.quantiles import exact_percentiles
 from orderlake.plans.history import current_order_items
 from orderlake.sources.tables import read_table
@@ -45,8 +46,7 @@ def stock_centers(inventory_items: DataFrame) -> DataFrame:
 def revenue_by_center_month(order_items: DataFrame, inventory_items: DataFrame) -> DataFrame:
     items = not_cancelled(current_order_items(
         order_items, ["status", "inventory_item_id", "created_at", "sale_price"]))
-    located = items.join(stock_centers(inventory_items),
-                         F.col("inventory_item_id") == F.col("stock_id"), "left")
+    located = left_join(items, stock_centers(inventory_items), "inventory_item_id", "stock_id")
     return (located.groupBy("center_id", month_start("created_at").alias("month"))
             .agg(count_rows().alias("units"), kept_revenue().alias("revenue")))
 
@@ -54,8 +54,7 @@ def revenue_by_center_month(order_items: DataFrame, inventory_items: DataFrame)
 def category_sales_by_month(order_items: DataFrame, products: DataFrame) -> DataFrame:
     items = not_cancelled(current_order_items(
         order_items, ["status", "product_id", "created_at", "sale_price"]))
-    named = items.join(catalog_attributes(products),
-                       F.col("product_id") == F.col("catalog_id"), "left")
+    named = left_join(items, catalog_attributes(products), "product_id", "catalog_id")
     return (named.groupBy("category", "department", month_start("created_at").alias("month"))
             .agg(count_rows().alias("units"), kept_revenue().alias("revenue")))
 
@@ -63,8 +62,7 @@ def category_sales_by_month(order_items: DataFrame, products: DataFrame) -> Data
 def return_rate_by_category(order_items: DataFrame, products: DataFrame) -> DataFrame:
     items = current_order_items(order_items, ["status", "product_id"]).where(
         F.col("status").isin("Complete", RETURNED))
-    named = items.join(catalog_attributes(products),
-                       F.col("product_id") == F.col("catalog_id"), "left")
+    named = left_join(items, catalog_attributes(products), "product_id", "catalog_id")
     out = named.groupBy("category", "department").agg(
         count_rows().alias("delivered_items"),
         F.sum(F.when(F.col("status") == RETURNED, 1).otherwise(0)).cast("long").alias("returned_items"))
@@ -95,7 +93,7 @@ def shopper_country_sales(order_items: DataFrame, shoppers: DataFrame) -> DataFr
     items = not_cancelled(current_order_items(order_items, ["status", "user_id", "order_id", "sale_price"]))
     people = shoppers.groupBy(F.col("id").alias("shopper_id")).agg(
         F.first("country").alias("country"), F.first("traffic_source").alias("traffic_source"))
-    placed = items.join(people, F.col("user_id") == F.col("shopper_id"), "left")
+    placed = left_join(items, people, "user_id", "shopper_id")
     return placed.groupBy("country", "traffic_source").agg(
         F.countDistinct("user_id").alias("buyers"),
         F.countDistinct("order_id").alias("orders"),

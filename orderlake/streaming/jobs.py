@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderlake.functions.columns import cents, wall_seconds
+from orderlake.operators.joins import inner_join, left_join
 from orderlake.plans.reports import catalog_multiplicity, most_sold_products
 
 PARTIAL_COLUMN = "batch_id"
@@ -107,7 +108,7 @@ def read_most_sold(spark: SparkSession, sink: str) -> DataFrame:
 def known_stock(inventory_items: DataFrame, products: DataFrame) -> DataFrame:
     """Stock units whose product is in the catalog, with the catalog rows per product."""
     stock = inventory_items.select(F.col("id").alias("stock_id"), "product_id")
-    return stock.join(catalog_multiplicity(products), F.col("product_id") == F.col("catalog_id"))
+    return inner_join(stock, catalog_multiplicity(products), "product_id", "catalog_id")
 
 
 def order_summary_partial(batch: DataFrame, known: DataFrame) -> DataFrame:
@@ -208,8 +209,7 @@ def start_daily_units_stream(stream: DataFrame, sink: str, checkpoint: str,
 
 def read_daily_units(spark: SparkSession, sink: str, inventory_items: DataFrame) -> DataFrame:
     items = first_exports(read_partials(spark, sink))
-    located = items.join(stock_centers_by_id(inventory_items),
-                         F.col("inventory_item_id") == F.col("stock_id"), "left")
+    located = left_join(items, stock_centers_by_id(inventory_items), "inventory_item_id", "stock_id")
     return (located.groupBy("center_id", F.to_date("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("units")))
 
@@ -227,7 +227,7 @@ def hourly_units(stream: DataFrame, inventory_items: DataFrame, allowance: str =
     """
     centers = keyed_dimension(stock_centers_by_id(inventory_items), "stock_id")
     arrivals = first_arrivals(stream.select("id", "inventory_item_id", "created_at"), allowance)
-    located = arrivals.join(centers, F.col("inventory_item_id") == F.col("stock_id"), "left")
+    located = left_join(arrivals, centers, "inventory_item_id", "stock_id")
     return (located.groupBy(F.window("event_time", "1 hour").alias("hour"), "center_id")
             .agg(F.count(F.lit(1)).alias("units"))
             .select("center_id", wall_time_of(F.col("hour.start")).alias("hour_start"),

@@ -8,7 +8,6 @@ import pytest
 
 from helpers import data_dir, duck
 from orderlake.operators.graph import component_sizes, connected_components, star_edges
-from orderlake.operators.sketches import heavy_hitters
 from orderlake.plans import approx, graphs
 
 
@@ -73,13 +72,13 @@ def test_quantiles_within_rank_bounds(spark, scale):
             assert vals[lo - 1] <= v <= vals[hi - 1]
 
 
-def test_heavy_hitters_bounds(spark):
+def test_top_selling_products_bounds(spark):
     rnd = random.Random(5)
     keys = [1] * 3000 + [2] * 800 + [3] * 120 + [rnd.randint(10, 5000) for _ in range(20000)] + [None] * 50
     rnd.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(7)
+    df = spark.createDataFrame([(k,) for k in keys], "product_id long").repartition(7)
     n = len(keys)
-    got = {r.k: r.estimate for r in heavy_hitters(df, "k", 0.0075, k=200).collect()}
+    got = {r.product_id: r.units_estimate for r in approx.top_selling_products(df).collect()}
     counts = {}
     for k in keys:
         if k is not None:
@@ -88,7 +87,7 @@ def test_heavy_hitters_bounds(spark):
         if c >= 0.01 * n:
             assert k in got
         if k in got:
-            assert c - n / 201 <= got[k] <= c
+            assert abs(got[k] - c) <= 0.0005 * n
 
 
 def test_top_products_on_tables(spark):
