@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.llm.ragged import offsets_of, slices_by_bytes, take_rows
+from orderlake.llm.ragged import offsets_of, slices_by_bytes, slices_by_size, take_rows
 from orderlake.sources.tables import read_table
 
 # How texts are cut before merging; published with the rank files.
@@ -29,8 +29,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 MAX_KEPT_PIECES = 400_000
 LONG_PIECE = 1024
-MATRIX_CELLS = 1 << 21
+MATRIX_CELLS = 1 << 18
 SLICE_BYTES = 4 << 20
+SLICE_IDS = 1 << 19
 NO_RANK = np.int64(1) << 40
 
 
@@ -90,12 +91,16 @@ class ByteBpe:
         self._token_starts = offsets_of(self._token_lengths)[:-1]
         self._token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._byte_ids = np.array([self._ranks[bytes([b])] for b in range(256)], np.int64)
+        self._forget()
+
+    @cached_property
+    def _pairs(self) -> PairTable:
+        """All pairs that make a token; built for the first encoding, as decoding needs none."""
         found = [(left << 32 | right, rank) for token, rank in self._ranks.items() for cut in range(1, len(token))
                  if (left := self._ranks.get(token[:cut])) is not None
                  and (right := self._ranks.get(token[cut:])) is not None]
         pairs = np.array(found, np.int64).reshape(-1, 2)
-        self._pairs = PairTable(pairs[:, 0], pairs[:, 1])
-        self._forget()
+        return PairTable(pairs[:, 0], pairs[:, 1])
 
     def _forget(self) -> None:
         self._slots: dict[str, int] = {}
@@ -253,10 +258,12 @@ def decode_ids(frame: DataFrame, ranks_path: str, ids: str = "token_ids", decode
     def decode(batch: pa.RecordBatch):
         coder, column = byte_bpe(ranks_path, pattern), batch.column(batch.schema.names.index(ids))
         lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        flat, sizes = coder.decode(column.flatten().to_numpy(zero_copy_only=False), lengths)
-        offsets = pa.py_buffer(offsets_of(sizes).astype(np.int64).tobytes())
-        whole = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, offsets, pa.py_buffer(flat.tobytes())])
-        yield batch, whole.cast(pa.binary())
+        every, ends = column.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
+        for a, b in slices_by_size(lengths, SLICE_IDS):
+            flat, sizes = coder.decode(every[ends[a]: ends[b]], lengths[a:b])
+            offsets = pa.py_buffer(offsets_of(sizes).tobytes())
+            part = pa.Array.from_buffers(pa.large_binary(), b - a, [None, offsets, pa.py_buffer(flat.tobytes())])
+            yield batch.slice(a, b - a), part.cast(pa.binary())
 
     return _with_column(frame, decoded, T.BinaryType(), decode)
 

@@ -28,7 +28,11 @@ def take_rows(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 def slices_by_bytes(column: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     """Row ranges (from, to) of a text column holding about ``limit`` bytes each, one row at least."""
-    sizes = pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+    return slices_by_size(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), limit)
+
+
+def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Row ranges (from, to) whose sizes add up to about ``limit``, one row at least."""
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(ends):
