@@ -33,8 +33,11 @@ BLOCK_TOKENS = 1 << 16
 SLICE_BYTES = 4 << 20
 END_ID = 1
 
-BLOCKS = ("part int, block int, before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
-          "checkpoints array<long>, bits binary")
+# Where a block stands, and which documents it holds.
+PLACE = "part int, block int, before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>"
+ID_BLOCK_SCHEMA = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("before", pa.int64()),
+                             ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                             ("doc_tokens", pa.list_(pa.int64())), ("ids", pa.binary())])
 
 
 @lru_cache(maxsize=2)
@@ -42,33 +45,65 @@ def _prefix_code(lengths: bytes) -> PrefixCode:
     return PrefixCode(np.frombuffer(lengths, np.uint8))
 
 
-def token_frequencies(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
-    """(token_id, n) over all documents, with one ``end_id`` per document."""
+def _id_blocks(documents: DataFrame, tokenizer_path: str, end_id: int, block_tokens: int) -> DataFrame:
+    """Blocks of whole documents in doc_id order with their plain ids, little-endian, as ``ids``."""
 
-    def count(batches):
+    def encode(batches):
         encoder = word_encoder(tokenizer_path)
-        total = np.zeros(max(encoder.vocabulary_size(), end_id + 1), np.int64)
+        part, block, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            texts = batch.column(0)
+            doc_ids, texts = batch.column(0), batch.column(1)
             for a, b in slices_by_bytes(texts, SLICE_BYTES):
-                total += encoder.counts(texts.slice(a, b - a), len(total))
-            total[end_id] += len(texts)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["token_id", "n"])
+                flat, own = encoder.ids(texts.slice(a, b - a))
+                ids = np.insert(flat, np.cumsum(own), end_id).astype("<u4")
+                ends = offsets_of(own + 1)
+                first = 0
+                rows = []
+                while first < b - a:
+                    last = max(first + 1, int(np.searchsorted(ends, ends[first] + block_tokens, side="right")) - 1)
+                    n = int(ends[last] - ends[first])
+                    rows.append({"part": part, "block": block, "before": before, "n_tokens": n,
+                                 "doc_ids": doc_ids.slice(a + first, last - first).to_pylist(),
+                                 "doc_tokens": (own[first:last] + 1).tolist(),
+                                 "ids": ids[ends[first]: ends[last]].tobytes()})
+                    block, before, first = block + 1, before + n, last
+                yield pa.RecordBatch.from_pylist(rows, schema=ID_BLOCK_SCHEMA)
+
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+               .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text"))
+    return ordered.mapInArrow(encode, f"{PLACE}, ids binary")
+
+
+def token_frequencies(id_blocks: DataFrame) -> DataFrame:
+    """(token_id, n) over all blocks of plain ids."""
+
+    def count(batches):
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch.column(0):
+                seen = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                seen[: len(total)] += total
+                total = seen
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found], pa.int64())], ["token_id", "n"])
 
-    counted = documents.select(F.col("text").cast("string")).mapInArrow(count, "token_id int, n long")
-    return counted.groupBy("token_id").agg(F.sum("n").alias("n"))
+    return id_blocks.select("ids").mapInArrow(count, "token_id int, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
 
 
 def write_tokens(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID,
                  max_bits: int = MAX_BITS, block_tokens: int = BLOCK_TOKENS) -> None:
     """Store the ids of every document's whole text, each followed by ``end_id``.
 
-    A NULL text is stored as an empty one (``end_id`` alone). Repeated doc_ids stay separate
-    documents next to each other. An empty table gives an empty store.
+    Texts are encoded once: their plain ids go to the shared working folder, from where they are
+    counted and then packed. A NULL text is stored as an empty one (``end_id`` alone). Repeated
+    doc_ids stay separate documents next to each other. An empty table gives an empty store.
     """
     spark = documents.sparkSession
-    found = token_frequencies(documents, tokenizer_path, end_id).toPandas()
+    plain = work_folder(spark, "token-ids")
+    _id_blocks(documents, tokenizer_path, end_id, block_tokens).write.parquet(plain)
+    id_blocks = spark.read.parquet(plain)
+    found = token_frequencies(id_blocks).toPandas()  # one row per vocabulary entry at most
     counts = np.zeros(int(found["token_id"].max()) + 1 if len(found) else 1, np.int64)
     counts[found["token_id"].to_numpy(np.int64)] = found["n"]
     lengths = code_lengths(counts, max_bits)
@@ -77,37 +112,16 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, folder: str, end_id:
     table = lengths.tobytes()
 
     def pack(batches):
-        encoder, code = word_encoder(tokenizer_path), _prefix_code(table)
-        part, block, before = TaskContext.get().partitionId(), 0, 0
+        code = _prefix_code(table)
         for batch in batches:
-            doc_ids, texts = batch.column(0), batch.column(1)
-            for a, b in slices_by_bytes(texts, SLICE_BYTES):
-                flat, own = encoder.ids(texts.slice(a, b - a))
-                ids = np.insert(flat, np.cumsum(own), end_id)
-                ends = offsets_of(own + 1)
-                first = 0
-                rows = []
-                while first < b - a:
-                    last = max(first + 1, int(np.searchsorted(ends, ends[first] + block_tokens, side="right")) - 1)
-                    bits, marks = code.encode(ids[ends[first]: ends[last]])
-                    n = int(ends[last] - ends[first])
-                    rows.append({"part": part, "block": block, "before": before, "n_tokens": n,
-                                 "doc_ids": doc_ids.slice(a + first, last - first).to_pylist(),
-                                 "doc_tokens": (own[first:last] + 1).tolist(),
-                                 "checkpoints": marks.tolist(), "bits": bits})
-                    block, before, first = block + 1, before + n, last
-                yield pa.RecordBatch.from_pylist(rows, schema=BLOCK_SCHEMA)
-
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-               .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text"))
-    ordered.mapInArrow(pack, BLOCKS).write.parquet(f"{folder}/blocks")
-
+            for i in range(batch.num_rows):
+                block = batch.slice(i, 1)
+                bits, marks = code.encode(np.frombuffer(block.column("ids")[0].as_buffer(), "<u4"))
+                yield pa.RecordBatch.from_arrays(
+                    [*block.columns[:-1], pa.array([marks], pa.list_(pa.int64())), pa.array([bits], pa.binary())],
+                    [*block.schema.names[:-1], "checkpoints", "bits"])
 
-BLOCK_SCHEMA = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("before", pa.int64()),
-                          ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                          ("doc_tokens", pa.list_(pa.int64())), ("checkpoints", pa.list_(pa.int64())),
-                          ("bits", pa.binary())])
+    id_blocks.mapInArrow(pack, f"{PLACE}, checkpoints array<long>, bits binary").write.parquet(f"{folder}/blocks")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
