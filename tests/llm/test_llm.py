@@ -21,7 +21,8 @@ from orderlake.llm import (byte_bpe, decontamination, fingerprints, languages, l
 
 WORDS = ["the", "of", "sail", "harbor", "window", "Paper", "river", "stone,", "letter.", "maple", "copper", "signal"]
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "one two", "Ünïcödé ßtraße 123", "日本語 テスト", "x" * 3000, "it's don't we'll",
-             "<|endoftext|> inside", "same words here again and again", "same words here again and again", "tab\tand\r\nreturn"]
+             "<|endoftext|> inside", "same words here again and again", "same words here again and again", "tab\tand\r\nreturn",
+             "\u0130. \u0958. \u00c9. \u03a3. A.B, c!?"]
 
 
 def tokenizer_file(name):
