@@ -209,6 +209,39 @@ def fulfillment_lead_times_at(spark: SparkSession, root: str) -> DataFrame:
     return fulfillment_lead_times(read_table(spark, root, "order_items"))
 
 
+def product_abc_classes(order_items: DataFrame, a_below: int = 80, b_below: int = 95) -> DataFrame:
+    """Products classed by the share of revenue that better-selling products make (in percent).
+
+    Revenue above a product is a running sum over all products, taken in two steps so that no task
+    sees them all: within levels of nearly equal revenue (64 to each doubling, so a few thousand at
+    most), and over the levels' totals. Products of equal revenue count as one row in the sums.
+    """
+    kept = (current_order_items(order_items, ["product_id", "status", "sale_price"])
+            .where(F.col("product_id").isNotNull() & F.col("sale_price").isNotNull()
+                   & ~F.col("status").eqNullSafe(CANCELLED) & ~F.col("status").eqNullSafe(RETURNED)))
+    level = F.when(F.col("amount") > 0, F.floor(F.log2("amount") * 64)).otherwise(-1)
+    products = kept.groupBy("product_id").agg(F.sum(cents("sale_price")).alias("amount")).withColumn("level", level)
+    amounts = products.groupBy("level", "amount").agg(F.sum(F.greatest("amount", F.lit(0))).alias("total"))
+    better = Window.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = amounts.groupBy("level").agg(F.sum("total").alias("total")).select(
+        "level", F.coalesce(F.sum("total").over(better), F.lit(0)).alias("above_level"),
+        F.sum("total").over(Window.partitionBy()).alias("all_products"))
+    within = Window.partitionBy("level").orderBy(F.desc("amount")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = (amounts.select("level", F.col("amount").alias("same_amount"),
+                             F.coalesce(F.sum("total").over(within), F.lit(0)).alias("above_within"))
+              .join(F.broadcast(levels), "level").drop("level"))
+    above = (F.col("above_level") + F.col("above_within")).cast("decimal(30,0)")
+    everything = F.nullif(F.col("all_products"), F.lit(0))
+    return left_join(products.drop("level"), placed, "amount", "same_amount").select(
+        "product_id", (F.col("amount") / 100.0).alias("revenue"), (above.cast("double") / everything).alias("share_above"),
+        F.when(above * 100 < everything * F.lit(a_below).cast("decimal(3,0)"), "A")
+        .when(above * 100 < everything * F.lit(b_below).cast("decimal(3,0)"), "B").otherwise("C").alias("abc_class"))
+
+
+def product_abc_classes_at(spark: SparkSession, root: str) -> DataFrame:
+    return product_abc_classes(read_table(spark, root, "order_items"))
+
+
 # ---- expected-result SQL (DuckDB) ----------------------------------------------------------
 
 _CURRENT = """
@@ -338,3 +371,20 @@ SELECT month, ANY_VALUE(n) AS shipped_items, AVG(hours) AS mean_hours,
        MAX(CASE WHEN pos = CEIL(0.9 * n) THEN hours END) AS p90_hours
 FROM r GROUP BY month
 """
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH current AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY exported_at DESC) AS rn FROM order_items)
+  WHERE rn = 1),
+products AS (
+  SELECT product_id, SUM(CAST(sale_price AS DECIMAL(18, 2))) AS revenue FROM current
+  WHERE product_id IS NOT NULL AND sale_price IS NOT NULL AND (status IS NULL OR status NOT IN ('Cancelled', 'Returned'))
+  GROUP BY 1),
+sums AS (
+  SELECT product_id, revenue,
+         COALESCE(SUM(GREATEST(revenue, 0)) OVER (ORDER BY revenue DESC GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS above,
+         NULLIF(SUM(GREATEST(revenue, 0)) OVER (), 0) AS everything FROM products)
+SELECT product_id, CAST(revenue AS DOUBLE), CAST(above AS DOUBLE) / CAST(everything AS DOUBLE),
+       CASE WHEN above * 100 < everything * 80 THEN 'A' WHEN above * 100 < everything * 95 THEN 'B' ELSE 'C' END
+FROM sums
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import count_rows, seconds_between
 from orderlake.operators.history import distinct_by_key
 from orderlake.operators.quantiles import exact_percentiles
+from orderlake.plans.history import current_order_items
 from orderlake.sources.tables import read_table
 
 
@@ -170,6 +171,55 @@ def stock_aging_by_center_at(spark: SparkSession, root: str) -> DataFrame:
     return stock_aging_by_center(read_table(spark, root, "inventory_items"))
 
 
+def replenishment_plan(inventory_items: DataFrame, as_of: dt.date = dt.date(2025, 12, 1), sales_days: int = 84,
+                       cover_days: int = 28) -> DataFrame:
+    """Units of each product that every center should reorder to cover the next ``cover_days``.
+
+    Stock is taken at midnight starting ``as_of``, demand from the ``sales_days`` before it. Products and
+    centers that are missing from the unit are values of their own.
+    """
+    units = distinct_by_key(inventory_items.select(
+        "id", "product_id", F.col("product_distribution_center_id").cast("int").alias("center_id"), "created_at", "sold_at"), "id")
+    now, since = F.lit(as_of), F.lit(as_of - dt.timedelta(days=sales_days))
+    in_stock = (F.col("created_at") <= now) & (F.col("sold_at").isNull() | (F.col("sold_at") > now))
+    sold = (F.col("sold_at") > since) & (F.col("sold_at") <= now)
+    levels = units.groupBy("product_id", "center_id").agg(
+        F.count_if(in_stock).alias("units_in_stock"), F.count_if(sold).alias("units_sold"))
+    demand = F.expr(f"(units_sold * {cover_days} + {sales_days - 1}) div {sales_days}")  # rounded up
+    return levels.where("units_in_stock > 0 OR units_sold > 0").select(
+        "*", F.when(F.col("units_sold") > 0, F.col("units_in_stock") * sales_days / F.col("units_sold")).alias("days_of_cover"),
+        F.greatest(demand - F.col("units_in_stock"), F.lit(0)).cast("long").alias("reorder_units"))
+
+
+def stock_sales_reconcile(inventory_items: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Stock units whose sold mark disagrees with the current order items that name them.
+
+    Cancelled items do not count. The first issue that applies is given: sold twice, marked as sold
+    without an item, named by an item but unsold, or sold as another product.
+    """
+    units = distinct_by_key(inventory_items.select("id", "product_id", "sold_at"), "id")
+    live = (current_order_items(order_items, ["inventory_item_id", "product_id", "status"])
+            .where(F.col("inventory_item_id").isNotNull() & ~F.col("status").eqNullSafe("Cancelled"))
+            .groupBy("inventory_item_id").agg(count_rows().alias("n"), F.max("product_id").alias("item_product_id")))
+    joined = units.join(live, units["id"] == live["inventory_item_id"], "left").select(
+        F.col("id").alias("inventory_item_id"), F.coalesce("n", F.lit(0)).alias("live_items"), "product_id",
+        "item_product_id", "sold_at")
+    one = F.col("live_items") == 1
+    issue = (F.when(F.col("live_items") > 1, "sold_twice")
+             .when(F.col("sold_at").isNotNull() & (F.col("live_items") == 0), "sold_without_item")
+             .when(F.col("sold_at").isNull() & one, "item_but_unsold")
+             .when(one & (F.col("item_product_id") != F.col("product_id")), "other_product"))
+    return joined.select("inventory_item_id", issue.alias("issue"), "live_items", "sold_at").where("issue IS NOT NULL")
+
+
+def replenishment_plan_at(spark: SparkSession, root: str) -> DataFrame:
+    return replenishment_plan(read_table(spark, root, "inventory_items"))
+
+
+def stock_sales_reconcile_at(spark: SparkSession, root: str) -> DataFrame:
+    return stock_sales_reconcile(read_table(spark, root, "inventory_items"), read_table(spark, root, "order_items"))
+
+
 # ---- expected-result SQL (DuckDB) ----------------------------------------------------------
 
 SELL_THROUGH_BY_PRODUCT_SQL = """
@@ -219,3 +269,32 @@ SELECT g.center_id, CAST(g.instant - INTERVAL 1 DAY AS DATE) AS month_end, g.age
           AND (g.hi IS NULL OR g.instant < u.created_at + to_days(g.hi))) AS units
 FROM grid g
 """
+
+REPLENISHMENT_PLAN_SQL = """
+WITH units AS (
+  SELECT id, ANY_VALUE(product_id) AS product_id, ANY_VALUE(product_distribution_center_id) AS center_id,
+         ANY_VALUE(created_at) AS created_at, ANY_VALUE(sold_at) AS sold_at FROM inventory_items GROUP BY id),
+levels AS (
+  SELECT product_id, center_id,
+         COUNT(*) FILTER (created_at <= DATE '2025-12-01' AND (sold_at IS NULL OR sold_at > DATE '2025-12-01')) AS stock,
+         COUNT(*) FILTER (sold_at > DATE '2025-12-01' - 84 AND sold_at <= DATE '2025-12-01') AS sold
+  FROM units GROUP BY ALL)
+SELECT product_id, center_id, stock, sold, CASE WHEN sold > 0 THEN stock * 84.0 / sold END,
+       GREATEST(CAST(CEIL(CAST(sold AS DECIMAL(18, 0)) / 3) AS BIGINT) - stock, 0)
+FROM levels WHERE stock > 0 OR sold > 0
+"""
+
+STOCK_SALES_RECONCILE_SQL = """
+WITH units AS (
+  SELECT DISTINCT id, product_id, sold_at FROM inventory_items),
+live AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY exported_at DESC) AS rn FROM order_items)
+  WHERE rn = 1 AND status IS DISTINCT FROM 'Cancelled'),
+counted AS (
+  SELECT u.id, u.sold_at, COUNT(l.id) AS n, BOOL_OR(l.product_id <> u.product_id) AS other
+  FROM units u LEFT JOIN live l ON l.inventory_item_id = u.id GROUP BY 1, 2)
+SELECT id, issue, n, sold_at FROM (
+  SELECT *, CASE WHEN n > 1 THEN 'sold_twice' WHEN n = 0 AND sold_at IS NOT NULL THEN 'sold_without_item'
+                 WHEN n = 1 AND sold_at IS NULL THEN 'item_but_unsold' WHEN n = 1 AND other THEN 'other_product' END AS issue
+  FROM counted) WHERE issue IS NOT NULL
+"""

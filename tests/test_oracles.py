@@ -36,6 +36,11 @@ CASES = [
     (stock.days_in_stock_by_center_at, stock.DAYS_IN_STOCK_BY_CENTER_SQL),
     (stock.center_stock_levels_at, stock.CENTER_STOCK_LEVELS_SQL),
     (stock.stock_aging_by_center_at, stock.STOCK_AGING_BY_CENTER_SQL),
+    (history.order_item_status_history_at, history.STATUS_HISTORY_SQL),
+    (history.month_close_restatements_at, history.MONTH_CLOSE_RESTATEMENTS_SQL),
+    (sales.product_abc_classes_at, sales.PRODUCT_ABC_CLASSES_SQL),
+    (stock.replenishment_plan_at, stock.REPLENISHMENT_PLAN_SQL),
+    (stock.stock_sales_reconcile_at, stock.STOCK_SALES_RECONCILE_SQL),
     (quality.duplicate_key_report_at, quality.DUPLICATE_KEY_REPORT_SQL),
     (quality.referential_integrity_report_at, quality.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (quality.orphan_order_items_at, quality.ORPHAN_ORDER_ITEMS_SQL),
