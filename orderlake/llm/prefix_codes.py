@@ -79,7 +79,7 @@ class PrefixCode:
     def _lookup(self) -> tuple[np.ndarray, np.ndarray]:
         if self._table is None:
             size = 1 << self.max_bits
-            symbols, bits = np.zeros(size, np.uint32), np.zeros(size, np.int64)
+            symbols, bits = np.zeros(size, np.uint32), np.zeros(size, np.uint8)
             filled = int(self._spans.sum())
             symbols[:filled] = np.repeat(self._order, self._spans)
             bits[:filled] = np.repeat(self.lengths[self._order], self._spans)

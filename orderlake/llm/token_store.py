@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.prefix_codes import MAX_BITS, PrefixCode, code_lengths
-from orderlake.llm.ragged import offsets_of, slices_by_bytes
+from orderlake.llm.ragged import offsets_of, slices_by_bytes, slices_by_size
 from orderlake.llm.wordpieces import word_encoder
 from orderlake.session import work_folder
 from orderlake.sources.tables import read_table
 
 BLOCK_TOKENS = 1 << 16
 SLICE_BYTES = 4 << 20
+SLICE_TOKENS = 1 << 20
 END_ID = 1
 
 # Where a block stands, and which documents it holds.
@@ -138,14 +139,16 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     def unpack(batches):
         code = _prefix_code(table)
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                ids = code.decode([(row["bits"], np.array(row["checkpoints"], np.int64), row["n_tokens"])])
-                ends = offsets_of(np.array(row["doc_tokens"], np.int64))
+            for a, b in slices_by_size(batch.column("n_tokens").to_numpy(), SLICE_TOKENS):
+                rows = batch.slice(a, b - a).to_pylist()
+                ids = code.decode([(r["bits"], np.array(r["checkpoints"], np.int64), r["n_tokens"]) for r in rows])
+                own = [np.array(r["doc_tokens"], np.int64) for r in rows]
+                starts = np.concatenate([r["start"] + offsets_of(n)[:-1] for r, n in zip(rows, own)])
+                ends = offsets_of(np.concatenate(own))
                 raw = ids.astype("<u4").tobytes()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(row["doc_ids"], pa.int64()), pa.array(ends[:-1] + row["start"]),
-                    pa.array(np.diff(ends)), pa.array([raw[4 * a: 4 * b] for a, b in zip(ends, ends[1:])], pa.binary())],
+                    pa.array([i for r in rows for i in r["doc_ids"]], pa.int64()), pa.array(starts), pa.array(np.diff(ends)),
+                    pa.array([raw[4 * a: 4 * b] for a, b in zip(ends, ends[1:])], pa.binary())],
                     ["doc_id", "start", "n_tokens", "ids"])
 
     blocks = spark.read.parquet(f"{folder}/blocks")
