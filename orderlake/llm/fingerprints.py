@@ -5,14 +5,17 @@ paragraphs' vectors, each component modulo a power of two. Texts with the same p
 order have equal fingerprints, and putting in or taking out a paragraph adds or subtracts its
 vector (``add_vectors``, ``subtract_vectors``) without reading the rest of the text.
 
-A vector has three parts: the number of paragraphs, four 32-bit hashes that make equality hard
-to meet by chance, and 64 single hash bits. Summed, the bits count how many paragraphs have
-each of them set, and the angle between two texts' bit counts estimates how much of their
-paragraphs they share (``likeness``).
+A vector has three parts: the number of paragraphs, four 32-bit hashes of them that make equality
+hard to meet by chance, and the number of word runs with 64 single hash bits of each.
+Every word begins a run of up to three words of its paragraph. Summed, the bits count how many runs
+have each of them set, and the angle between two texts' bit counts estimates how much of their runs
+they share (``likeness``), also where an edit goes through the middle of a long paragraph.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,21 +24,50 @@ from orderlake.sources.tables import read_table
 
 WIDE = 4
 BITS = 64
-# Components: the number of paragraphs and the wide hashes modulo 2^32, the bit counts modulo 2^16.
-WIDE_MODULUS = 1 << 32
-BIT_MODULUS = 1 << 16
+# Components: the number of paragraphs, the wide hashes, the number of word runs, the bit counts.
+HEAD = 2 + WIDE
+MODULUS = 1 << 32
+
+RUN_WORDS = 3
+# Words of alphabets with spaces are cut after 16 characters, so that a long unbroken text has parts as
+# well. Any other sign stands alone, which suits scripts written without spaces.
+WORD = r"[!-\u0dff\u1e00-\u1fff\uac00-\ud7a3]{1,16}+|\S"
+
+# Eight bit counts are summed at once in the bytes of a long; up to 127, its sign stays clear.
+BYTES = 0x0101010101010101
+SUMMED_AT_ONCE = 127
 
 ROWS_PER_BLOCK = 1000
 BLOCKS_PER_PARTITION = 16
 
 
 def _reduced(vector: Column) -> Column:
-    return F.transform(vector, lambda x, i: F.when(i <= WIDE, F.pmod(x, F.lit(WIDE_MODULUS)))
-                       .otherwise(F.pmod(x, F.lit(BIT_MODULUS))))
+    return F.transform(vector, lambda x: F.pmod(x, F.lit(MODULUS)))
+
+
+def _run_hashes(paragraph: Column) -> Column:
+    """One hash for every word of a paragraph and the words that follow it in its run."""
+    words = F.array(F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0)))
+    return F.flatten(F.transform(words, lambda made_once: F.transform(made_once, lambda word, at: F.xxhash64(
+        word, *(F.get(made_once, at + k) for k in range(1, RUN_WORDS))))))
+
+
+def _summed_bits(numbers: Column, shift: int, mask: int, part: Callable[[Column], Column] = lambda x: x) -> Column:
+    """Sum over an array of what is left of each number's ``part`` after the shift and under the mask."""
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, x: total + F.shiftrightunsigned(part(x), shift).bitwiseAND(F.lit(mask)))
+
+
+def _bit_counts(hashes: Column) -> Column:
+    """How many of the hashes have each of their ``BITS`` bits set."""
+    slices = F.transform(F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(SUMMED_AT_ONCE)),
+                         lambda first: F.slice(hashes, first, SUMMED_AT_ONCE))
+    sums = F.array(F.transform(slices, lambda some: F.array(*(_summed_bits(some, i, BYTES) for i in range(8)))))
+    return F.flatten(F.transform(sums, lambda made_once: F.array(*(
+        _summed_bits(made_once, 8 * byte, 255, lambda eight, i=i: F.get(eight, F.lit(i))) for byte in range(8) for i in range(8)))))
 
 
 def fingerprint_vector(text: Column) -> Column:
-    """The summed vector of a text, an array of 1 + ``WIDE`` + ``BITS`` longs.
+    """The summed vector of a text, an array of ``HEAD`` + ``BITS`` longs.
 
     NULL counts as empty, and an empty text is one empty paragraph.
     """
@@ -43,13 +75,11 @@ def fingerprint_vector(text: Column) -> Column:
     zero = F.lit(0).cast("long")
 
     def wide(seed: int) -> Column:
-        return F.aggregate(paragraphs, zero, lambda total, p: total + F.pmod(F.xxhash64(p, F.lit(seed)), F.lit(WIDE_MODULUS)))
+        return F.aggregate(paragraphs, zero, lambda total, p: total + F.pmod(F.xxhash64(p, F.lit(seed)), F.lit(MODULUS)))
 
-    hashes = F.array(F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(WIDE))))
-    bits = F.transform(hashes, lambda made_once: F.transform(
-        F.sequence(F.lit(0), F.lit(BITS - 1)), lambda i: F.aggregate(
-            made_once, zero, lambda total, h: total + F.call_function("shiftright", h, i).bitwiseAND(F.lit(1)))))
-    return _reduced(F.concat(F.array(F.size(paragraphs).cast("long"), *map(wide, range(WIDE))), F.flatten(bits)))
+    hashes = F.array(F.flatten(F.transform(paragraphs, _run_hashes)))
+    runs = F.flatten(F.transform(hashes, lambda made_once: F.concat(F.array(F.size(made_once).cast("long")), _bit_counts(made_once))))
+    return _reduced(F.concat(F.array(F.size(paragraphs).cast("long"), *map(wide, range(WIDE))), runs))
 
 
 def add_vectors(vector: Column, other: Column) -> Column:
@@ -64,19 +94,18 @@ def subtract_vectors(vector: Column, other: Column) -> Column:
 
 def fingerprint_text(vector: Column) -> Column:
     """A vector as hexadecimal text of fixed width."""
-    return F.lower(F.array_join(F.transform(vector, lambda x, i: F.when(i <= WIDE, F.lpad(F.hex(x), 8, "0"))
-                                            .otherwise(F.lpad(F.hex(x), 4, "0"))), ""))
+    return F.lower(F.array_join(F.transform(vector, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
 
 
 def _signs(vector: Column) -> Column:
-    """Twice each bit's count less the number of paragraphs: random signs, summed."""
-    centred = F.lit(BIT_MODULUS // 2)
-    return F.transform(F.slice(vector, WIDE + 2, BITS), lambda count: F.pmod(
-        2 * count - F.get(vector, F.lit(0)) + centred, F.lit(BIT_MODULUS)) - centred)
+    """Twice each bit's count less the number of word runs: random signs, summed."""
+    centred = F.lit(MODULUS // 2)
+    return F.transform(F.slice(vector, HEAD + 1, BITS), lambda count: F.pmod(
+        2 * count - F.get(vector, F.lit(HEAD - 1)) + centred, F.lit(MODULUS)) - centred)
 
 
 def likeness(vector: Column, other: Column) -> Column:
-    """Estimated cosine between two texts' paragraphs, 0 to 1; exactly 1 for equal vectors."""
+    """Estimated cosine between two texts' word runs, 0 to 1; exactly 1 for equal vectors."""
 
     def product(a: Column, b: Column) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: (x * y).cast("double")), F.lit(0.0), lambda t, x: t + x)

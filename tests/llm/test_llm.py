@@ -118,6 +118,20 @@ def test_edit_takes_the_next_documents_start(odd, none):
     assert fingerprints.edit_fingerprints(none).count() == 0
 
 
+def test_edited_long_lines_stay_near(spark):
+    drawn = random.Random(5)
+    made = [(i, " ".join(f"w{drawn.randrange(3000)}" for _ in range(300))) for i in range(40)]
+    made += [(i, "".join(chr(drawn.randrange(0x4E00, 0x9000)) for _ in range(600))) for i in range(40, 80)]
+    found = fingerprints.edit_fingerprints(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert all(r["near_edited"] > r["near_next"] for r in found)
+    assert 0.4 < sum(r["near_edited"] for r in found) / len(found) < 0.6
+
+
+def test_bits_of_many_word_runs_are_counted(spark):
+    vector = spark.range(1).select(fingerprints.fingerprint_vector(F.repeat(F.lit("made\n"), 70000)).alias("v")).first()["v"]
+    assert vector[0] == 70001 and vector[fingerprints.HEAD - 1] == 70000 and set(vector[fingerprints.HEAD:]) == {0, 70000}
+
+
 def test_next_document_over_many_blocks(spark):
     frame = spark.range(0, 3000, 3).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
     found = fingerprints.with_next(frame, ["text"], rows_per_block=20).collect()
