@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from orderlake.sources.tables import read_table
 
 # Word positions hashed together; the gaps may hold any word. The masks differ so that no
-# regular pattern of substitutions escapes all of them.
-MASKS = ((0, 1, 2, 4, 7), (0, 3, 4, 6, 7), (0, 1, 4, 5, 8))
+# regular pattern of substitutions escapes all of them: in items of 9 to 20 words, every choice of up
+# to a fifth of the words can be replaced.
+MASKS = ((0, 1, 2, 4, 7), (0, 3, 4, 6, 7), (0, 1, 4, 5, 8), (0, 2, 3, 4, 5), (0, 1, 2, 3, 6))
 
 MISMATCH = -2
 MIN_SCORE = 10
@@ -31,9 +32,9 @@ def words_of(text: Column) -> Column:
 
 
 def _seeds(words: str, at: str) -> Column:
-    """One hash per mask for the position, the mask's number hashed along."""
-    return F.array(*(F.xxhash64(F.lit(i), *(F.get(F.col(words), F.col(at) + k) for k in mask))
-                     for i, mask in enumerate(MASKS)))
+    """One hash per mask for the position, the mask's number hashed along; NULL where a mask passes the end."""
+    return F.array(*(F.when(F.col(at) + mask[-1] < F.size(words), F.xxhash64(
+        F.lit(i), *(F.get(F.col(words), F.col(at) + k) for k in mask))) for i, mask in enumerate(MASKS)))
 
 
 def _positions(frame: DataFrame, words: str, at: str) -> DataFrame:
@@ -49,12 +50,17 @@ def _best_stretch(item: Column, found: Column) -> Column:
     return run["best"]
 
 
+def _agreeing(item: Column, found: Column) -> Column:
+    """How many of the item's and the document's aligned words agree."""
+    return F.size(F.filter(F.zip_with(item, found, lambda a, b: a == b), lambda same: same))
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_score: int = MIN_SCORE,
                        min_words: int = MIN_WORDS, max_broadcast: int = MAX_BROADCAST_SEEDS) -> DataFrame:
     """(doc_id, item_id, start_word, score, item_words) for every document (doc_id, text) that holds a
     passage of a benchmark item (item_id, text), with the best place of each item.
 
-    A passage counts from ``min_score`` on, or from four fifths of a shorter item. Items of fewer
+    A passage counts from ``min_score`` on, or if four fifths of the item's words agree. Items of fewer
     than ``min_words`` words are not searched for: such word runs also occur by chance. Rows with a
     NULL or empty text hold and match nothing; repeated documents or items give one row per pair of
     ids. Empty tables give no rows. Other columns are ignored.
@@ -80,15 +86,17 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_score: in
     aligned = hits.select("doc_id", "item_id", "item", "n_words", start.alias("start_word"), F.array_join(F.slice(
         "words", 1 + F.greatest(start, F.lit(0)), F.col("n_words") + F.least(start, F.lit(0))), " ").alias("found")).distinct()
     item = F.split("item", " ")
-    score = _best_stretch(F.slice(item, 1 + F.greatest(-F.col("start_word"), F.lit(0)), F.col("n_words")), F.split("found", " "))
-    best = F.max(F.struct(score.alias("score"), (-F.col("start_word")).alias("first"), "n_words")).alias("b")
+    sides = F.slice(item, 1 + F.greatest(-F.col("start_word"), F.lit(0)), F.col("n_words")), F.split("found", " ")
+    score = _best_stretch(*sides)
+    counts = (score >= min_score) | (5 * _agreeing(*sides) >= 4 * F.col("n_words"))
+    best = F.max(F.struct(counts.alias("counts"), score.alias("score"), (-F.col("start_word")).alias("first"), "n_words")).alias("b")
     return (aligned.groupBy("doc_id", "item_id").agg(best)
-            .where(F.col("b.score") >= F.least(F.lit(min_score), F.ceil(F.col("b.n_words") * 0.8)))
+            .where("b.counts")
             .select("doc_id", "item_id", (-F.col("b.first")).alias("start_word"), "b.score",
                     F.col("b.n_words").alias("item_words")))
 
 
-MIN_SPAN = 1 + max(map(max, MASKS))
+MIN_SPAN = 1 + min(map(max, MASKS))
 
 
 def benchmark_overlaps_at(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -153,6 +154,17 @@ def test_benchmark_passages_with_replaced_words(spark, odd, none):
     assert decontamination.benchmark_overlaps(odd, items).count() == decontamination.benchmark_overlaps(none, items).count() == 0
 
 
+@pytest.mark.parametrize("length, replaced", [(9, 1), (12, 2), (15, 3)])
+def test_short_benchmark_items_with_any_fifth_replaced(spark, length, replaced):
+    item = [f"w{i}" for i in range(length)]
+    made = [(n, " ".join(["before", *("other" if i in gone else w for i, w in enumerate(item)), "after"]))
+            for n, gone in enumerate(itertools.combinations(range(length), replaced))]
+    documents = spark.createDataFrame(made, "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(documents, items).collect()
+    assert len(found) == len(made) and {r["start_word"] for r in found} == {1}
+
+
 def linked_by_hand(texts, width, percent):
     """Components by comparing all pairs."""
     sets = []
