@@ -2,8 +2,8 @@
 
 Notices are recognised by the cosine between TF-IDF vectors of a file's passages and of licence
 templates, with word frequencies from all files. A passage can only reach the threshold if it holds
-one of a template's weightiest words, so only such passages are weighed; everything else is passed
-over without changing the result. Directories then hand their licence file's licence down: every
+one of a template's weightiest words, so only the text around such words is weighed. Templates stand
+for families of licences; the words that tell its members apart then name the licence. Directories then hand their licence file's licence down: every
 directory is joined with its ancestors, and the deepest one that has a licence decides.
 """
 
@@ -18,26 +18,48 @@ from pyspark.sql import functions as F
 
 from orderlake.session import work_folder
 
-# Usual short notices, by SPDX identifier.
+# Usual notices, by family of licences.
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
-                   "compliance with the License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("Apache", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+               "compliance with the License."),
+    ("Apache", "Licensed under the Apache License, Version 2.0."),
+    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            "General Public License as published by the Free Software Foundation, either version 3 of the License."),
+    ("GPL", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL", "Licensed under the GPL version 3."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction."),
     ("MIT", "Released under the MIT License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+            "provided that the following conditions are met."),
+    ("BSD", "Released under the BSD 3-Clause License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "Released under the ISC License."),
+    ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."),
+    ("BSL", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC", "Licensed under CC BY-NC 4.0."),
 )
 
+# What a notice of each family must say, in lower-case words with single spaces.
+TELLING = {
+    "Apache": r"\bapache\b", "GPL": r"general public licen[cs]e|\b[al]?gpl", "MIT": r"\bmit\b|permission is hereby granted free of charge",
+    "BSD": r"\bbsd\b|redistribution and use in source and binary", "ISC": r"\bisc\b|permission to use copy modify and or distribute",
+    "MPL": r"mozilla public|\bmpl", "EPL": r"eclipse public|\bepl", "BSL": r"boost software", "Unlicense": r"unencumbered",
+    "CC": r"creative commons|\bcc (?:by|0)\b",
+}
+# Parts of Creative Commons names, in the order in which names have them.
+CC_PARTS = (("NC", r"\bnc\b|non ?commercial"), ("ND", r"\bnd\b|no ?deriv"), ("SA", r"\bsa\b|share ?alike"))
+# Words after a notice in which its version, or its further conditions, stand.
+VERSION_WORDS = 8
+CONDITION_WORDS = 190
+
 LEAST_COSINE = 0.6
 PASSAGE_LINES = 3
+BLOCK_WORDS = 64
 LICENCE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|notice)(?:\.\w+)?$"
 
 
@@ -45,10 +67,6 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
 
-def _idf(n_files: int, df: Column | int) -> Column:
-    return F.log((1.0 + n_files) / (1 + df)) + 1
-
-
 def word_frequencies(files: DataFrame) -> DataFrame:
     """(word, df): in how many files each word stands."""
     return files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(
@@ -83,11 +101,77 @@ def key_words(vectors: list[dict[str, float]], least: float) -> list[str]:
     return sorted(keys)
 
 
-def file_notices(files: DataFrame, least: float = LEAST_COSINE, templates=TEMPLATES) -> DataFrame:
-    """(path, licence, cosine): the best template for any passage of each file that reaches ``least``.
+def licence_named(family: str, passage: list[str], following: list[str]) -> str | None:
+    """SPDX identifier of a notice of a family, from its words and those after it; NULL if it is of another.
 
-    Passages are single lines and runs of ``PASSAGE_LINES`` lines, over the whole text.
+    A notice that gives no version has the family's name alone. Other families are names already.
     """
+    if family not in TELLING:
+        return family
+    said = " ".join(passage)
+    found = re.search(TELLING[family], said)
+    if not found:
+        return None
+    if family in ("MIT", "Unlicense"):
+        return family
+    conditions = " ".join(passage + following[:CONDITION_WORDS])
+    if family == "ISC":
+        return "0BSD" if "hereby granted" in conditions and "provided that" not in conditions else "ISC"
+    if family == "BSD":
+        clauses = re.search(r"\b([234]) clause", said)
+        if clauses:
+            return f"BSD-{clauses[1]}-Clause"
+        if "redistribution and use" not in said:
+            return "BSD"
+        return ("BSD-4-Clause" if "all advertising materials" in conditions else
+                "BSD-3-Clause" if "endorse or promote" in conditions else "BSD-2-Clause")
+    after = " ".join([said[found.start():], *following[:VERSION_WORDS]])
+    version = re.search(r"\b(?:[al]?gpl|mpl|epl)?v?(\d)(?: (\d))?\b", after)
+    number = f"-{version[1]}.{version[2] or 0}" if version else ""
+    if family == "GPL":
+        kind = "A" if re.search(r"affero|\bagpl", said) else "L" if re.search(r"(?:lesser|library) general|\blgpl", said) else ""
+        return f"{kind}GPL{number}"
+    if family == "CC":
+        if re.search(r"\bcc ?0\b|\bzero\b", after):
+            return "CC0-1.0"
+        return "-".join(["CC-BY", *(part for part, words in CC_PARTS if re.search(words, after))]) + number
+    return family + number
+
+
+def best_notice(words: list, vectors: list[dict[str, float]], keys: list[str], n_files: int, least: float, templates) -> tuple | None:
+    """(licence, cosine) of the passage nearest to a template, from (at, line, word, df) of a text's words.
+
+    Passages are single lines, runs of ``PASSAGE_LINES`` lines, and as many words as a template has,
+    laid so that one of the key words stands where the template has it.
+    """
+    words = sorted(words)
+    texts = [re.findall(r"\w+", text.lower()) for _, text in templates]
+    places = {k: {(i, len(t)) for t in texts for i, w in enumerate(t) if w == k} for k in keys}
+    starts = [i for i, w in enumerate(words) if i == 0 or w[1] != words[i - 1][1]] + [len(words)]
+    spans = {(a, starts[min(i + n, len(starts) - 1)]) for i, a in enumerate(starts[:-1]) for n in (1, PASSAGE_LINES)}
+    spans |= {(max(0, i - at), min(len(words), i - at + n)) for i, w in enumerate(words) for at, n in places.get(w[2], ())}
+    near = []
+    for a, b in spans:
+        if words[b - 1][0] - words[a][0] != b - 1 - a:
+            continue  # words between them were left out
+        weights = Counter()
+        for _, _, word, df in words[a:b]:
+            weights[word] += math.log((1 + n_files) / (1 + df)) + 1
+        length = math.sqrt(sum(x * x for x in weights.values()))
+        for (family, _), vector in zip(templates, vectors, strict=True):
+            cosine = sum(x * weights[w] for w, x in vector.items() if w in weights) / length
+            if cosine >= least:
+                near.append((cosine, -a, b, family))
+    said = [w[2] for w in words]
+    for cosine, a, b, family in sorted(near, reverse=True):
+        licence = licence_named(family, said[-a:b], said[b:b + CONDITION_WORDS])
+        if licence:
+            return licence, cosine
+    return None
+
+
+def file_notices(files: DataFrame, least: float = LEAST_COSINE, templates=TEMPLATES) -> DataFrame:
+    """(path, licence, cosine): the licence of each file's passage nearest to a template, from ``least`` on."""
     spark = files.sparkSession
     texts = files.where(F.col("path").isNotNull() & F.col("text").isNotNull()).select("path", "text")
     folder = work_folder(spark, "licence-words")
@@ -96,27 +180,25 @@ def file_notices(files: DataFrame, least: float = LEAST_COSINE, templates=TEMPLA
     asked = sorted({w for _, text in templates for w in re.findall(r"\w+", text.lower())})
     known = {r["word"]: r["df"] for r in frequencies.where(F.col("word").isin(asked)).collect()}  # the templates' words
     vectors = template_vectors(known, n_files, templates)
-    keys = F.array(*map(F.lit, key_words(vectors, least)))
-
-    lines = F.split("text", r"\R")
-    marked = texts.select("path", lines.alias("lines"), F.transform(
-        lines, lambda line: F.arrays_overlap(_words(line), keys)).alias("marks")).where(F.exists("marks", lambda m: m))
-    spots = marked.select("path", "lines", F.posexplode("marks").alias("at", "mark")).where("mark").drop("mark")
-    runs = F.array(F.get("lines", "at"), *(
-        F.array_join(F.slice("lines", F.greatest(F.col("at") + 1 - back, F.lit(1)), PASSAGE_LINES), " ")
-        for back in range(PASSAGE_LINES)))
-    passages = spots.select("path", F.explode(F.array_distinct(runs)).alias("passage")).distinct()
-    words = passages.select("path", F.xxhash64("passage").alias("passage"), F.explode(_words(F.col("passage"))).alias("word"))
-    counted = words.groupBy("path", "passage", "word").agg(F.count(F.lit(1)).alias("tf"))
-    weighed = counted.join(frequencies, "word").withColumn("x", F.col("tf") * _idf(n_files, F.col("df")))
-    weights = spark.createDataFrame([(w, [v.get(w, 0.0) for v in vectors]) for w in asked], "word string, weights array<double>")
-    both = weighed.join(F.broadcast(weights), "word", "left")  # one row per template word
-    dots = [F.sum(F.col("x") * F.coalesce(F.get("weights", F.lit(i)), F.lit(0.0))).alias(f"d{i}") for i in range(len(templates))]
-    cosines = both.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"), *dots)
-    best = F.greatest(*(F.struct((F.col(f"d{i}") / F.col("length")).alias("cosine"), F.lit(name).alias("licence"))
-                        for i, (name, _) in enumerate(templates)), F.lit(None))
-    return (cosines.select("path", best.alias("best")).where(F.col("best.cosine") >= least)
-            .groupBy("path").agg(F.max("best").alias("best")).select("path", "best.licence", "best.cosine"))
+    key_list = key_words(vectors, least)
+    keys = F.array(*map(F.lit, key_list))
+
+    # Only blocks of words around key words move on, far enough to hold a notice's conditions.
+    marked = texts.where(F.arrays_overlap(_words(F.col("text")), keys)).select(
+        "path", F.xxhash64("text").alias("id"), F.flatten(F.transform(F.split("text", r"\R"), lambda line, n: F.transform(
+            _words(line), lambda w: F.struct(n.alias("line"), w.alias("word"))))).alias("words"))
+    blocks = F.array_distinct(F.transform(F.filter(F.transform("words", lambda w, i: F.struct(
+        F.array_contains(keys, w["word"]).alias("key"), F.floor(i / BLOCK_WORDS).cast("int").alias("block"))),
+        lambda x: x["key"]), lambda x: x["block"]))
+    around = F.array_distinct(F.flatten(F.transform(blocks, lambda b: F.sequence(F.greatest(b - 1, F.lit(0)), b + 4))))
+    spots = (marked.select("path", "id", "words", F.explode(around).alias("block"))
+             .select("path", "id", "block", F.posexplode(F.slice("words", F.col("block") * BLOCK_WORDS + 1, BLOCK_WORDS)).alias("i", "w"))
+             .select("path", "id", (F.col("block") * BLOCK_WORDS + F.col("i")).alias("at"), "w.line", "w.word"))
+    weighed = spots.join(frequencies, "word").groupBy("path", "id").agg(F.collect_set(F.struct("at", "line", "word", "df")).alias("words"))
+    judge = F.udf(lambda words: best_notice(words, vectors, key_list, n_files, least, templates), "licence string, cosine double")
+    best = weighed.select("path", judge("words").alias("best")).where(F.col("best").isNotNull())
+    return (best.groupBy("path").agg(F.max(F.struct("best.cosine", "best.licence")).alias("best"))
+            .select("path", "best.licence", "best.cosine"))
 
 
 def _directory(path: Column) -> Column:

@@ -255,6 +255,20 @@ def test_licences_come_from_notices_and_directories(spark):
     assert licences.file_licences(frame.limit(0)).count() == 0
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    gnu = ("This {0} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {1}General Public\n"
+           "License as published by the Free Software Foundation; either\nversion {2} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met:\n1. Redistributions of source code must retain the above copyright notice.\n")
+    made = {"GPL-2.0": gnu.format("program", "", "2"), "GPL-3.0": gnu.format("program", "", "3"),
+            "LGPL-2.1": gnu.format("library", "Lesser ", "2.1"), "AGPL-3.0": gnu.format("program", "Affero ", "3"), "BSD-2-Clause": bsd,
+            "BSD-3-Clause": bsd + "3. Neither the name of the holder may be used to endorse or promote products.",
+            "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+            "MIT": "sail harbor window paper river stone letter maple copper signal Released under the MIT License. " + "sail harbor " * 20}
+    frame = spark.createDataFrame([*made.items(), ("none", "This work is licensed under the Harbor License.")], "path string, text string")
+    assert {r["path"]: r["licence"] for r in licences.file_notices(frame).collect()} == {name: name for name in made}
+
+
 def test_pipeline_keeps_columns_and_decodes(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     documents = spark.read.parquet(f"{root}/documents.parquet")
