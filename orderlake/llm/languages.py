@@ -82,16 +82,30 @@ class LanguageFilters:
         return np.clip((share - self.passed) / (1 - self.passed), 0, 1), total
 
 
+def learning_shares(counts: dict[str, int], most: int) -> dict[str, float]:
+    """Share of each language's documents to learn from: ``most`` documents divided evenly among the
+    languages, where what a rare language leaves over goes to the others."""
+    shares = {}
+    for i, (name, n) in enumerate(sorted(counts.items(), key=lambda x: (x[1], x[0]))):
+        taken = min(n, max(1, most // (len(counts) - i)))
+        shares[name], most = taken / n, most - taken
+    return shares
+
+
 def learn_filters(labelled: DataFrame, slots: int = SLOTS, hashes: int = HASHES, least_share: float = LEAST_SHARE,
                   max_documents: int = MAX_LEARNING_DOCUMENTS) -> LanguageFilters:
-    """Filters from documents (text, lang), about ``max_documents`` of them, chosen by a hash of the text.
+    """Filters from documents (text, lang), about ``max_documents`` of them, chosen by a hash of the text
+    and divided among the languages, so that rare ones are learned from tables of any size.
 
     Rows without text or language teach nothing. A trigram joins every language where its rate is at
     least ``least_share`` of its highest rate in any language.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    chance = min(1.0, max_documents / max(usable.count(), 1))
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(chance * 1_000_000)) if chance < 1 else usable
+    shares = learning_shares({r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}, max_documents)
+    chosen = usable
+    if any(share < 1 for share in shares.values()):
+        limits = F.create_map(*(F.lit(x) for name, share in shares.items() for x in (name, int(share * (1 << 40)))))
+        chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < limits[F.col("lang")])
 
     def count(batches):
         for batch in batches:

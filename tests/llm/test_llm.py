@@ -200,6 +200,13 @@ def test_similar_texts_of_an_empty_table(none):
     assert similar_texts.similar_texts(none).count() == 0
 
 
+def test_rare_languages_are_learned_from_a_large_table(spark):
+    made = [(f"sail harbor {i}", "common") for i in range(3000)] + [(f"äöü ßäö {i}", "rare") for i in range(3)]
+    frame = spark.createDataFrame(made, "text string, lang string")
+    assert languages.learn_filters(frame, max_documents=60).languages == ["common", "rare"]
+    assert languages.learning_shares({"a": 1000, "b": 10, "c": 200}, 110) == {"b": 1.0, "c": 0.25, "a": 0.05}
+
+
 def test_languages_from_other_texts(spark, odd, none):
     drawn = random.Random(5)
     letters = {"aa": "abcdefg", "bb": "fghijklm", "cc": "äöüßmnop"}
