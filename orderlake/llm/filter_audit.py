@@ -1,10 +1,10 @@
 """How text filters overlap: what each one removes first, again, or alone, in every order of applying them.
 
-The words of all documents become a sparse document-term matrix. Each task codes the words of a slice
-of documents with a dictionary of its own. The words of all these dictionaries get one global number
-each, and every slice is recoded with them: a shard of the matrix in compressed row form. Only a slice's
-distinct words are ever shuffled, not the words of its documents. A row's sum is the number of words of
-a document, its stored entries are the distinct ones.
+The words of all documents become a sparse document-term matrix in shards of compressed rows. A shard
+codes the words of its documents by their places in its vocabulary, and gives each of these words its
+global number. The number is a 64-bit hash, so all tasks agree on it and no word is ever shuffled. A
+row's sum is the number of words of a document, its stored entries are the distinct ones. Entries are
+told apart by the words themselves; if two words had one number, no count would change.
 
 Five filters judge a document:
 
@@ -27,12 +27,11 @@ from math import factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.terms import coded_words, slices, text_bytes
-from orderlake.operators.joins import inner_join, left_join
+from orderlake.operators.joins import left_join
 from orderlake.session import work_folder
 from orderlake.sources.tables import read_table
 
@@ -42,7 +41,7 @@ COPY = 1 << FILTERS.index("E")
 MARKS = b"#$%&*|"
 
 ROW = "doc_id long, part string, text1 long, text2 long, capitals long, characters long, marked boolean"
-SHARD = f"shard long, rows array<struct<{ROW}>>, starts array<int>, terms array<long>, counts array<int>"
+SHARD = f"rows array<struct<{ROW}>>, starts array<int>, places array<int>, counts array<int>, words array<string>"
 
 
 
@@ -59,11 +58,15 @@ def _per_text(found: np.ndarray, at: np.ndarray) -> np.ndarray:
     return upto[at[1:]] - upto[at[:-1]]
 
 
-def _shards(documents: DataFrame) -> DataFrame:
-    """Slices of the matrix, with terms numbered by each slice's own dictionary ``words``."""
+def term_matrix(documents: DataFrame) -> DataFrame:
+    """The document-term matrix of ``documents`` (doc_id, part, text1, text2, text), one row per shard.
+
+    ``rows`` describes the shard's documents. The entries of the one at position i go from ``starts[i]``
+    up to ``starts[i + 1]``: how often (``counts``) it holds the word at a place (``places``) of the
+    shard's ``words``, whose global numbers are ``terms``.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() << 32
         for batch in slices(batches):
             raw, at = text_bytes(batch.column("text"))
             capitals, characters = _per_text((raw >= 0x41) & (raw <= 0x5A), at), _per_text(raw & 0xC0 != 0x80, at)
@@ -75,41 +78,16 @@ def _shards(documents: DataFrame) -> DataFrame:
             rows = pa.StructArray.from_arrays([*(batch.column(c) for c in ("doc_id", "part", "text1", "text2")), pa.array(capitals, pa.int64()),
                                                pa.array(characters, pa.int64()), pa.array(marks > 0)],
                                               ["doc_id", "part", "text1", "text2", "capitals", "characters", "marked"])
-            lists = [rows, pa.array(starts, pa.int32()), pa.array(cells % width), pa.array(counts, pa.int32()), words.cast(pa.string())]
-            yield pa.RecordBatch.from_arrays([pa.array([shard]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
-                                             ["shard", "rows", "starts", "terms", "counts", "words"])
-            shard += 1
-
-    return documents.mapInArrow(build, f"{SHARD}, words array<string>")
-
+            lists = [rows, pa.array(starts, pa.int32()), pa.array(cells % width, pa.int32()), pa.array(counts, pa.int32()), words.cast(pa.string())]
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists],
+                                             ["rows", "starts", "places", "counts", "words"])
 
-def term_matrix(documents: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The document-term matrix of ``documents`` (doc_id, part, text1, text2, text) and its dictionary (word, term).
+    return documents.mapInArrow(build, SHARD).withColumn("terms", F.transform("words", lambda word: F.xxhash64(word)))
 
-    One row of the matrix is a shard: ``rows`` describes its documents; those at position i hold the
-    terms and counts from ``starts[i]`` up to ``starts[i + 1]``. Both are written below ``folder``.
-    """
-    spark = documents.sparkSession
-    _shards(documents).write.parquet(f"{folder}/slices")
-    own = spark.read.parquet(f"{folder}/slices")
-    words = own.select("shard", F.posexplode("words").alias("place", "word"))
-    words.select("word").distinct().withColumn("term", F.monotonically_increasing_id()).write.parquet(f"{folder}/dictionary")
-    dictionary = spark.read.parquet(f"{folder}/dictionary")
-    places = inner_join(words, dictionary.withColumnRenamed("word", "known"), "word", "known")
-    numbers = places.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("place", "term")))["term"].alias("numbers"))
-    recoded = own.drop("words").join(numbers, "shard", "left")
-
-    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in range(batch.num_rows):
-                row = batch.slice(n, 1)
-                terms = row.column("numbers").flatten().take(row.column("terms").flatten())
-                coded = pa.ListArray.from_arrays(pa.array([0, len(terms)], pa.int32()), terms)
-                yield pa.RecordBatch.from_arrays([*(row.column(c) for c in ("shard", "rows", "starts")), coded, row.column("counts")],
-                                                 ["shard", "rows", "starts", "terms", "counts"])
 
-    recoded.mapInArrow(recode, SHARD).write.parquet(f"{folder}/matrix")
-    return spark.read.parquet(f"{folder}/matrix"), dictionary
+def dictionary(matrix: DataFrame) -> DataFrame:
+    """(term, word) for every word of the matrix."""
+    return matrix.select(F.inline(F.arrays_zip("terms", "words"))).toDF("term", "word").distinct()
 
 
 def row_sums(matrix: DataFrame) -> DataFrame:
@@ -162,8 +140,8 @@ def filter_interactions(documents: DataFrame, labels: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     prepared = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part"),
                                 F.xxhash64(text).alias("text1"), F.xxhash64(F.lit(1), text).alias("text2"), text.alias("text"))
-    matrix, _ = term_matrix(prepared, folder)
-    measured = row_sums(matrix)
+    term_matrix(prepared).write.parquet(f"{folder}/matrix")
+    measured = row_sums(documents.sparkSession.read.parquet(f"{folder}/matrix"))
     failed = [F.col("n_words") < 50, 100 * F.col("n_distinct") < 65 * F.col("n_words"),
               100 * F.col("capitals") > 5 * F.col("characters"), F.col("marked")]
     fails = sum((F.when(x, 1 << i).otherwise(0) for i, x in enumerate(failed)), F.lit(0))

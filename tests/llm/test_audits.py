@@ -114,16 +114,16 @@ def test_filter_interactions_equal_every_order_applied(spark):
     assert filter_audit.filter_interactions(frame.limit(0), marks).count() == 0
 
 
-def test_a_matrix_holds_the_words_of_its_documents(spark, tmp_path):
+def test_a_matrix_holds_the_words_of_its_documents(spark):
     texts = {i: t for i, t in enumerate(ODD_TEXTS)}
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr(
         "doc_id", "'' part", "0L text1", "0L text2", "coalesce(text, '') text")
-    matrix, dictionary = filter_audit.term_matrix(frame.repartition(3), str(tmp_path))
-    words = {r["term"]: r["word"] for r in dictionary.collect()}
+    matrix = filter_audit.term_matrix(frame.repartition(3))
+    words = {r["term"]: r["word"] for r in filter_audit.dictionary(matrix).collect()}
     assert len(set(words.values())) == len(words)
     for shard in matrix.collect():
         for row, start, end in zip(shard["rows"], shard["starts"], shard["starts"][1:]):
-            held = {words[t]: n for t, n in zip(shard["terms"][start:end], shard["counts"][start:end])}
+            held = {words[shard["terms"][at]]: n for at, n in zip(shard["places"][start:end], shard["counts"][start:end])}
             assert held == Counter(re.findall(r"[^\x20\x09-\x0D]+", texts[row["doc_id"]] or ""))
 
 
