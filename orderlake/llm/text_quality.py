@@ -1,139 +1,335 @@
 """Clean or not: two classifiers that see different sides of a document and teach each other.
 
-One view is the text's words, the other the document's metadata and layout (source, language,
-length, and how much of it is upper case, punctuation, digits, and line breaks). Both are logistic
-regressions on the labelled documents. In every round each view labels the unlabelled documents it
-is sure of, and the other one learns from those labels too. At the end a small logistic regression
-on labelled documents that neither view learned from weighs and calibrates the two scores, and every
-document of the table is scored.
-
-Only learning uses a bounded number of documents (``MAX_LABELLED``, ``MAX_UNLABELLED``); they are
-chosen by a hash of doc_id and their features are written once to the shared working folder.
+One view is the text's words, the other the document's metadata and layout (source, language, length,
+and how much of it is upper case, punctuation, digits and line breaks). Both are logistic regressions,
+first on labelled documents only. In every round Spark scores all documents that have no label. Each
+view's pupils are drawn from those the other view is sure of, evenly over clean and bad ones and over
+sources, and both views learn again. In the end labelled documents that neither view learned from
+weigh and calibrate the two scores.
+
+Every document is scored in every round; only learning is bounded. It takes up to ``MAX_LABELLED``
+labelled documents and ``MAX_TAUGHT`` others for each view, with up to ``MAX_FEATURES`` distinct words
+together, and is done by one task: that is seconds of work, which hundreds of small jobs would
+only stretch.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from orderlake.llm.ragged import offsets_of, take_rows
+from orderlake.llm.shingles import word_hashes
+from orderlake.llm.terms import LETTERS, slices, text_bytes
 from orderlake.session import work_folder
 from orderlake.sources.tables import read_table
 
 MAX_LABELLED = 30_000
-MAX_UNLABELLED = 15_000
-LEARNING_TASKS = 8
+MAX_TAUGHT = 10_000
+MAX_FEATURES = 40_000_000
 ROUNDS = 2
 SURE = 0.98
-WORD_FEATURES = 1 << 17
 CLEAN_FROM = 0.5
+LEAST_APART = 10  # labelled documents of each kind that calibration needs
+
+VIEWS = ("words", "page")
+WIDTHS = {"words": 1 << 17, "page": 1 << 12}
+PENALTY = {"words": 20.0, "page": 2.0}  # divided by the number of documents, so that few of them make no view sure
+MOST_STEPS = 60
+REMEMBERED = 8
+
+WORDS = LETTERS.copy()
+WORDS[0x30:0x3A] = np.arange(0x30, 0x3A)  # digits count as letters here
+
+
+@dataclass
+class Features:
+    """Sparse feature vectors, one after another: those of row i start at ``offsets[i]``."""
+
+    offsets: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+
+    def rows(self, chosen: np.ndarray) -> Features:
+        lengths = np.diff(self.offsets)[chosen]
+        starts = self.offsets[:-1][chosen]
+        return Features(offsets_of(lengths), take_rows(self.places, starts, lengths), take_rows(self.values, starts, lengths))
+
+    def odds(self, weights: np.ndarray) -> np.ndarray:
+        """Log-odds of each row; the last weight is that of every row."""
+        owner = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+        return np.bincount(owner, weights[self.places] * self.values, len(self.offsets) - 1) + weights[-1]
+
+
+def word_features(raw: np.ndarray, at: np.ndarray) -> Features:
+    """The distinct words of each text, hashed."""
+    plain = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(WORDS[raw]))
+    words, bounds = word_hashes(plain)
+    width = WIDTHS["words"]
+    owner = np.repeat(np.arange(len(at) - 1), np.diff(bounds))
+    cells = np.unique(owner * width + (words % np.uint64(width)).astype(np.int64))
+    return Features(np.searchsorted(cells, np.arange(len(at)) * width), (cells % width).astype(np.int32), np.ones(len(cells), np.float32))
+
+
+def page_features(raw: np.ndarray, at: np.ndarray, names: list[pa.Array]) -> Features:
+    """Each document's names (source, language) and layout; a NULL name is a name of its own."""
+
+    def count(found: np.ndarray) -> np.ndarray:
+        upto = np.concatenate([[0], np.cumsum(found)])
+        return upto[at[1:]] - upto[at[:-1]]
+
+    length = np.diff(at)
+    upper, digits = (count((raw >= a) & (raw <= b)) for a, b in ((0x41, 0x5A), (0x30, 0x39)))
+    marks = count((WORDS[raw] == 0x20) & (raw > 0x20) & ~np.isin(raw, np.frombuffer(b".,;:'", np.uint8)))
+    lines = count(raw == 0x0A) + 1
+    measured = [np.log1p(length) / 10, np.log1p(length / lines) / 10, *(10 * x / np.maximum(length, 1) for x in (upper, marks, digits))]
+    places, room = [np.full(len(length), i) for i in range(len(measured))], WIDTHS["page"] - len(measured)
+    for i, column in enumerate(names):
+        coded = column.cast(pa.string()).dictionary_encode(null_encoding="encode")
+        known = np.array([len(measured) + zlib.crc32(f"{i}:{name}".encode()) % room for name in coded.dictionary.to_pylist()] or [0])
+        places.append(known[coded.indices.to_numpy()])
+    values = np.stack([*measured, *(np.ones(len(length)) for _ in names)], axis=1)
+    return Features(np.arange(len(at)) * len(places), np.stack(places, axis=1).ravel().astype(np.int32), values.ravel().astype(np.float32))
+
+
+def views_of(batch: pa.RecordBatch) -> dict[str, Features]:
+    """Both views of the batch's documents. NULL texts count as empty; ``source`` and ``lang`` may be absent."""
+    raw, at = text_bytes(batch.column("text").cast(pa.string()))
+    names = [batch.column(c) if c in batch.schema.names else pa.nulls(batch.num_rows, pa.string()) for c in ("source", "lang")]
+    return {"words": word_features(raw, at), "page": page_features(raw, at, names)}
+
+
+def telling(features: Features, clean: np.ndarray, width: int) -> np.ndarray:
+    """For each feature how much more often clean documents have it than bad ones, as a logarithm."""
+    of_clean = clean[np.repeat(np.arange(len(clean)), np.diff(features.offsets))]
+    rates = [(np.bincount(features.places[own], minlength=width + 1) + 1.0) / (total + 2)
+             for own, total in ((of_clean, clean.sum()), (~of_clean, (~clean).sum()))]
+    ratio = np.log(rates[0] / rates[1])
+    ratio[-1] = 1
+    return ratio
 
 
-def _share(text: Column, pattern: str) -> Column:
-    """Share of the text's characters that match."""
-    return 1 - F.length(F.regexp_replace(text, pattern, "")) / F.greatest(F.length(text), F.lit(1))
+def fit(features: Features, clean: np.ndarray, view: str, usual: float) -> np.ndarray:
+    """Logistic regression, minimised by L-BFGS, with documents weighed so that the share ``usual`` of them
+    is clean. Words are first scaled by how telling they are, so that
+    a few rare ones can outweigh many that say nothing."""
+    scale = telling(features, clean, WIDTHS[view]) if view == "words" else np.ones(WIDTHS[view] + 1)
+    features = Features(features.offsets, features.places, (features.values * scale[features.places]).astype(np.float32))
+    owner = np.repeat(np.arange(len(clean)), np.diff(features.offsets))
+    sign = np.where(clean, 1.0, -1.0)
+    weight = np.where(clean, usual / max(clean.mean(), 1e-9), (1 - usual) / max(1 - clean.mean(), 1e-9)) / len(clean)
+    penalty = np.full(len(scale), PENALTY[view] / len(clean))
+    penalty[-1] = 0
 
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margin = sign * features.odds(weights)
+        error = -sign * weight / (1 + np.exp(np.clip(margin, -500, 500)))
+        slope = np.bincount(features.places, error[owner] * features.values, len(weights))
+        slope[-1] = error.sum()
+        return weight @ np.logaddexp(0, -margin) + penalty @ weights ** 2 / 2, slope + penalty * weights
 
-def with_views(documents: DataFrame) -> DataFrame:
-    """``documents`` with the feature vectors ``_words`` and ``_page``. NULL texts count as empty and
-    other NULLs as a value of their own."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    known = set(documents.columns)
-    name = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_{c}") if c in known else F.lit("").alias(f"_{c}")
-            for c in ("source", "lang")]
-    lines = F.size(F.split(text, "\n"))
-    prepared = documents.select(
-        "*", *name, F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+").alias("_tokens"),
-        F.log1p(F.length(text)).alias("_length"), F.log1p(F.length(text) / lines).alias("_line_length"),
-        (10 * _share(text, r"\p{Lu}+")).alias("_upper"), (10 * _share(text, r"[^\p{L}\p{M}\p{N}\s.,;:']+")).alias("_marks"),
-        (10 * _share(text, r"\p{N}+")).alias("_digits"))
-    page = ["_source", "_lang", "_length", "_line_length", "_upper", "_marks", "_digits"]
-    hashed = FeatureHasher(numFeatures=1 << 12, inputCols=page, outputCol="_page").transform(prepared)
-    words = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="_tokens", outputCol="_words").transform(hashed)
-    return words.drop("_tokens", *page)
+    weights = np.zeros(len(scale))
+    value, slope = loss(weights)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(MOST_STEPS):
+        way, parts = -slope, []
+        for moved, bent in reversed(past):
+            parts.append(moved @ way / (moved @ bent))
+            way = way - parts[-1] * bent
+        way = way * (past[-1][0] @ past[-1][1] / (past[-1][1] @ past[-1][1]) if past else 1 / max(np.linalg.norm(slope), 1e-12))
+        for (moved, bent), part in zip(past, reversed(parts)):
+            way = way + moved * (part - bent @ way / (moved @ bent))
+        step = 1.0
+        while (tried := loss(weights + step * way))[0] > value + 1e-4 * step * (slope @ way) and step > 1e-9:
+            step /= 2
+        if tried[0] >= value:
+            break
+        if (step * way) @ (tried[1] - slope) > 1e-14:
+            past = [*past[1 - REMEMBERED:], (step * way, tried[1] - slope)]
+        weights, gained, (value, slope) = weights + step * way, value - tried[0], tried
+        if gained < 1e-7 * value:
+            break
+    return weights * scale
 
 
-def _classifier(features: str, penalty: float) -> LogisticRegression:
-    return LogisticRegression(featuresCol=features, labelCol="label", regParam=penalty, maxIter=40, standardization=False,
-                              rawPredictionCol=f"{features}_raw", probabilityCol=f"{features}_p", predictionCol=f"{features}_y")
+def calibrated(odds: np.ndarray, clean: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Weights of the views' log-odds, and a start, that fit labelled documents best (Newton's method).
+    A weight is never negative, since a view that misleads here should rather be left out."""
+    inputs = np.hstack([np.clip(odds, -30, 30), np.ones((len(odds), 1))])
+    weights, penalty = np.array([0.5, 0.5, 0.0]), np.diag([1e-1, 1e-1, 1e-3])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+        slope = inputs.T @ (share * (p - clean)) + penalty @ (weights - [0.5, 0.5, 0.0])
+        weights = weights - np.linalg.solve((inputs * (share * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ inputs + penalty, slope)
+        weights[:2] = np.clip(weights[:2], 0, 10)
+    return weights
 
 
-def _odds(frame: DataFrame, models: dict[str, LogisticRegressionModel]) -> DataFrame:
-    """``frame`` with each view's log-odds of being clean in place of its features."""
-    for features, model in models.items():
-        frame = model.transform(frame).withColumn(f"{features}_odds", vector_to_array(f"{features}_raw")[1]).drop(
-            features, f"{features}_raw", f"{features}_p", f"{features}_y")
-    return frame
+LESSON = pa.schema([("doc_id", pa.int64()), ("clean", pa.bool_()), ("pupil", pa.string()), ("share", pa.float64()),
+                    *((f"{view}_{part}", pa.binary()) for view in VIEWS for part in ("places", "values"))])
+
+
+def _lessons(documents: DataFrame, taught: DataFrame) -> DataFrame:
+    """The features of the documents that ``taught`` (taught_id, clean, pupil, share) names."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            parts = []
+            for features in views_of(batch).values():
+                bounds = features.offsets.tolist()
+                parts += [pa.array([x[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()) for x in (features.places, features.values)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).cast(LESSON.field(c).type) for c in ("doc_id", "clean", "pupil", "share")), *parts],
+                                             schema=LESSON)
+
+    # As many ids as learning is bounded to.
+    chosen = documents.join(F.broadcast(taught), F.col("doc_id") == F.col("taught_id")).drop("taught_id")
+    return chosen.mapInArrow(describe, "doc_id long, clean boolean, pupil string, share double, " + ", ".join(
+        f"{name} binary" for name in LESSON.names[4:]))
+
+
+def _learned(lessons: DataFrame, max_features: int) -> dict[str, np.ndarray]:
+    """Both views' weights and those that join them, from one task over the bounded lessons."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, size = [], 0
+        for batch in batches:
+            upto = size + np.cumsum([len(x.as_buffer()) // 4 for x in batch.column("words_places")])
+            batch = batch.slice(0, max(int(np.searchsorted(upto, max_features, side="right")), 1 - len(kept)))
+            kept, size = [*kept, batch], int(upto[-1]) if len(upto) else size
+        rows = pa.Table.from_batches(kept)
+        rows = rows.take(np.argsort(np.vectorize(lambda x: zlib.crc32(str(x).encode()))(rows.column("doc_id").to_numpy()), kind="stable"))
+        views = {}
+        for view in VIEWS:
+            places, values = (rows.column(f"{view}_{part}").to_pylist() for part in ("places", "values"))
+            views[view] = Features(offsets_of(np.array([len(x) // 4 for x in places])), np.frombuffer(b"".join(places), np.int32),
+                                   np.frombuffer(b"".join(values), np.float32))
+        clean, pupil, share = rows.column("clean").to_numpy(), np.array(rows.column("pupil").to_pylist()), rows.column("share").to_numpy()
+        apart = np.zeros(len(clean), bool)
+        for kind in (True, False):  # every fifth labelled document of a kind
+            apart[np.flatnonzero((pupil == "both") & (clean == kind))[::5]] = True
+        if min((apart & clean).sum(), (apart & ~clean).sum()) < LEAST_APART:
+            apart[:] = False
+        labelled = pupil == "both"
+        usual = share[labelled & clean].sum() / share[labelled].sum()
+        weights = {}
+        for view, features in views.items():
+            own = np.flatnonzero(~apart & np.isin(pupil, ["both", view]))
+            weights[view] = fit(features.rows(own), clean[own], view, usual)
+        joint = np.array([0.5, 0.5, 0.0])
+        if apart.any():
+            odds = np.stack([views[view].odds(weights[view])[apart] for view in VIEWS], axis=1)
+            joint = calibrated(odds, clean[apart], share[apart])
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (*weights.values(), joint)], [*VIEWS, "joint"])
+
+    row = lessons.coalesce(1).mapInArrow(learn, "words binary, page binary, joint binary").first()
+    return {name: np.frombuffer(row[name]) for name in row.asDict()}
 
 
 class QualityModel:
-    """Both views' classifiers and the regression that joins them."""
+    """Both views' weights and those that join them."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights = weights
 
-    def __init__(self, views: dict[str, LogisticRegressionModel], joint: LogisticRegressionModel):
-        self.views, self.joint = views, joint
+    def _mapped(self, documents: DataFrame, added: list[str], make) -> DataFrame:
+        shared = documents.sparkSession.sparkContext.broadcast(self.weights)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                odds = {view: features.odds(shared.value[view]) for view, features in views_of(batch).items()}
+                yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(x, pa.float64()) for x in make(odds, shared.value))],
+                                                 [*batch.schema.names, *added])
+
+        schema = T.StructType([*documents.schema.fields, *(T.StructField(name, T.DoubleType()) for name in added)])
+        return documents.mapInArrow(run, schema)
+
+    def odds(self, documents: DataFrame) -> DataFrame:
+        """``documents`` with each view's log-odds of being clean."""
+        return self._mapped(documents, list(VIEWS), lambda odds, _: odds.values())
 
     def score(self, documents: DataFrame, score: str = "clean_score") -> DataFrame:
         """``documents`` with the probability of being clean as column ``score``."""
-        weights, start = self.joint.coefficients.toArray(), float(self.joint.intercept)
-        odds = F.lit(start)
-        for view, weight in zip(self.views, weights):
-            odds = odds + float(weight) * F.col(f"{view}_odds")
-        scored = _odds(with_views(documents), self.views)
-        return scored.withColumn(score, 1 / (1 + F.exp(-odds))).drop(*(f"{v}_odds" for v in self.views))
+
+        def joined(odds: dict[str, np.ndarray], weights: dict[str, np.ndarray]) -> list[np.ndarray]:
+            together = sum(np.clip(odds[view], -30, 30) * weight for view, weight in zip(VIEWS, weights["joint"])) + weights["joint"][2]
+            return [1 / (1 + np.exp(-np.clip(together, -500, 500)))]
+
+        return self._mapped(documents.drop(score), [score], joined)
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS, sure: float = SURE,
-                  max_labelled: int = MAX_LABELLED, max_unlabelled: int = MAX_UNLABELLED) -> QualityModel | None:
+def _taught(scored: DataFrame, sure: float, most: int, turn: int) -> DataFrame:
+    """Documents that one view is sure of, as lessons for the other: about ``most`` for each view, half of
+    them clean, divided evenly among sources."""
+    limit = float(np.log(sure / (1 - sure)))
+    pupils = F.explode(F.array(F.struct(F.lit("words").alias("pupil"), F.col("page").alias("odds")),
+                               F.struct(F.lit("page").alias("pupil"), F.col("words").alias("odds"))))
+    kind = ["pupil", "clean", "source"]
+    known = scored.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), pupils.alias("x")).where(F.abs("x.odds") > limit).select(
+        "doc_id", "source", "x.pupil", (F.col("x.odds") > 0).alias("clean"))
+    groups = known.groupBy(*kind).agg(F.count(F.lit(1)).alias("n"))
+    sources = groups.groupBy("pupil", "clean").agg(F.count(F.lit(1)).alias("sources"))
+    chances = groups.join(sources, ["pupil", "clean"]).select(*kind, (F.lit(most / 2) / F.col("sources") / F.col("n")).alias("chance"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
+    return known.join(chances, kind).where(draw < F.col("chance")).select(
+        F.col("doc_id").alias("taught_id"), "clean", "pupil", F.lit(1.0).alias("share"))
+
+
+def train_quality(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS, sure: float = SURE, max_labelled: int = MAX_LABELLED,
+                  max_taught: int = MAX_TAUGHT, max_features: int = MAX_FEATURES) -> QualityModel | None:
     """Learn from ``labels`` (doc_id, quality, toxic): clean means quality 1 and not toxic.
 
     Rows without a quality or a doc_id teach nothing, a NULL toxic counts as not toxic, and of several
-    labels for a document the worst holds. Returns None if the labels do not show both kinds.
+    labels for a document the worst holds. Up to ``max_labelled`` labelled documents are drawn, half of
+    them of each kind as far as there are as many. With fewer than 50 of either kind both views weigh
+    the same and nothing is calibrated. Returns None if the labelled documents are not of both kinds.
     """
     spark = documents.sparkSession
-    label = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)).cast("double")
-    marks = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-             .groupBy("doc_id").agg(F.min(label).alias("label")))
-    n_labelled, n_all = marks.count(), documents.count()
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
-    picked = marks.where(draw < max_labelled / max(n_labelled, 1))
-    share = max_unlabelled / max(n_all - n_labelled, 1)
-    plain = documents.select("doc_id", *(c for c in ("text", "source", "lang") if c in documents.columns))
-    # At most max_labelled small rows, so the texts stay where they are.
-    pool = plain.join(F.broadcast(picked.withColumn("picked", F.lit(True))), "doc_id", "left").where(
-        F.col("picked") | (draw < share))
-    folder = work_folder(spark, "quality-features")
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5))
-    with_views(pool).select("doc_id", "label", part.alias("part"), "_words", "_page").write.parquet(folder)
-    pool = spark.read.parquet(folder).coalesce(LEARNING_TASKS)  # bounded, and read in every iteration
-    own = pool.where(F.col("label").isNotNull() & (F.col("part") > 0)).select("label", "_words", "_page").persist()
-    if own.select("label").distinct().count() < 2:
+    folder = work_folder(spark, "quality")
+    plain = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+                             *(F.col(c).cast("string") if c in documents.columns else F.lit(None).cast("string").alias(c) for c in ("source", "lang")))
+    clean = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)
+    marks = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).groupBy(
+        F.col("doc_id").cast("long").alias("taught_id")).agg(F.min(clean).alias("clean"))
+    marks = marks.join(plain.select("doc_id"), F.col("taught_id") == F.col("doc_id"), "left_semi")
+    counts = {r["clean"]: r["count"] for r in marks.groupBy("clean").count().collect()}
+    if len(counts) < 2:
         return None
-    unknown = pool.where(F.col("label").isNull()).select("_words", "_page").persist()
-    penalties = {"_words": 1e-4, "_page": 1e-4}
-    taught = {view: own for view in penalties}
-    views = {view: _classifier(view, p).fit(own) for view, p in penalties.items()}
-    for _ in range(rounds):
-        for view, other in (("_words", "_page"), ("_page", "_words")):
-            clean = vector_to_array(F.col(f"{other}_p"))[1]
-            guessed = views[other].transform(unknown).where((clean > sure) | (clean < 1 - sure))
-            taught[view] = own.unionByName(guessed.select((clean > 0.5).cast("double").alias("label"), "_words", "_page"))
-        views = {view: _classifier(view, p).fit(taught[view]) for view, p in penalties.items()}
-    apart = pool.where(F.col("label").isNotNull() & (F.col("part") == 0))
-    odds = VectorAssembler(inputCols=[f"{v}_odds" for v in views], outputCol="odds").transform(_odds(apart, views))
-    joint = LogisticRegression(featuresCol="odds", labelCol="label", regParam=1e-3).fit(odds)
-    own.unpersist()
-    unknown.unpersist()
-    return QualityModel(views, joint)
+    fewer = min(counts.values())
+    most = max(max_labelled // 2, max_labelled - fewer)
+    chance = {kind: min(1.0, (most if n > fewer else max_labelled // 2) / n) for kind, n in counts.items()}
+    chances = F.when(F.col("clean"), chance[True]).otherwise(chance[False])
+    draw = F.pmod(F.xxhash64("taught_id"), F.lit(1 << 30)) / float(1 << 30)
+    marks.where(draw < chances).select("taught_id", "clean", F.lit("both").alias("pupil"), (1 / chances).alias("share")).write.parquet(
+        f"{folder}/labelled")
+    taught = spark.read.parquet(f"{folder}/labelled")
+
+    def learned(name: str, lessons: DataFrame) -> QualityModel:
+        _lessons(plain, lessons).write.parquet(f"{folder}/{name}")  # described by many tasks, learned by one
+        return QualityModel(_learned(spark.read.parquet(f"{folder}/{name}"), max_features))
+
+    model = learned("lessons", taught)
+    for turn in range(rounds):
+        model.odds(plain.join(marks, F.col("doc_id") == F.col("taught_id"), "left_anti")).select("doc_id", "source", *VIEWS).write.parquet(
+            f"{folder}/scored-{turn}")
+        _taught(spark.read.parquet(f"{folder}/scored-{turn}"), sure, max_taught, turn).write.parquet(f"{folder}/taught-{turn}")
+        model = learned(f"lessons-{turn}", taught.unionByName(spark.read.parquet(f"{folder}/taught-{turn}")))
+    return model
 
 
 def document_quality(documents: DataFrame, labels: DataFrame, clean_from: float = CLEAN_FROM,
                      score: str = "clean_score", clean: str = "clean") -> DataFrame:
-    """``documents`` with the columns ``score`` and ``clean`` (a score from ``clean_from`` on).
+    """``documents`` with the columns ``score`` and ``clean`` (a score from ``clean_from`` on), which replace
+    columns of these names.
 
-    Without labels of both kinds nothing can be told apart: every document then counts as clean, with
-    a NULL score. Other columns and repeated rows pass unchanged.
+    Without labelled documents of both kinds nothing can be told apart: every document then counts as
+    clean, with a NULL score. Other columns and repeated rows pass unchanged.
     """
     model = train_quality(documents, labels)
     scored = model.score(documents, score) if model else documents.withColumn(score, F.lit(None).cast("double"))
@@ -142,5 +338,5 @@ def document_quality(documents: DataFrame, labels: DataFrame, clean_from: float
 
 def document_quality_at(spark: SparkSession, root: str) -> DataFrame:
     """Quality of the whole documents table, learned from the labels table."""
-    scored = document_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    scored = document_quality(read_table(spark, root, "documents").select("doc_id", "text", "source", "lang"), read_table(spark, root, "labels"))
     return scored.select("doc_id", "clean_score", "clean")

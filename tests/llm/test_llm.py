@@ -235,6 +235,20 @@ def test_quality_on_held_out_documents(spark, none):
     assert text_quality.document_quality(frame, labels.limit(0)).where("not clean").count() == 0
 
 
+@pytest.mark.parametrize("of_each", [1, 3, 20])
+def test_quality_from_few_labels(spark, of_each):
+    drawn = random.Random(of_each)
+    texts = [" ".join(drawn.choices(WORDS, k=60) + ["awful", "trashy"] * 3 * (i % 2)) for i in range(200)]
+    rows = [(i, t, "en", "web", 1.0, b"x") for i, t in enumerate([*texts, "sail " * 40_000, None])]
+    frame = spark.createDataFrame([*rows, rows[7]], "doc_id long, text string, lang string, source string, clean_score double, words binary")
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(2 * of_each)], "doc_id long, quality int, toxic int")
+    judged = text_quality.document_quality(frame, labels).collect()
+    assert len(judged) == 203 and all(0 <= r["clean_score"] <= 1 and r["words"] == b"x" for r in judged)
+    known = [r["clean"] == (r["doc_id"] % 2 == 0) for r in judged if r["doc_id"] < 200]
+    assert sum(known) >= {1: 150, 3: 180, 20: 199}[of_each]
+    assert text_quality.document_quality(frame.limit(0), labels).count() == 0
+
+
 def test_revisits_take_the_latest_agreeing_response(spark):
     at = lambda day, hour=0: datetime(2024, 1, day, hour)
     made = [(1, "http://www.Made.example/a/?utm_source=x#top", at(1), 200, {"ETag": '"1"', "Content-Length": "9", "Age": "1"}),
