@@ -108,9 +108,10 @@ def index_keys(tokens: np.ndarray, counts: np.ndarray, frequent: float, percent:
     return np.unique(np.concatenate(keys))
 
 
-def parity_bits(tokens: np.ndarray, scale: int) -> bytes:
-    """Whether an odd number of tokens falls on each bit; about four bits per token."""
-    bits = 1 << max(9, scale + 2)
+def parity_bits(tokens: np.ndarray, scale: int, percent: int) -> bytes:
+    """Whether an odd number of tokens falls on each bit. There are eight times as many bits as tokens may
+    differ between similar sets, which is enough to tell the others apart."""
+    bits = max(512, 1 << (16 * (100 - percent) * (1 << scale) // (100 + percent)).bit_length())
     odd = np.bincount((tokens >> np.uint64(12)).astype(np.int64) & (bits - 1), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -134,7 +135,7 @@ def _index(documents: DataFrame, width: int, percent: int, counts: np.ndarray) -
                     scales = sorted({n.bit_length() - 1, (n * 100 // percent).bit_length() - 1}) if n else [-1]
                     for i, scale in enumerate(scales):
                         rows.append((doc_id, n, *digest, i == 0, scale, [] if not n else index_keys(
-                            tokens, table, frequent, percent, scale).view(np.int64), b"" if not n else parity_bits(tokens, scale)))
+                            tokens, table, frequent, percent, scale).view(np.int64), b"" if not n else parity_bits(tokens, scale, percent)))
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, INDEX.types)], INDEX.names)
 
