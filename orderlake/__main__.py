@@ -5,6 +5,7 @@
         --out s3a://bucket/out/most_sold --format parquet
     python -m orderlake run sales.cohort_retention --tables /data/retail --show 20
     python -m orderlake publish most-sold-products --tables /data/retail --to /data/warehouse
+    python -m orderlake publish order-summary --delivered /data/delivered --to /data/warehouse
     python -m orderlake load /data/delivered --file cleaned_products.csv=PRODUCTS --to /data/warehouse
     python -m orderlake refresh /data/delivered --to jdbc:postgresql://host/shop --schema SALES --login login.json
 
@@ -14,7 +15,9 @@ folder) or shown.
 
 ``publish``, ``load`` and ``refresh`` replace tables in a target: a folder, or a database
 given by its JDBC URL with a JSON file of connection properties (user, password, driver).
-They end with status 1 if a table failed.
+A table whose input file is missing is skipped and keeps its rows. Every command adds the
+status of its tables to the table LOAD_STATUS of the target, and ends with exit code 1 if one
+was not published.
 """
 
 from __future__ import annotations
@@ -30,9 +33,11 @@ import orderlake.plans as plans
 from orderlake.plans import loads, reports
 from orderlake.session import build_session
 from orderlake.sinks.targets import FolderTarget, JdbcTarget, Target
+from orderlake.sources.files import list_files
 
 SUFFIX = "_at"
-REPORTS = {"most-sold-products": reports.publish_most_sold_products, "order-summary": reports.publish_order_summary}
+REPORTS = {"most-sold-products": (reports.MOST_SOLD_TABLE, reports.publish_most_sold_products),
+           "order-summary": (reports.ORDER_SUMMARY_TABLE, reports.publish_order_summary)}
 
 
 def available_jobs() -> list[str]:
@@ -59,18 +64,25 @@ def target_of(args: argparse.Namespace) -> Target:
 
 
 def fill_target(args: argparse.Namespace) -> int:
-    """Run ``publish``, ``load`` or ``refresh``; 1 if a table failed."""
+    """Run ``publish``, ``load`` or ``refresh``; 1 if a table was not published."""
     spark, target = build_session(f"orderlake {args.command}", master=args.master), target_of(args)
     if args.command == "publish":
-        REPORTS[args.report](spark, args.tables, target)
-        return 0
-    if args.command == "load":
+        table, publish = REPORTS[args.report]
+        if args.tables:
+            publish(spark, args.tables, target)
+            result = loads.LoadResult(table, "loaded", target.read(spark, table).count())
+        else:
+            delivered = {f.name: f.path for f in list_files(spark, args.delivered)}
+            result = loads.publish_report_from_files(spark, delivered, target, table, show=True)
+        status = loads.status_frame(spark, [result])
+    elif args.command == "load":
         named = [entry.partition("=") for entry in args.file]
         status = loads.load_manifest(spark, args.folder, [loads.ManifestEntry(f, t, args.limit) for f, _, t in named], target)
     else:
         status = loads.refresh_warehouse(spark, args.folder, target, args.prefix)
     status.show(truncate=False)
-    return int(not status.where("status = 'failed'").isEmpty())
+    loads.record_status(spark, target, status)
+    return int(not status.where("status in ('failed', 'skipped')").isEmpty())
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -85,7 +97,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     publish = sub.add_parser("publish", help="build a report and replace its table")
     publish.add_argument("report", choices=sorted(REPORTS))
-    publish.add_argument("--tables", required=True, help="folder holding <name>.parquet tables")
+    source = publish.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding <name>.parquet tables")
+    source.add_argument("--delivered", help="folder of the delivered cleaned_*.csv files")
     load = sub.add_parser("load", help="load CSV files into tables of their own")
     load.add_argument("folder", help="folder of the delivered files")
     load.add_argument("--file", action="append", required=True, metavar="NAME=TABLE", help="may be repeated")

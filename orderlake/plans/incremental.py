@@ -8,9 +8,10 @@ overwrite, so the cost of a merge follows the size of the delivery, not of the t
 * ``upsert_current_items``: a delivery of order-item exports merged into the
   current-state table by item id; the later export wins, so merging the same or an
   older delivery again changes nothing.
-* ``update_order_summary``: the delivery is added to the stored order items (kept
-  in buckets of order id) under its own name, and only the orders it touches are
-  recomputed. Running the same delivery again replaces its rows and adds nothing.
+* ``update_order_summary``: the delivery is added to the stored order items under its
+  own name, and only the orders it touches are recomputed. Running the same delivery
+  again adds nothing. A corrected one replaces the first version, and the orders that
+  only the first version held are recomputed too.
 """
 
 from __future__ import annotations
@@ -19,16 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.history import latest_per_key
+from orderlake.plans.deliveries import Deliveries
 from orderlake.plans.reports import order_summary
 from orderlake.session import checkpoint_root
 
 BUCKET = "bucket"
-DELIVERY = "delivery"
+ITEMS = "ORDER_ITEMS"
+TOUCHED = "TOUCHED_ORDERS"
 DEFAULT_BUCKETS = 64
 
 
 class BucketedTable:
-    """A Parquet table in hash buckets of one key column."""
+    """A Parquet table in hash buckets of one key column; rows without a key don't belong in it."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS):
         self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
@@ -44,25 +47,18 @@ class BucketedTable:
         df = self.spark.read.parquet(self.path)
         if buckets is not None:
             df = df.where(F.col(BUCKET).isin(buckets))
-        return df.drop(BUCKET, DELIVERY)
+        return df.where(F.col(self.key).isNotNull()).drop(BUCKET)
 
-    def store_delivery(self, df: DataFrame, delivery: str) -> None:
-        """Add a delivery's rows, or replace them if a delivery of this name is stored already.
-
-        A table filled by deliveries takes all its rows this way, the first ones too.
-        """
-        (df.withColumn(BUCKET, self.bucket_of()).withColumn(DELIVERY, F.lit(delivery))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET, DELIVERY).parquet(self.path))
-
-    def replace_buckets(self, df: DataFrame) -> None:
-        """Replace exactly the buckets present in ``df``; the others stay untouched.
+    def replace_buckets(self, df: DataFrame, buckets: list[int]) -> None:
+        """Replace the given buckets by ``df``, which holds all their rows; the others stay untouched.
 
         ``df`` may be computed from this table; it is checkpointed first so the write
-        never reads the files it replaces.
+        never reads the files it replaces. A row without a key stands in each bucket, since
+        Spark would leave one alone for which there are no rows.
         """
         checkpoint_root(self.spark)
-        staged = df.withColumn(BUCKET, self.bucket_of()).checkpoint()
+        marks = self.spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
+        staged = df.withColumn(BUCKET, self.bucket_of()).unionByName(marks, allowMissingColumns=True).checkpoint()
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
 
@@ -79,18 +75,29 @@ def upsert_current_items(target: BucketedTable, delivery: DataFrame) -> None:
     if not buckets:
         return
     merged = latest_per_key(target.read(buckets).unionByName(latest), "id", "exported_at")
-    target.replace_buckets(merged)
+    target.replace_buckets(merged, buckets)
 
 
-def update_order_summary(summary: BucketedTable, items: BucketedTable, delivery: DataFrame,
+def store_items(items: Deliveries, delivery: DataFrame, name: str) -> None:
+    """Store order items under a delivery's name, with the orders that any version of it has touched."""
+    touched = delivery.select("order_id")
+    if items.has(name):
+        touched = touched.unionByName(items.read(TOUCHED, [name]))
+    items.store(name, {ITEMS: delivery, TOUCHED: touched.distinct()})
+
+
+def update_order_summary(summary: BucketedTable, items: Deliveries, delivery: DataFrame,
                          name: str, inventory_items: DataFrame, products: DataFrame) -> None:
-    """Store the delivery under its ``name`` and recompute only the orders it touches."""
-    items.store_delivery(delivery, name)
-    touched_orders = delivery.select("order_id").distinct()
+    """Store the delivery under its ``name`` and recompute only the orders it touches.
+
+    If a run stops after the delivery is stored, running it again still finds every order to recompute.
+    """
+    store_items(items, delivery, name)
+    touched_orders = items.read(TOUCHED, [name])
     buckets = summary.touched_buckets(touched_orders, "order_id")
     if not buckets:
         return
-    touched_items = items.read(buckets).join(touched_orders, "order_id", "left_semi")
+    touched_items = items.read(ITEMS).join(touched_orders, "order_id", "left_semi")
     recomputed = order_summary(touched_items, inventory_items, products)
     kept = summary.read(buckets).join(touched_orders, "order_id", "left_anti")
-    summary.replace_buckets(kept.unionByName(recomputed))
+    summary.replace_buckets(kept.unionByName(recomputed), buckets)

@@ -6,9 +6,12 @@
   failing entry is recorded and the rest still load.
 * ``append_typed_centers`` – the centers file into a declared, typed table that is
   created when absent and appended to on every run.
+* ``publish_report_from_files`` – one report built on the delivered files; if one that it
+  needs is missing, the report is skipped and keeps its rows.
 * ``refresh_warehouse``  – take the ``cleaned_`` files lying directly in the delivery
   folder, publish the four base tables and then both reports, recording each finished
   step so a stopped run can be resumed without loading anything twice.
+* ``record_status``, ``last_status`` – what became of each table, for later runs to read.
 
 Status tables have one row per manifest entry or step: they describe the run, not the
 data, and are the only rows built on the driver.
@@ -47,6 +50,15 @@ BASE_TABLE_FILES = (
 )
 REFRESH_TABLES = tuple(t for _, t in BASE_TABLE_FILES) + (MOST_SOLD_TABLE, ORDER_SUMMARY_TABLE)
 
+# What each report is built from, in the order of its arguments, and the rows to show of it.
+REPORTS = {
+    MOST_SOLD_TABLE: (("cleaned_order_items.csv", "cleaned_inventory_items.csv", "cleaned_products.csv",
+                       "cleaned_distribution_centers.csv"), most_sold_products, top_products),
+    ORDER_SUMMARY_TABLE: (("cleaned_order_items.csv", "cleaned_inventory_items.csv", "cleaned_products.csv"),
+                          order_summary, first_orders),
+}
+STATUS_TABLE = "LOAD_STATUS"
+
 # The declared centers table: name holds at most 100 characters.
 CENTERS_TABLE = "DISTRIBUTION_CENTERS"
 CENTERS_SCHEMA = StructType([
@@ -74,17 +86,19 @@ class LoadResult:
 
 
 def load_csv_to_table(spark: SparkSession, path: str, target: Target, table: str,
-                      limit_rows: int | None = None, show: bool = True) -> LoadResult:
+                      limit_rows: int | None = None, show: bool = True,
+                      opened: dict[str, DataFrame] | None = None) -> LoadResult:
     """Load one headered CSV file with inferred types into ``table``, replacing it.
 
     A cap keeps the first ``limit_rows`` rows in file order. The table's row count after
-    the write is read back from the target.
+    the write is read back from the target. ``opened`` keeps the file's inferred types for
+    other steps of the same run.
     """
     if not path_exists(spark, path):
         print(f"input file not found, load of {table} skipped: {path}")
         return LoadResult(table, "skipped")
     try:
-        df = first_rows(read_csv(spark, path), limit_rows)
+        df = first_rows(_opened(spark, path, opened), limit_rows)
         if show:
             preview(df, table)
         target.write(df, table, "overwrite")
@@ -95,6 +109,48 @@ def load_csv_to_table(spark: SparkSession, path: str, target: Target, table: str
         return LoadResult(table, "failed", None, str(exc))
 
 
+def _opened(spark: SparkSession, path: str, opened: dict[str, DataFrame] | None) -> DataFrame:
+    """The CSV file at ``path``; its types are inferred once for all users of ``opened``."""
+    opened = {} if opened is None else opened
+    if path not in opened:
+        opened[path] = read_csv(spark, path)
+    return opened[path]
+
+
+def publish_report_from_files(spark: SparkSession, delivered: dict[str, str], target: Target, table: str,
+                              show: bool = False, opened: dict[str, DataFrame] | None = None) -> LoadResult:
+    """Build one report on the delivered files (name to path) and replace its table.
+
+    If a file is missing, it is named and the report skipped; a failure is reported. In
+    both cases the table keeps its rows.
+    """
+    names, build, head = REPORTS[table]
+    missing = [name for name in names if name not in delivered]
+    if missing:
+        print(f"input file not found, report {table} skipped: {missing[0]}")
+        return LoadResult(table, "skipped", None, f"missing {missing[0]}")
+    try:
+        report = build(*(_opened(spark, delivered[name], opened) for name in names))
+        if show:
+            preview(report, table, head(report, 5))
+        target.write(report, table, "overwrite")
+        return LoadResult(table, "loaded", target.read(spark, table).count())
+    except Exception as exc:
+        print(f"report {table} failed: {exc}")
+        return LoadResult(table, "failed", None, str(exc))
+
+
+def record_status(spark: SparkSession, target: Target, status: DataFrame) -> None:
+    """Add a run's status rows to LOAD_STATUS, so that they outlive the run."""
+    target.write(status.withColumn("finished_at", F.current_timestamp()), STATUS_TABLE, "append")
+
+
+def last_status(spark: SparkSession, target: Target) -> DataFrame:
+    """The latest status of each table."""
+    return target.read(spark, STATUS_TABLE).groupBy("table_name").agg(
+        F.max_by(F.struct("status", "rows_loaded"), "finished_at").alias("last")).select("table_name", "last.*")
+
+
 def load_manifest(spark: SparkSession, folder: str, manifest: list[ManifestEntry],
                   target: Target, show: bool = False) -> DataFrame:
     """Load every manifest entry in order; one status row per entry."""
@@ -184,8 +240,9 @@ def refresh_warehouse(spark: SparkSession, folder: str, target: Target, prefix:
                       stop_after: str | None = None, show: bool = False) -> DataFrame:
     """Full refresh from the delivery folder; one status row per step.
 
-    Base tables load with no caps; the reports read the delivered files themselves. A
-    failed step is reported and later steps still run. With ``progress`` finished steps
+    Base tables load with no caps; the reports read the delivered files themselves, whose
+    types are inferred once. A step without its input is skipped, a failed one is
+    reported, and later steps still run. With ``progress`` finished steps
     are recorded and skipped on a rerun; ``stop_after`` ends the run after that step.
     """
     delivered = {f.name: f.path for f in list_files(spark, folder, prefix)}
@@ -193,6 +250,7 @@ def refresh_warehouse(spark: SparkSession, folder: str, target: Target, prefix:
         progress.delivery = delivery_fingerprint(
             spark, [delivered[name] for name, _ in BASE_TABLE_FILES if name in delivered])
     done = progress.finished() if progress else set()
+    opened: dict[str, DataFrame] = {}
     results: list[LoadResult] = []
 
     def finish(result: LoadResult) -> None:
@@ -207,43 +265,13 @@ def refresh_warehouse(spark: SparkSession, folder: str, target: Target, prefix:
             results.append(LoadResult(table, "done earlier"))
             continue
         path = delivered.get(file_name, f"{folder.rstrip('/')}/{file_name}")
-        finish(load_csv_to_table(spark, path, target, table, None, show))
+        finish(load_csv_to_table(spark, path, target, table, None, show, opened))
 
-    def report_step(table: str, build) -> LoadResult:
+    for table in REPORTS:
         if table in done:
-            return LoadResult(table, "done earlier")
-        try:
-            report = build()
-            target.write(report, table, "overwrite")
-            return LoadResult(table, "loaded", target.read(spark, table).count())
-        except Exception as exc:
-            print(f"report {table} failed: {exc}")
-            return LoadResult(table, "failed", None, str(exc))
-
-    def inputs(names):
-        missing = [n for n in names if n not in delivered]
-        if missing:
-            raise FileNotFoundError(f"required input not delivered: {missing[0]}")
-        return [read_csv(spark, delivered[n]) for n in names]
-
-    def most_sold():
-        oi, inv, prod, dc = inputs(["cleaned_order_items.csv", "cleaned_inventory_items.csv",
-                                    "cleaned_products.csv", "cleaned_distribution_centers.csv"])
-        report = most_sold_products(oi, inv, prod, dc)
-        if show:
-            preview(report, MOST_SOLD_TABLE, top_products(report, 5))
-        return report
-
-    def summary():
-        oi, inv, prod = inputs(["cleaned_order_items.csv", "cleaned_inventory_items.csv",
-                                "cleaned_products.csv"])
-        report = order_summary(oi, inv, prod)
-        if show:
-            preview(report, ORDER_SUMMARY_TABLE, first_orders(report, 5))
-        return report
-
-    finish(report_step(MOST_SOLD_TABLE, most_sold))
-    finish(report_step(ORDER_SUMMARY_TABLE, summary))
+            results.append(LoadResult(table, "done earlier"))
+        else:
+            finish(publish_report_from_files(spark, delivered, target, table, show, opened))
     return status_frame(spark, results)
 
 

@@ -3,6 +3,9 @@
 A target stores named tables. ``JdbcTarget`` writes to a database schema through
 Spark's JDBC writer, in batches, with one connection per write task. ``FolderTarget``
 keeps each table as Parquet in a shared folder, for lakes and for local runs.
+
+Both write a table's new rows aside and put them in place in one step at the end, so a
+write that fails halfway leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -11,10 +14,12 @@ from contextlib import suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.sinks.versions import Versions
+
 
 def _check_lengths(df: DataFrame, max_lengths: dict[str, int] | None) -> DataFrame:
     """Fail the write when a string is longer than its declared length.
@@ -76,25 +81,39 @@ class Target:
 
 @dataclass
 class FolderTarget(Target):
-    """Tables as Parquet folders ``<root>/<TABLE>`` in a shared file system."""
+    """Tables as Parquet below ``<root>/<TABLE>`` in a shared file system.
+
+    A replaced table keeps its last version beside the new one (see ``Versions``), so tables are to be
+    read through ``read``. Rows are appended to the published version; Spark moves the files of all
+    tasks there when the last one has ended, and each task's only once.
+    """
 
     root: str
 
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+    def versions(self, spark: SparkSession, table: str) -> Versions:
+        return Versions(spark, f"{self.root.rstrip('/')}/{table}")
 
     def write(self, df: DataFrame, table: str, mode: str = "overwrite",
               max_lengths: dict[str, int] | None = None) -> None:
-        _check_lengths(df, max_lengths).write.mode(mode).parquet(self.path(table))
+        versions = self.versions(df.sparkSession, table)
+        current, checked = versions.current(), _check_lengths(df, max_lengths)
+        if current and mode == "errorifexists":
+            raise ValueError(f"table {table} exists")
+        if current and mode == "append":
+            checked.write.mode("append").parquet(current)
+            return
+        place = versions.spare()
+        checked.write.mode("overwrite").parquet(place)
+        versions.publish(place)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table))
+        current = self.versions(spark, table).current()
+        if not current:
+            raise FileNotFoundError(f"no table {table} in {self.root}")
+        return spark.read.parquet(current)
 
     def exists(self, spark: SparkSession, table: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return path.getFileSystem(conf).exists(path)
+        return self.versions(spark, table).current() is not None
 
 
 @dataclass
@@ -104,17 +123,23 @@ class JdbcTarget(Target):
     ``properties`` carries user, password, driver and driver-specific options such as
     ``sslConnection``; they come from the caller, never from this package.
     ``batch_size`` rows go in one insert batch and ``num_partitions`` caps the number of
-    concurrent connections, so a large table does not open one per task. With
-    ``truncate_on_overwrite`` a replaced table keeps its definition (declared column
-    types, grants) and only loses its rows.
+    concurrent connections, so a large table does not open one per task.
+
+    Rows first go to a table of their own, named ``<table>_NEW``. Spark may repeat a task whose rows a
+    database already holds; if that table then has too many rows, the write fails. Otherwise one
+    transaction moves the rows: it runs ``replace`` or ``append``, in which ``{table}``, ``{new}`` and
+    ``{columns}`` stand for the names. By default a replaced table keeps its definition and grants. For
+    tables whose columns change, a database that can rename within a transaction takes, for example,
+    ``("DROP TABLE {table}", "ALTER TABLE {new} RENAME TO ORDER_SUMMARY")``.
     """
 
     url: str
     schema: str | None = None
     properties: dict[str, str] = field(default_factory=dict)
-    batch_size: int = 1000
+    batch_size: int = 200
     num_partitions: int | None = None
-    truncate_on_overwrite: bool = False
+    append: tuple[str, ...] = ("INSERT INTO {table} ({columns}) SELECT {columns} FROM {new}", "DROP TABLE {new}")
+    replace: tuple[str, ...] = ("DELETE FROM {table}", "INSERT INTO {table} ({columns}) SELECT {columns} FROM {new}", "DROP TABLE {new}")
 
     def qualified(self, table: str) -> str:
         return f"{self.schema}.{table}" if self.schema else table
@@ -124,8 +149,6 @@ class JdbcTarget(Target):
                    "batchsize": str(self.batch_size)}
         if self.num_partitions:
             options["numPartitions"] = str(self.num_partitions)
-        if self.truncate_on_overwrite:
-            options["truncate"] = "true"
         options.update(self.properties)
         return options
 
@@ -137,10 +160,44 @@ class JdbcTarget(Target):
                 f"{name} VARCHAR({limit})" for name, limit in max_lengths.items())
         return options
 
+    def save(self, df: DataFrame, table: str, mode: str, max_lengths: dict[str, int] | None) -> None:
+        """Hand ``df`` to Spark's JDBC writer."""
+        df.write.format("jdbc").options(**self.write_options(table, max_lengths)).mode(mode).save()
+
+    def execute(self, spark: SparkSession, statements: list[str]) -> None:
+        """Run the statements in one transaction."""
+        jvm = spark.sparkContext._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        if "driver" in self.properties:
+            jvm.java.lang.Class.forName(self.properties["driver"], True, jvm.java.lang.Thread.currentThread().getContextClassLoader())
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
     def write(self, df: DataFrame, table: str, mode: str = "overwrite",
               max_lengths: dict[str, int] | None = None) -> None:
-        (_check_lengths(df, max_lengths).write.format("jdbc")
-         .options(**self.write_options(table, max_lengths)).mode(mode).save())
+        spark, new, sent = df.sparkSession, f"{table}_NEW", Observation()
+        if mode == "errorifexists":
+            self.save(_check_lengths(df, max_lengths), table, mode, max_lengths)
+            return
+        self.save(_check_lengths(df, max_lengths).observe(sent, F.count(F.lit(1)).alias("rows")), new, "overwrite", max_lengths)
+        stored = self.read(spark, new).count()
+        if stored != sent.get["rows"]:
+            raise RuntimeError(f"{new} holds {stored} rows instead of {sent.get['rows']}, since tasks were repeated; {table} is unchanged")
+        if not self.exists(spark, table):
+            self.save(df.limit(0), table, "errorifexists", max_lengths)
+        names = {"table": self.qualified(table), "new": self.qualified(new), "columns": ", ".join(f'"{c}"' for c in df.columns)}
+        self.execute(spark, [s.format(**names) for s in (self.append if mode == "append" else self.replace)])
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.format("jdbc").options(**self._options(table)).load()

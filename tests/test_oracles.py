@@ -6,7 +6,7 @@ Runs at sf0.01 and on the small table copy with NULLs, repeated rows and repeate
 import pytest
 
 from helpers import data_dir, duck, same_rows
-from orderlake.plans import cleaning, delivered, history, loads, quality, reports, sales, stock
+from orderlake.plans import cleaning, delivered, deliveries, history, loads, quality, reports, sales, stock
 from orderlake.sources import tables
 
 CASES = [
@@ -56,6 +56,7 @@ CASES = [
     (delivered.csv_scan_typed_at, delivered.CSV_SCAN_TYPED_SQL),
     (delivered.csv_scan_inferred_at, delivered.CSV_SCAN_INFERRED_SQL),
     (delivered.order_item_lines_quarantine_at, delivered.ORDER_ITEM_LINES_QUARANTINE_SQL),
+    (deliveries.delivered_order_items_load_at, deliveries.DELIVERED_ORDER_ITEMS_LOAD_SQL),
     (tables.load_table_set_at, tables.LOAD_TABLE_SET_SQL),
     (loads.row_cap_at, loads.ROW_CAP_SQL),
     (loads.folder_ingest_at, loads.FOLDER_INGEST_SQL),
