@@ -6,6 +6,8 @@ Equal hashes of a benchmark item and a document give an alignment; along it, wor
 score +1 and words that differ -2, and the best stretch decides. All of it is DataFrame
 expressions: positions are exploded, hashed and looked up in one pass over the documents, and
 only hits move on.
+
+Short items would also be found by chance if words of theirs could be replaced. They are hashed whole.
 """
 
 from __future__ import annotations
@@ -26,9 +28,15 @@ MIN_WORDS = 9
 MAX_BROADCAST_SEEDS = 1_000_000
 
 
+# Scripts written without spaces between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
+
+
 def words_of(text: Column) -> Column:
-    """Lower-case words: runs of letters, marks and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    """Lower-case words: runs of letters, marks and digits; in scripts without spaces, each character with its marks."""
+    plain = F.octet_length(text) == F.length(text)  # ASCII only
+    spaced = F.when(plain, F.lower(text)).otherwise(F.regexp_replace(F.lower(text), UNSPACED, " $1 "))
+    return F.filter(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
 
 def _seeds(words: str, at: str) -> Column:
@@ -60,24 +68,29 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_score: in
     """(doc_id, item_id, start_word, score, item_words) for every document (doc_id, text) that holds a
     passage of a benchmark item (item_id, text), with the best place of each item.
 
-    A passage counts from ``min_score`` on, or if four fifths of the item's words agree. Items of fewer
-    than ``min_words`` words are not searched for: such word runs also occur by chance. Rows with a
-    NULL or empty text hold and match nothing; repeated documents or items give one row per pair of
+    A passage counts from ``min_score`` on, or if four fifths of the item's words agree. Of items with fewer
+    than ``min_words`` words all must agree; the fewer there are (``item_words``), the likelier is a match by
+    chance. Rows with a NULL or empty text hold and match nothing; repeated documents or items give one row per pair of
     ids. Empty tables give no rows. Other columns are ignored.
 
     The benchmark's hashes are counted first and broadcast up to ``max_broadcast`` of them; a larger
     benchmark is joined by shuffling hashes.
     """
     items = (benchmark.select("item_id", words_of(F.col("text").cast("string")).alias("item_words"))
-             .where(F.size("item_words") >= min_words).distinct())
-    seeds = (_positions(items, "item_words", "item_at")
+             .where(F.size("item_words") > 0).distinct())
+    facts = [F.size("item_words").alias("n_words"), F.array_join("item_words", " ").alias("item")]
+    whole = items.where(F.size("item_words") < min_words).select(
+        "item_id", F.lit(0).alias("item_at"), *facts, F.xxhash64(F.lit(-1), "item_words").alias("seed"))
+    short = sorted(row["n_words"] for row in whole.select("n_words").distinct().collect())  # fewer than min_words
+    seeds = (_positions(items.where(F.size("item_words") >= min_words), "item_words", "item_at")
              .where(F.col("item_at") <= F.size("item_words") - MIN_SPAN)
-             .select("item_id", "item_at", F.size("item_words").alias("n_words"),
-                     F.array_join("item_words", " ").alias("item"), F.explode(_seeds("item_words", "item_at")).alias("seed")))
+             .select("item_id", "item_at", *facts, F.explode(_seeds("item_words", "item_at")).alias("seed"))).unionByName(whole)
     small = seeds.limit(max_broadcast + 1).count() <= max_broadcast
     texts = documents.select("doc_id", words_of(F.col("text").cast("string")).alias("words"))
-    spots = (_positions(texts, "words", "at").where(F.col("at") <= F.size("words") - MIN_SPAN)
-             .select("doc_id", "words", "at", F.explode(_seeds("words", "at")).alias("seed")))
+    runs = F.array(*(F.when(F.col("at") + n <= F.size("words"), F.xxhash64(F.lit(-1), F.slice("words", F.col("at") + 1, n))) for n in short))
+    hashes = F.concat(_seeds("words", "at"), runs) if short else _seeds("words", "at")
+    spots = (_positions(texts, "words", "at").where(F.col("at") <= F.size("words") - min([MIN_SPAN, *short]))
+             .select("doc_id", "words", "at", F.explode(hashes).alias("seed")))
     hits = spots.join(F.broadcast(seeds) if small else seeds, "seed")
     # The hits of one alignment become one row before anything leaves the scan's stage. Scores are
     # filtered only after the last grouping: an earlier filter would be moved into the join and
@@ -88,7 +101,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_score: in
     item = F.split("item", " ")
     sides = F.slice(item, 1 + F.greatest(-F.col("start_word"), F.lit(0)), F.col("n_words")), F.split("found", " ")
     score = _best_stretch(*sides)
-    counts = (score >= min_score) | (5 * _agreeing(*sides) >= 4 * F.col("n_words"))
+    agreeing = _agreeing(*sides)
+    counts = F.when(F.col("n_words") < min_words, agreeing == F.col("n_words")).otherwise(
+        (score >= min_score) | (5 * agreeing >= 4 * F.col("n_words")))
     best = F.max(F.struct(counts.alias("counts"), score.alias("score"), (-F.col("start_word")).alias("first"), "n_words")).alias("b")
     return (aligned.groupBy("doc_id", "item_id").agg(best)
             .where("b.counts")

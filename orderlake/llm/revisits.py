@@ -19,7 +19,7 @@ KEPT_HEADERS = ("connection", "content-encoding", "content-length", "content-ran
                 "proxy-authenticate", "proxy-authorization", "te", "trailer", "transfer-encoding", "upgrade")
 
 # Query parameters that only track where a visitor came from.
-TRACKING_PARAMETERS = r"utm_[^=&]*|ref|fbclid|gclid|sessionid|phpsessid|jsessionid"
+TRACKING_PARAMETERS = r"utm_[^=&]*|fbclid|gclid"
 
 
 def canonical_url(url: Column) -> Column:

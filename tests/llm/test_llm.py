@@ -146,7 +146,7 @@ def test_benchmark_passages_with_replaced_words(spark, odd, none):
     filler = [f"f{drawn.randrange(500)}" for _ in range(200)]
     documents = spark.createDataFrame([(1, " ".join(filler[:50] + passage + filler[50:])), (2, " ".join(filler[:7] + changed)),
                                        (3, " ".join(filler)), (4, " ".join(passage[:6] + filler)), (5, None)], "doc_id long, text string")
-    items = spark.createDataFrame([(10, " ".join(passage).upper()), (11, None), (12, "too short")], "item_id long, text string")
+    items = spark.createDataFrame([(10, " ".join(passage).upper()), (11, None), (12, "never there")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"], r["start_word"]) for r in decontamination.benchmark_overlaps(documents, items).collect()}
     assert found == {(1, 10, 50), (2, 10, 7)}
     assert rows_of(decontamination.benchmark_overlaps(documents, items, max_broadcast=0)) == rows_of(
@@ -154,6 +154,16 @@ def test_benchmark_passages_with_replaced_words(spark, odd, none):
     assert decontamination.benchmark_overlaps(odd, items).count() == decontamination.benchmark_overlaps(none, items).count() == 0
 
 
+@pytest.mark.parametrize("item", ["who wrote this letter", "seven words stand in this short item", "哪一条河流经过这座城市的中心并且在东边流入大海",
+                                  "この町の中心を流れて東の海に注ぐ川はどれですか", "แม่น้ำสายใดไหลผ่านใจกลางเมืองนี้"])
+def test_exact_copies_of_short_and_unspaced_items(spark, item):
+    documents = spark.createDataFrame([(1, f"Before it. {item}? After it"), (2, item.upper()), (3, item[: len(item) // 3]), (4, f"x{item[1:]}" if item.isascii() else "")],
+                                      "doc_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, "")], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(documents, items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 7), (2, 7)}
+
+
 @pytest.mark.parametrize("length, replaced", [(9, 1), (12, 2), (15, 3)])
 def test_short_benchmark_items_with_any_fifth_replaced(spark, length, replaced):
     item = [f"w{i}" for i in range(length)]
@@ -298,3 +308,9 @@ def test_pipeline_keeps_columns_and_decodes(spark):
     result = corpus_pipeline.run(spark, root)
     kept = result.count()
     assert 0 < kept < documents.count() and result.where("intact").count() == kept
+
+
+def test_urls_keep_parameters_that_name_another_page(spark):
+    urls = ["http://www.a.org/file?ref=v1&utm_source=x", "https://a.org/file?ref=v1#top", "https://a.org/file?ref=v2", "https://a.org/file?sessionid=3"]
+    frame = spark.createDataFrame([(u,) for u in urls], "url string").select(revisits.canonical_url(F.col("url")))
+    assert [r[0] for r in frame.collect()] == ["a.org/file?ref=v1"] * 2 + ["a.org/file?ref=v2", "a.org/file?sessionid=3"]
