@@ -23,6 +23,7 @@ from orderlake.sources.tables import read_table
 
 # A text of which no language knows this share of the trigrams is in none of them.
 LEAST_LANGUAGE_SCORE = 0.3
+LEAST_ITEM_WORDS = 4
 MAX_BROADCAST_IDS = 1_000_000
 
 
@@ -57,8 +58,10 @@ def one_of_each(spark: SparkSession, documents: DataFrame, table_folder: str) ->
 
 
 def without_benchmarks(spark: SparkSession, documents: DataFrame, table_folder: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark table."""
-    return _without(spark, documents, benchmark_overlaps(documents, read_table(spark, table_folder, "benchmark")))
+    """Documents that hold no passage of the benchmark table. Items of fewer than ``LEAST_ITEM_WORDS`` words
+    stand in many texts by chance and remove none."""
+    overlaps = benchmark_overlaps(documents, read_table(spark, table_folder, "benchmark"))
+    return _without(spark, documents, overlaps.where(F.col("item_words") >= LEAST_ITEM_WORDS))
 
 
 def token_ids(spark: SparkSession, documents: DataFrame, table_folder: str) -> DataFrame:
