@@ -43,8 +43,8 @@ def coded_words(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return of[filled], coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into parts with about ``SLICE_BYTES`` of text."""
+def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts with about ``limit`` bytes of text."""
     for batch in batches:
-        for start, end in slices_by_bytes(batch.column(column), SLICE_BYTES):
+        for start, end in slices_by_bytes(batch.column("text"), limit):
             yield batch.slice(start, end - start)

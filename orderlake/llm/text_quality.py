@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +38,7 @@ MAX_FEATURES = 40_000_000
 ROUNDS = 2
 SURE = 0.98
 CLEAN_FROM = 0.5
+SLICE_BYTES = 2 << 20
 LEAST_APART = 10  # labelled documents of each kind that calibration needs
 
 VIEWS = ("words", "page")
@@ -64,7 +66,7 @@ class Features:
 
     def odds(self, weights: np.ndarray) -> np.ndarray:
         """Log-odds of each row; the last weight is that of every row."""
-        owner = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+        owner = np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int32), np.diff(self.offsets))
         return np.bincount(owner, weights[self.places] * self.values, len(self.offsets) - 1) + weights[-1]
 
 
@@ -108,7 +110,7 @@ def views_of(batch: pa.RecordBatch) -> dict[str, Features]:
 
 def telling(features: Features, clean: np.ndarray, width: int) -> np.ndarray:
     """For each feature how much more often clean documents have it than bad ones, as a logarithm."""
-    of_clean = clean[np.repeat(np.arange(len(clean)), np.diff(features.offsets))]
+    of_clean = clean[np.repeat(np.arange(len(clean), dtype=np.int32), np.diff(features.offsets))]
     rates = [(np.bincount(features.places[own], minlength=width + 1) + 1.0) / (total + 2)
              for own, total in ((of_clean, clean.sum()), (~of_clean, (~clean).sum()))]
     ratio = np.log(rates[0] / rates[1])
@@ -122,7 +124,7 @@ def fit(features: Features, clean: np.ndarray, view: str, usual: float) -> np.nd
     a few rare ones can outweigh many that say nothing."""
     scale = telling(features, clean, WIDTHS[view]) if view == "words" else np.ones(WIDTHS[view] + 1)
     features = Features(features.offsets, features.places, (features.values * scale[features.places]).astype(np.float32))
-    owner = np.repeat(np.arange(len(clean)), np.diff(features.offsets))
+    owner = np.repeat(np.arange(len(clean), dtype=np.int32), np.diff(features.offsets))
     sign = np.where(clean, 1.0, -1.0)
     weight = np.where(clean, usual / max(clean.mean(), 1e-9), (1 - usual) / max(1 - clean.mean(), 1e-9)) / len(clean)
     penalty = np.full(len(scale), PENALTY[view] / len(clean))
@@ -180,7 +182,7 @@ def _lessons(documents: DataFrame, taught: DataFrame) -> DataFrame:
     """The features of the documents that ``taught`` (taught_id, clean, pupil, share) names."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             parts = []
             for features in views_of(batch).values():
                 bounds = features.offsets.tolist()
@@ -194,6 +196,12 @@ def _lessons(documents: DataFrame, taught: DataFrame) -> DataFrame:
         f"{name} binary" for name in LESSON.names[4:]))
 
 
+def _numbers(column: pa.BinaryArray, kind: type) -> np.ndarray:
+    """The numbers that the values of the column hold, one after another, without a copy."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset: column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]: offsets[-1]].view(kind)
+
+
 def _learned(lessons: DataFrame, max_features: int) -> dict[str, np.ndarray]:
     """Both views' weights and those that join them, from one task over the bounded lessons."""
 
@@ -207,9 +215,8 @@ def _learned(lessons: DataFrame, max_features: int) -> dict[str, np.ndarray]:
         rows = rows.take(np.argsort(np.vectorize(lambda x: zlib.crc32(str(x).encode()))(rows.column("doc_id").to_numpy()), kind="stable"))
         views = {}
         for view in VIEWS:
-            places, values = (rows.column(f"{view}_{part}").to_pylist() for part in ("places", "values"))
-            views[view] = Features(offsets_of(np.array([len(x) // 4 for x in places])), np.frombuffer(b"".join(places), np.int32),
-                                   np.frombuffer(b"".join(values), np.float32))
+            places, values = (rows.column(f"{view}_{part}").combine_chunks() for part in ("places", "values"))
+            views[view] = Features(offsets_of(pc.binary_length(places).to_numpy() // 4), _numbers(places, np.int32), _numbers(values, np.float32))
         clean, pupil, share = rows.column("clean").to_numpy(), np.array(rows.column("pupil").to_pylist()), rows.column("share").to_numpy()
         apart = np.zeros(len(clean), bool)
         for kind in (True, False):  # every fifth labelled document of a kind
@@ -242,7 +249,7 @@ class QualityModel:
         shared = documents.sparkSession.sparkContext.broadcast(self.weights)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
+            for batch in slices(batches, SLICE_BYTES):
                 odds = {view: features.odds(shared.value[view]) for view, features in views_of(batch).items()}
                 yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(x, pa.float64()) for x in make(odds, shared.value))],
                                                  [*batch.schema.names, *added])
@@ -316,8 +323,8 @@ def train_quality(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS,
 
     model = learned("lessons", taught)
     for turn in range(rounds):
-        model.odds(plain.join(marks, F.col("doc_id") == F.col("taught_id"), "left_anti")).select("doc_id", "source", *VIEWS).write.parquet(
-            f"{folder}/scored-{turn}")
+        odds = model.odds(plain).select("doc_id", "source", *VIEWS)  # joined without the texts
+        odds.join(marks, F.col("doc_id") == F.col("taught_id"), "left_anti").write.parquet(f"{folder}/scored-{turn}")
         _taught(spark.read.parquet(f"{folder}/scored-{turn}"), sure, max_taught, turn).write.parquet(f"{folder}/taught-{turn}")
         model = learned(f"lessons-{turn}", taught.unionByName(spark.read.parquet(f"{folder}/taught-{turn}")))
     return model
