@@ -32,9 +32,9 @@ from orderlake.llm.terms import LETTERS, slices, text_bytes
 from orderlake.session import work_folder
 from orderlake.sources.tables import read_table
 
-MAX_LABELLED = 30_000
-MAX_TAUGHT = 10_000
-MAX_FEATURES = 40_000_000
+MAX_LABELLED = 12_000
+MAX_TAUGHT = 4_000
+MAX_FEATURES = 10_000_000
 ROUNDS = 2
 SURE = 0.98
 CLEAN_FROM = 0.5
@@ -202,17 +202,22 @@ def _numbers(column: pa.BinaryArray, kind: type) -> np.ndarray:
     return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]: offsets[-1]].view(kind)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], max_features: int) -> pa.Table:
+    """The lessons in an order of their own, as many as hold ``max_features`` words, one at least."""
+    kept, size = [], 0
+    for batch in batches:
+        upto = size + np.cumsum(pc.binary_length(batch.column("words_places")).to_numpy() // 4)
+        kept.append(batch.slice(0, max(int(np.searchsorted(upto, max_features, side="right")), 1 - len(kept))))
+        size = int(upto[-1]) if len(upto) else size
+    rows = pa.Table.from_batches(kept)
+    return rows.take(np.argsort([zlib.crc32(str(x).encode()) for x in rows.column("doc_id").to_pylist()], kind="stable"))
+
+
 def _learned(lessons: DataFrame, max_features: int) -> dict[str, np.ndarray]:
     """Both views' weights and those that join them, from one task over the bounded lessons."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, size = [], 0
-        for batch in batches:
-            upto = size + np.cumsum([len(x.as_buffer()) // 4 for x in batch.column("words_places")])
-            batch = batch.slice(0, max(int(np.searchsorted(upto, max_features, side="right")), 1 - len(kept)))
-            kept, size = [*kept, batch], int(upto[-1]) if len(upto) else size
-        rows = pa.Table.from_batches(kept)
-        rows = rows.take(np.argsort(np.vectorize(lambda x: zlib.crc32(str(x).encode()))(rows.column("doc_id").to_numpy()), kind="stable"))
+        rows = _gathered(batches, max_features)
         views = {}
         for view in VIEWS:
             places, values = (rows.column(f"{view}_{part}").combine_chunks() for part in ("places", "values"))
