@@ -27,7 +27,7 @@ SLOTS = 1 << 18
 HASHES = 3
 MAX_LEARNING_DOCUMENTS = 50_000
 LEAST_SHARE = 0.25
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 UNKNOWN = "und"
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)

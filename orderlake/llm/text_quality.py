@@ -38,7 +38,7 @@ MAX_FEATURES = 10_000_000
 ROUNDS = 2
 SURE = 0.98
 CLEAN_FROM = 0.5
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 LEAST_APART = 10  # labelled documents of each kind that calibration needs
 
 VIEWS = ("words", "page")
