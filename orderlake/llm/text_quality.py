@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.llm.ragged import offsets_of, take_rows
+from orderlake.llm.ragged import offsets_of
 from orderlake.llm.shingles import word_hashes
 from orderlake.llm.terms import LETTERS, slices, text_bytes
 from orderlake.session import work_folder
@@ -59,10 +59,12 @@ class Features:
     places: np.ndarray
     values: np.ndarray
 
-    def rows(self, chosen: np.ndarray) -> Features:
-        lengths = np.diff(self.offsets)[chosen]
-        starts = self.offsets[:-1][chosen]
-        return Features(offsets_of(lengths), take_rows(self.places, starts, lengths), take_rows(self.values, starts, lengths))
+    def blocks(self) -> Iterator[tuple[slice, Features]]:
+        """The vectors, a thousand at a time, without a copy."""
+        for start in range(0, len(self.offsets) - 1, 1000):
+            offsets = self.offsets[start: start + 1001]
+            own = slice(offsets[0], offsets[-1])
+            yield slice(start, start + len(offsets) - 1), Features(offsets - offsets[0], self.places[own], self.values[own])
 
     def odds(self, weights: np.ndarray) -> np.ndarray:
         """Log-odds of each row; the last weight is that of every row."""
@@ -108,34 +110,39 @@ def views_of(batch: pa.RecordBatch) -> dict[str, Features]:
     return {"words": word_features(raw, at), "page": page_features(raw, at, names)}
 
 
-def telling(features: Features, clean: np.ndarray, width: int) -> np.ndarray:
-    """For each feature how much more often clean documents have it than bad ones, as a logarithm."""
-    of_clean = clean[np.repeat(np.arange(len(clean), dtype=np.int32), np.diff(features.offsets))]
-    rates = [(np.bincount(features.places[own], minlength=width + 1) + 1.0) / (total + 2)
-             for own, total in ((of_clean, clean.sum()), (~of_clean, (~clean).sum()))]
+def telling(features: Features, clean: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """For each feature how much more often clean documents have it than bad ones, as a logarithm. Only
+    documents in ``counts`` are looked at."""
+    rates = []
+    for kind in (clean & counts, ~clean & counts):
+        held = np.ones(width + 1)
+        for rows, part in features.blocks():
+            held += np.bincount(part.places, np.repeat(kind[rows], np.diff(part.offsets)), width + 1)
+        rates.append(held / (kind.sum() + 2))
     ratio = np.log(rates[0] / rates[1])
     ratio[-1] = 1
     return ratio
 
 
-def fit(features: Features, clean: np.ndarray, view: str, usual: float) -> np.ndarray:
-    """Logistic regression, minimised by L-BFGS, with documents weighed so that the share ``usual`` of them
-    is clean. Words are first scaled by how telling they are, so that
-    a few rare ones can outweigh many that say nothing."""
-    scale = telling(features, clean, WIDTHS[view]) if view == "words" else np.ones(WIDTHS[view] + 1)
-    features = Features(features.offsets, features.places, (features.values * scale[features.places]).astype(np.float32))
-    owner = np.repeat(np.arange(len(clean), dtype=np.int32), np.diff(features.offsets))
+def fit(features: Features, clean: np.ndarray, counts: np.ndarray, view: str, usual: float) -> np.ndarray:
+    """Logistic regression on the documents in ``counts``, minimised by L-BFGS, with documents weighed so
+    that the share ``usual`` of them is clean. Words are first scaled by how telling they are, so that a
+    few rare ones can outweigh many that say nothing."""
+    scale = telling(features, clean, counts, WIDTHS[view]) if view == "words" else np.ones(WIDTHS[view] + 1)
     sign = np.where(clean, 1.0, -1.0)
-    weight = np.where(clean, usual / max(clean.mean(), 1e-9), (1 - usual) / max(1 - clean.mean(), 1e-9)) / len(clean)
-    penalty = np.full(len(scale), PENALTY[view] / len(clean))
+    weight = np.where(clean, usual / max((clean & counts).sum(), 1), (1 - usual) / max((~clean & counts).sum(), 1)) * counts
+    penalty = np.full(len(scale), PENALTY[view] / counts.sum())
     penalty[-1] = 0
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margin = sign * features.odds(weights)
-        error = -sign * weight / (1 + np.exp(np.clip(margin, -500, 500)))
-        slope = np.bincount(features.places, error[owner] * features.values, len(weights))
-        slope[-1] = error.sum()
-        return weight @ np.logaddexp(0, -margin) + penalty @ weights ** 2 / 2, slope + penalty * weights
+        value, slope = penalty @ weights ** 2 / 2, np.zeros(len(weights))
+        for rows, part in features.blocks():
+            margin = sign[rows] * part.odds(weights * scale)
+            error = -sign[rows] * weight[rows] / (1 + np.exp(np.clip(margin, -500, 500)))
+            value += weight[rows] @ np.logaddexp(0, -margin)
+            slope += np.bincount(part.places, np.repeat(error, np.diff(part.offsets)) * part.values, len(weights))
+            slope[-1] += error.sum()
+        return value, slope * scale + penalty * weights
 
     weights = np.zeros(len(scale))
     value, slope = loss(weights)
@@ -232,11 +239,10 @@ def _learned(lessons: DataFrame, max_features: int) -> dict[str, np.ndarray]:
         usual = share[labelled & clean].sum() / share[labelled].sum()
         weights = {}
         for view, features in views.items():
-            own = np.flatnonzero(~apart & np.isin(pupil, ["both", view]))
-            weights[view] = fit(features.rows(own), clean[own], view, usual)
+            weights[view] = fit(features, clean, ~apart & np.isin(pupil, ["both", view]), view, usual)
         joint = np.array([0.5, 0.5, 0.0])
         if apart.any():
-            odds = np.stack([views[view].odds(weights[view])[apart] for view in VIEWS], axis=1)
+            odds = np.stack([np.concatenate([part.odds(weights[view]) for _, part in views[view].blocks()])[apart] for view in VIEWS], axis=1)
             joint = calibrated(odds, clean[apart], share[apart])
         yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (*weights.values(), joint)], [*VIEWS, "joint"])
 
@@ -250,21 +256,21 @@ class QualityModel:
     def __init__(self, weights: dict[str, np.ndarray]):
         self.weights = weights
 
-    def _mapped(self, documents: DataFrame, added: list[str], make) -> DataFrame:
+    def _mapped(self, documents: DataFrame, kept: list[str], added: list[str], make) -> DataFrame:
         shared = documents.sparkSession.sparkContext.broadcast(self.weights)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, SLICE_BYTES):
                 odds = {view: features.odds(shared.value[view]) for view, features in views_of(batch).items()}
-                yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(x, pa.float64()) for x in make(odds, shared.value))],
-                                                 [*batch.schema.names, *added])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *(pa.array(x, pa.float64()) for x in make(odds, shared.value))],
+                                                 [*kept, *added])
 
-        schema = T.StructType([*documents.schema.fields, *(T.StructField(name, T.DoubleType()) for name in added)])
+        schema = T.StructType([*(documents.schema[c] for c in kept), *(T.StructField(name, T.DoubleType()) for name in added)])
         return documents.mapInArrow(run, schema)
 
     def odds(self, documents: DataFrame) -> DataFrame:
-        """``documents`` with each view's log-odds of being clean."""
-        return self._mapped(documents, list(VIEWS), lambda odds, _: odds.values())
+        """doc_id and source of ``documents`` with each view's log-odds of being clean."""
+        return self._mapped(documents, ["doc_id", "source"], list(VIEWS), lambda odds, _: odds.values())
 
     def score(self, documents: DataFrame, score: str = "clean_score") -> DataFrame:
         """``documents`` with the probability of being clean as column ``score``."""
@@ -273,7 +279,8 @@ class QualityModel:
             together = sum(np.clip(odds[view], -30, 30) * weight for view, weight in zip(VIEWS, weights["joint"])) + weights["joint"][2]
             return [1 / (1 + np.exp(-np.clip(together, -500, 500)))]
 
-        return self._mapped(documents.drop(score), [score], joined)
+        documents = documents.drop(score)
+        return self._mapped(documents, documents.columns, [score], joined)
 
 
 def _taught(scored: DataFrame, sure: float, most: int, turn: int) -> DataFrame:
@@ -328,8 +335,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS,
 
     model = learned("lessons", taught)
     for turn in range(rounds):
-        odds = model.odds(plain).select("doc_id", "source", *VIEWS)  # joined without the texts
-        odds.join(marks, F.col("doc_id") == F.col("taught_id"), "left_anti").write.parquet(f"{folder}/scored-{turn}")
+        model.odds(plain).join(marks, F.col("doc_id") == F.col("taught_id"), "left_anti").write.parquet(f"{folder}/scored-{turn}")
         _taught(spark.read.parquet(f"{folder}/scored-{turn}"), sure, max_taught, turn).write.parquet(f"{folder}/taught-{turn}")
         model = learned(f"lessons-{turn}", taught.unionByName(spark.read.parquet(f"{folder}/taught-{turn}")))
     return model
