@@ -244,19 +244,19 @@ def similar_texts(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     classes = kept("classes", sets.where("main").groupBy("d1", "d2", "n_shingles").agg(F.min("doc_id").alias("first")))
     single = sets.join(classes.withColumnRenamed("first", "doc_id"), ["d1", "d2", "n_shingles", "doc_id"]).dropDuplicates(
         ["doc_id", "d1", "d2", "n_shingles", "scale"])
-    keyed = kept("keys", single.select("doc_id", "scale", F.explode("keys").alias("key")))
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = kept("met", keyed.join(shared, "key"))
+    # Keys are shuffled once, for counting and for joining. A text has a key once at most, among a hundred or so,
+    # so even a key of all texts is a small part of them; its rows are spread by doc_id before they multiply.
+    keyed = kept("keys", single.select("doc_id", "scale", F.explode("keys").alias("key"))).where(
+        "doc_id is not null and scale is not null and key is not null").repartition("scale", "key")
     # Many keys are shared by the same sets; one of them is enough.
     marks = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"x{i}") for i in range(2)]
-    distinct = met.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *marks).groupBy("n", "x0", "x1").agg(F.min("key").alias("key"))
-    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
+    shared = (keyed.groupBy("scale", "key").agg(F.count(F.lit(1)).alias("n"), *marks).where("n > 1")
+              .groupBy("n", "x0", "x1").agg(F.min(F.struct("scale", "key")).alias("least")).select("n", "least.*"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    facts = single.select("doc_id", "scale", "n_shingles", "bits")
-    spread = (met.join(distinct.select("key"), "key").withColumn("blocks", blocks).withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("key", "doc_id", "scale", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    placed = kept("groups", spread.join(facts, ["doc_id", "scale"]))
+    placed = kept("groups", keyed.join(shared, ["scale", "key"]).join(single.select("doc_id", "scale", "n_shingles", "bits"), ["doc_id", "scale"])
+                  .withColumn("blocks", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")).withColumn("own", own)
+                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                  .select("key", "doc_id", "n_shingles", "bits", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
     def groups(rows: DataFrame, *columns: str) -> DataFrame:
         return rows.groupBy("key", "i", "j").agg(F.collect_list(F.struct("doc_id", "n_shingles", "bits", *columns)).alias("members"))
