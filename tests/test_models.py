@@ -91,3 +91,31 @@ def test_recommendations_match_a_plain_python_ranking(spark):
     assert set(got) == set(want)
     for u, picks in want.items():
         assert [got[u][i + 1] for i in range(len(picks))] == picks
+
+
+def _sales(spark, bought):
+    """Made-up order items, one for each (shopper, product)."""
+    rows = [(i, u, p, "Complete") for i, (u, p) in enumerate(bought)]
+    return spark.createDataFrame(rows, "id long, user_id long, product_id long, status string").withColumn(
+        "exported_at", F.expr("timestamp_ntz'2024-01-01 00:00:00'"))
+
+
+def test_recommendations_never_rank_a_whole_catalog_in_one_task(spark):
+    from orderlake.plans import recommend
+
+    products = spark.createDataFrame([(p, "Hats", "Men", 1.0, 1.0, "Cap", "B") for p in range(5)],
+                                     "id long, category string, department string, retail_price double, cost double, name string, brand string")
+    plan = recommend.recommend_products(_sales(spark, [(1, 1), (2, 2), (2, 3)]), products)._jdf.queryExecution().optimizedPlan().toString()
+    ranked = [line for line in plan.splitlines() if "Window [row_number()" in line and "shopper_taste" in line]
+    limited = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "shopper_taste" in line]
+    assert ranked and len(limited) >= len(ranked)
+
+
+def test_a_bulk_buyer_is_recommended_what_is_left(spark):
+    from orderlake.plans import recommend
+
+    products = spark.createDataFrame([(p, "Hats", "Men", 1.0, 1.0, "Cap", "B") for p in range(1115)],
+                                     "id long, category string, department string, retail_price double, cost double, name string, brand string")
+    sales = _sales(spark, [(1, p) for p in range(1100)] + [(2, p) for p in range(1100, 1115)])
+    got = {(r.shopper_id, r.rank): r.product_id for r in recommend.recommend_products(sales, products).collect()}
+    assert got == {(1, i + 1): 1100 + i for i in range(10)} | {(2, i + 1): i for i in range(10)}
