@@ -27,6 +27,27 @@ def test_return_risk_ranks_returns_above_kept_items(spark, scale):
     assert auc >= 0.62
 
 
+def test_return_risk_reads_the_order_items_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(status):
+        read.add(1)
+        return status
+
+    # Made-up sales: every third item comes back.
+    items = spark.range(300).select(
+        "id", F.lit(1).alias("user_id"), F.lit(1).alias("product_id"), F.lit(1).alias("inventory_item_id"),
+        counted(F.when(F.col("id") % 3 == 0, "Returned").otherwise("Complete")).alias("status"),
+        F.lit(9.5).alias("sale_price"), F.expr("timestamp_ntz'2025-06-25 00:00:00' + make_dt_interval(id % 10)").alias("created_at"),
+        F.expr("timestamp_ntz'2025-08-01 00:00:00'").alias("exported_at"))
+    products = spark.sql("SELECT 1 AS id, 'Hats' AS category, 'Men' AS department, 10.0D AS retail_price, 4.0D AS cost, 'Cap' AS name, 'B' AS brand")
+    stock = spark.sql("SELECT 1 AS id, 1 AS product_id, 2 AS product_distribution_center_id")
+    shoppers = spark.sql("SELECT 1 AS id, 30 AS age, 'F' AS gender, 'Spain' AS country, 'Search' AS traffic_source")
+    assert models.return_risk(items, products, stock, shoppers).count() == 120
+    assert read.value <= 600
+
+
 def test_segments_cover_every_buyer_once(spark):
     root = data_dir("sf0.01")
     seg = models.shopper_segments_at(spark, root)
