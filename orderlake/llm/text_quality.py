@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +40,7 @@ ROUNDS = 2
 SURE = 0.98
 CLEAN_FROM = 0.5
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
 LEAST_APART = 10  # labelled documents of each kind that calibration needs
 
 VIEWS = ("words", "page")
@@ -341,6 +343,22 @@ def train_quality(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS,
     return model
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = BATCH_BYTES) -> Iterator[None]:
+    """While this holds, Spark hands about ``size`` bytes at once to Python. By default it collects 10,000
+    rows, which for long texts takes much memory on both sides."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(size))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def document_quality(documents: DataFrame, labels: DataFrame, clean_from: float = CLEAN_FROM,
                      score: str = "clean_score", clean: str = "clean") -> DataFrame:
     """``documents`` with the columns ``score`` and ``clean`` (a score from ``clean_from`` on), which replace
@@ -349,7 +367,8 @@ def document_quality(documents: DataFrame, labels: DataFrame, clean_from: float
     Without labelled documents of both kinds nothing can be told apart: every document then counts as
     clean, with a NULL score. Other columns and repeated rows pass unchanged.
     """
-    model = train_quality(documents, labels)
+    with small_batches(documents.sparkSession):
+        model = train_quality(documents, labels)
     scored = model.score(documents, score) if model else documents.withColumn(score, F.lit(None).cast("double"))
     return scored.withColumn(clean, F.coalesce(F.col(score) >= clean_from, F.lit(True)))
 

@@ -314,3 +314,19 @@ def test_urls_keep_parameters_that_name_another_page(spark):
     urls = ["http://www.a.org/file?ref=v1&utm_source=x", "https://a.org/file?ref=v1#top", "https://a.org/file?ref=v2", "https://a.org/file?sessionid=3"]
     frame = spark.createDataFrame([(u,) for u in urls], "url string").select(revisits.canonical_url(F.col("url")))
     assert [r[0] for r in frame.collect()] == ["a.org/file?ref=v1"] * 2 + ["a.org/file?ref=v2", "a.org/file?sessionid=3"]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    from orderlake.llm.text_quality import small_batches
+
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    texts = spark.range(0, 100, 1, 1).selectExpr("repeat('made up ', 1000) AS text")
+
+    def count(batches):
+        for batch in batches:
+            yield batch.slice(0, 1)
+
+    with small_batches(spark, 100_000):
+        assert texts.mapInArrow(count, "text string").count() >= 8
+    assert spark.conf.get(name, None) == before
