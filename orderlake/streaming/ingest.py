@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.caps import with_file_positions
-from orderlake.plans.delivered import accepted_lines, check_lines, per_file_counts, rejected_lines
+from orderlake.plans.delivered import LineRules, accepted_lines, check_lines, per_file_counts, rejected_lines
 from orderlake.streaming.jobs import PARTIAL_COLUMN
 
 # The fixed schema of Spark's binary-file source; only ``path`` is ever selected, so
@@ -48,19 +48,24 @@ def start_delivered_files_ingest(spark: SparkSession, watch_folder: str, accepte
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     arrivals = reader.load(watch_folder).select("path")
 
+    rules = LineRules()
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         # One row per newly landed file; a micro-batch holds at most a few files.
         paths = [r.path for r in batch.distinct().collect()]
         if not paths:
             return
-        checked = check_lines(read_lines(spark, paths)).cache()
+        # The lines are looked at twice, for headers and for the rest.
+        lines = read_lines(spark, paths).cache()
+        checked = check_lines(lines, rules).cache()
         try:
             part = f"{PARTIAL_COLUMN}={batch_id}"
-            accepted_lines(checked).write.mode("overwrite").parquet(f"{accepted}/{part}")
+            accepted_lines(checked, rules).write.mode("overwrite").parquet(f"{accepted}/{part}")
             rejected_lines(checked).write.mode("overwrite").parquet(f"{quarantine}/{part}")
             per_file_counts(checked).write.mode("overwrite").parquet(f"{counts}/{part}")
         finally:
             checked.unpersist()
+            lines.unpersist()
 
     writer = arrivals.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if trigger:
