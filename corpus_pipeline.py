@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.byte_bpe import decode_ids, encode_texts
 from orderlake.llm.decontamination import benchmark_overlaps
 from orderlake.llm.languages import UNKNOWN, learn_filters, with_language
-from orderlake.llm.text_quality import document_quality
+from orderlake.llm.text_quality import document_quality, small_batches
 from orderlake.llm.similar_texts import similar_texts
 from orderlake.session import work_folder
 from orderlake.sources.tables import read_table
@@ -65,9 +65,16 @@ def without_benchmarks(spark: SparkSession, documents: DataFrame, table_folder:
 
 
 def token_ids(spark: SparkSession, documents: DataFrame, table_folder: str) -> DataFrame:
-    """Each document's token ids in place of its text, with ``intact`` telling whether they decode to it."""
+    """Each document's token ids in place of its text, with ``intact`` telling whether they decode to it.
+
+    The ids are stored before they are decoded. In one step, every task would keep two Python processes
+    busy, each with the ranks and its own batch of texts.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = decode_ids(encode_texts(documents, path), path, decoded="_decoded")
+    folder = work_folder(spark, "encoded-documents")
+    with small_batches(spark):
+        encode_texts(documents, path).write.parquet(folder)
+    decoded = decode_ids(spark.read.parquet(folder), path, decoded="_decoded")
     same = F.col("_decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumn("intact", same).drop("text", "_decoded")
 

@@ -330,3 +330,11 @@ def test_long_texts_reach_python_in_small_batches(spark):
     with small_batches(spark, 100_000):
         assert texts.mapInArrow(count, "text string").count() >= 8
     assert spark.conf.get(name, None) == before
+
+
+def test_no_task_encodes_and_decodes_at_once(spark):
+    documents = spark.createDataFrame([(1, "Grüße an alle"), (2, None), (3, "")], "doc_id long, text string")
+    result = corpus_pipeline.token_ids(spark, documents, "")
+    assert result._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [(r.doc_id, r.intact, bool(r.token_ids)) for r in result.orderBy("doc_id").collect()] == [
+        (1, True, True), (2, True, False), (3, True, False)]
