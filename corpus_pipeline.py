@@ -68,15 +68,16 @@ def token_ids(spark: SparkSession, documents: DataFrame, table_folder: str) -> D
     """Each document's token ids in place of its text, with ``intact`` telling whether they decode to it.
 
     The ids are stored before they are decoded. In one step, every task would keep two Python processes
-    busy, each with the ranks and its own batch of texts.
+    busy, each with the ranks and its own batch of texts. The text itself stays behind: its SHA-256 digest is
+    stored with the ids and held against that of the decoded bytes.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     folder = work_folder(spark, "encoded-documents")
+    marked = documents.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
     with small_batches(spark):
-        encode_texts(documents, path).write.parquet(folder)
+        encode_texts(marked, path).drop("text").write.parquet(folder)
     decoded = decode_ids(spark.read.parquet(folder), path, decoded="_decoded")
-    same = F.col("_decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumn("intact", same).drop("text", "_decoded")
+    return decoded.withColumn("intact", F.sha2("_decoded", 256) == F.col("_digest")).drop("_digest", "_decoded")
 
 
 STAGES = [

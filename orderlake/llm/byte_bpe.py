@@ -27,11 +27,11 @@ from orderlake.sources.tables import read_table
 # How texts are cut before merging; published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_KEPT_PIECES = 400_000
+MAX_KEPT_PIECES = 100_000
 LONG_PIECE = 1024
 MATRIX_CELLS = 1 << 18
 SLICE_BYTES = 1 << 20
-SLICE_IDS = 1 << 19
+SLICE_IDS = 1 << 17
 NO_RANK = np.int64(1) << 40
 
 

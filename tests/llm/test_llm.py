@@ -338,3 +338,14 @@ def test_no_task_encodes_and_decodes_at_once(spark):
     assert result._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
     assert [(r.doc_id, r.intact, bool(r.token_ids)) for r in result.orderBy("doc_id").collect()] == [
         (1, True, True), (2, True, False), (3, True, False)]
+
+
+def test_texts_stay_behind_when_their_ids_are_decoded(spark, monkeypatch):
+    documents = spark.createDataFrame([(1, "Grüße an alle"), (2, None)], "doc_id long, text string")
+    result = corpus_pipeline.token_ids(spark, documents, "")
+    assert "text" not in spark.read.parquet(*result.inputFiles()).columns
+    # Made-up bytes in place of the decoded ones: only the document without text has none.
+    monkeypatch.setattr(corpus_pipeline, "decode_ids", lambda frame, path, decoded: frame.withColumn(
+        decoded, F.when(F.size("token_ids") > 0, F.lit("Gruss an alle")).otherwise("").cast("binary")))
+    changed = corpus_pipeline.token_ids(spark, documents, "")
+    assert [r.intact for r in changed.orderBy("doc_id").collect()] == [False, True]
