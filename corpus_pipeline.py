@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.byte_bpe import decode_ids, encode_texts
 from orderlake.llm.decontamination import benchmark_overlaps
 from orderlake.llm.languages import UNKNOWN, learn_filters, with_language
-from orderlake.llm.text_quality import document_quality, small_batches
+from orderlake.llm.text_quality import document_quality, small_batch_session, small_batches
 from orderlake.llm.similar_texts import similar_texts
 from orderlake.session import work_folder
 from orderlake.sources.tables import read_table
@@ -76,7 +76,7 @@ def token_ids(spark: SparkSession, documents: DataFrame, table_folder: str) -> D
     marked = documents.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
     with small_batches(spark):
         encode_texts(marked, path).drop("text").write.parquet(folder)
-    decoded = decode_ids(spark.read.parquet(folder), path, decoded="_decoded")
+    decoded = decode_ids(small_batch_session(spark).read.parquet(folder), path, decoded="_decoded")
     return decoded.withColumn("intact", F.sha2("_decoded", 256) == F.col("_digest")).drop("_digest", "_decoded")
 
 

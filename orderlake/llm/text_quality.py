@@ -359,6 +359,17 @@ def small_batches(spark: SparkSession, size: int = BATCH_BYTES) -> Iterator[None
             spark.conf.set(name, before)
 
 
+def small_batch_session(spark: SparkSession, size: int = BATCH_BYTES) -> SparkSession:
+    """A session with the settings of ``spark`` whose frames reach Python in batches of about ``size`` bytes,
+    whenever they are run. ``small_batches`` holds only for what runs inside it."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+    return own
+
+
 def document_quality(documents: DataFrame, labels: DataFrame, clean_from: float = CLEAN_FROM,
                      score: str = "clean_score", clean: str = "clean") -> DataFrame:
     """``documents`` with the columns ``score`` and ``clean`` (a score from ``clean_from`` on), which replace

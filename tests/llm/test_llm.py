@@ -349,3 +349,22 @@ def test_texts_stay_behind_when_their_ids_are_decoded(spark, monkeypatch):
         decoded, F.when(F.size("token_ids") > 0, F.lit("Gruss an alle")).otherwise("").cast("binary")))
     changed = corpus_pipeline.token_ids(spark, documents, "")
     assert [r.intact for r in changed.orderBy("doc_id").collect()] == [False, True]
+
+
+def test_a_frame_keeps_small_batches_until_it_is_run(spark):
+    from orderlake.llm.text_quality import small_batch_session
+
+    names = ("spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.shuffle.partitions")
+    before = [spark.conf.get(n, None) for n in names]
+    own = small_batch_session(spark, 100_000)
+    texts = own.range(0, 100, 1, 1).selectExpr("repeat('made up ', 1000) AS text")
+
+    def count(batches):
+        for batch in batches:
+            yield batch.slice(0, 1)
+
+    assert texts.mapInArrow(count, "text string").count() >= 8
+    assert [spark.conf.get(n, None) for n in names] == before
+    assert own.conf.get(names[1]) == before[1]
+    documents = spark.createDataFrame([(1, "made up")], "doc_id long, text string")
+    assert corpus_pipeline.token_ids(spark, documents, "").sparkSession.conf.get(names[0]) == str(4 << 20)
